@@ -98,8 +98,8 @@ FROM distinct_items GROUP BY item"""
 
 TOP_ITEMS_BY_BUYERS = f"""WITH {ACTION_CHECKS},
 b AS (SELECT item, count(DISTINCT userid) AS buyers FROM distinct_items WHERE action = 'buy' GROUP BY item)
-SELECT CAST(row_number() OVER (ORDER BY buyers DESC, CAST(item AS BLOB)) AS INTEGER) AS rank, item, buyers
-FROM b ORDER BY buyers DESC, CAST(item AS BLOB) LIMIT 10"""
+SELECT CAST(row_number() OVER (ORDER BY buyers DESC, encode(item)) AS INTEGER) AS rank, item, buyers
+FROM b ORDER BY buyers DESC, encode(item) LIMIT 10"""
 
 USER_DAILY_ACTIVITY = f"""WITH {ACTION_CHECKS},
 d AS (SELECT *, CAST(to_timestamp(floor(ctime / 86400000) * 86400) AS DATE) AS day FROM distinct_accepted),
@@ -125,7 +125,7 @@ FROM n GROUP BY userid, sid"""
 BUY_TRANSITIONS = ACTION_CHECKS + r""",
 buys AS (SELECT userid, ctime, item_string AS item FROM distinct_accepted WHERE action = 'buy' AND item_type <> 'ARRAY'),
 pairs AS (
-  SELECT userid, lag(item) OVER (PARTITION BY userid ORDER BY ctime, CAST(item AS BLOB)) AS from_item, item AS to_item FROM buys
+  SELECT userid, lag(item) OVER (PARTITION BY userid ORDER BY ctime, encode(item)) AS from_item, item AS to_item FROM buys
 ),
 transitions AS (SELECT * FROM pairs WHERE from_item IS NOT NULL AND from_item <> to_item)"""
 
