@@ -1,21 +1,33 @@
 """Connected components of an undirected graph by iterated minimum-label propagation.
 
 Every node starts labelled with itself. Each round sends the smaller label across every
-edge and then lets each node adopt its label's label (pointer jumping), which halves
-long chains; the loop ends when no label changes. Only the small label table and the
-edge table take part, both distributed; the driver only counts changed labels. Lineage
-is cut with ``checkpoint()`` into the cluster's checkpoint folder every few rounds.
+edge and then lets each node adopt its label's label (pointer jumping), which halves long
+chains; the loop ends when no label changes. Only the label table and the edge table take
+part, both distributed; the driver only learns how many labels changed. Each round's
+labels are checkpointed into the cluster's checkpoint folder (``spark.checkpoint.dir``),
+which keeps both the lineage and the logical plan one round deep.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import checkpoint_root
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and write it to the checkpoint folder. The returned frame's plan
+    is just that stored data, so the plan of round n does not nest rounds 1..n-1 (which
+    would grow it threefold per round) and a lost executor never replays earlier rounds."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``edges`` (src, dst) and ``nodes`` (node) to (node, component, component_size), the
     component named by its smallest node in binary order."""
     checkpoint_root(spark)
@@ -24,12 +36,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         .filter(F.col("a") != F.col("b"))
         .distinct()
     )
-    und = und.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
+    und = _materialize(und)
+    labels = _materialize(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
     for i in range(max_rounds):
         l_a = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         l_b = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
-        e = und.join(l_a, "a").join(l_b, "b")
+        e = und.join(l_a, "a").join(l_b, "b").filter(F.col("la") != F.col("lb"))
         proposals = e.select(F.col("b").alias("node"), F.col("la").alias("label")).unionByName(
             e.select(F.col("a").alias("node"), F.col("lb").alias("label"))
         )
@@ -38,17 +50,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         jumped = stepped.join(hop, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
-        if (i + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.persist()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
+        jumped = _materialize(jumped)
+        changed = jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).count()
         labels = jumped
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node"), F.col("label").alias("component"), F.col("component_size")
-    )
+    out = labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), F.col("component_size"))
+    return out
