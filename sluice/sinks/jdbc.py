@@ -21,15 +21,22 @@ def latest_per_key(df: DataFrame, key: str, values: Sequence[str], order: Column
 
 
 def merge_statement(table: str, staging: str, key: str, values: Sequence[str], dialect: str = "merge") -> str:
+    """The set-based upsert from ``staging`` into ``table``. Spark creates the staging
+    table with quoted column names, so those are quoted here; the target's are not."""
     cols = [key, *values]
     if dialect == "mysql":
+        q = [f"`{c}`" for c in cols]
         updates = ", ".join(f"{v} = VALUES({v})" for v in values)
-        return f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
-    sets = ", ".join(f"{v} = s.{v}" for v in values)
+        return f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join(q)} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
+
+    def s_(c: str) -> str:
+        return f's."{c}"'
+
+    sets = ", ".join(f"{v} = {s_(v)}" for v in values)
     return (
-        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+        f"MERGE INTO {table} t USING {staging} s ON t.{key} = {s_(key)} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join(s_(c) for c in cols)})"
     )
 
 
