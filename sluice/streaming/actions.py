@@ -144,3 +144,48 @@ def start_dedup(spark: SparkSession, log: str, table: str, checkpoint: str, max_
         .trigger(availableNow=True)
         .start()
     )
+
+
+def start_actions_to_store(
+    spark: SparkSession,
+    log: str,
+    url: str,
+    table: str,
+    rejects: str,
+    checkpoint: str,
+    clock_epoch_s: int | None = None,
+    properties: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Flatten user actions from the topic and append them to the SQL table in its column
+    order, quarantining rejected messages. Event time is ctime with a 3 s watermark; with
+    several partitions the watermark follows the most advanced one, so an idle partition
+    never holds it back."""
+    from sluice.functions.actions import parse_actions, utime_text
+    from sluice.plans.actions import STORE_COLUMNS
+    from sluice.sinks import jdbc
+
+    clock = F.unix_seconds(F.current_timestamp()) if clock_epoch_s is None else F.lit(clock_epoch_s).cast("long")
+    parsed = parse_actions(topic_stream(spark, log, max_files_per_trigger)).withColumn("utime", utime_text(clock))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(
+                batch.filter(F.col("reject_reason").isNotNull()).select(
+                    "topic", "partition", "offset", F.col("value").cast("string").alias("value"), F.col("reject_reason").alias("reason")
+                ),
+                rejects,
+                batch_id,
+            )
+            jdbc.append(batch.filter(F.col("reject_reason").isNull()), url, table, list(STORE_COLUMNS), properties)
+        finally:
+            batch.unpersist()
+
+    watermarked = parsed.withColumn("event_time", F.coalesce(F.col("event_time"), F.col("timestamp"))).withWatermark("event_time", "3 seconds")
+    return (
+        watermarked.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(deliver)
+        .trigger(availableNow=True)
+        .start()
+    )

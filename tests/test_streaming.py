@@ -101,3 +101,65 @@ def test_fan_out_reads_each_batch_once(spark, tmp_path):
     for label, path in outs.items():
         got = sorted((r.offset, r.line, r.label) for r in spark.read.parquet(path).collect())
         assert got == [(0, "Sensor(d1,a,1,ios,true,p)", label), (2, "Sensor(d2,b,2,web,false,q)", label)]
+
+
+def test_last_wins_table_does_not_depend_on_batches(spark, tmp_path):
+    from sluice.plans import readings
+    from sluice.streaming.common import READING_LINE_SCHEMA, landing_stream
+    from sluice.functions.readings import valid_readings
+    from sluice.streaming.upserts import read_last_wins, start_last_wins_table
+
+    land, table = str(tmp_path / "in"), str(tmp_path / "t")
+    lines = [(i, landing.ts(100 + i), f"s{i % 3},{1000 + i},{float(i)}") for i in range(12)] + [(12, landing.ts(200), "bad")]
+    # later files carry older rows too: the table still ends at the largest seq per sensor
+    landing.write_chunks(land, [lines[6:], lines[:6]], landing.READING_ARROW)
+    stream = valid_readings(landing_stream(spark, land, READING_LINE_SCHEMA, 1))
+    q = start_last_wins_table(stream, ["sensor_id"], ["seq"], ["arrived_at", "timestamp_s", "temperature"], table, str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in read_last_wins(spark, table, ["sensor_id"], ["seq"]).select("sensor_id", "seq", "timestamp_s").collect())
+    tables.readings(spark, str(tmp_path), [(s, 100 + s, l) for s, _, l in lines])
+    want = sorted(tuple(r) for r in readings.reading_latest_per_sensor(spark, str(tmp_path)).select("sensor_id", "seq", "timestamp_s").collect())
+    assert got == want
+
+
+def test_replay_emits_smallest_counters_first(spark, tmp_path, small):
+    from sluice.plans import devices
+    from sluice.streaming.replay import replay_stream
+
+    seed = devices.device_file_ingest(spark, small)
+    k = seed.count()
+    q = (
+        replay_stream(spark, seed, "line_id", rows_per_batch=k + 7)
+        .writeStream.format("memory").queryName("replay_out").trigger(processingTime="0 seconds").start()
+    )
+    try:
+        while q.lastProgress is None or q.lastProgress["batchId"] < 2:
+            q.awaitTermination(0.5)
+    finally:
+        q.stop()
+    rows = spark.table("replay_out").collect()
+    n = len(rows)
+    assert n >= 2 * (k + 7)
+    assert sorted(r.counter for r in rows) == list(range(n))
+    want = {r.counter: r.line_id for r in devices.device_seed_replay(spark, small, n=n).collect()}
+    assert all(want[r.counter] == r.line_id for r in rows)
+
+
+def test_actions_to_store_appends_and_quarantines(spark, tmp_path):
+    from sluice.streaming.actions import start_actions_to_store
+    from sluice.sinks import jdbc as jdbc_sink
+
+    log = str(tmp_path / "log")
+    good = '{"userid":"u1","item":["a","b"],"action":"buy","times":"2024-05-06 00:00:01","userinfo":{"name":"N","age":"3","gender":1}}'
+    msgs = [landing.message(good, 0, 1_714_953_601), landing.message("{bad", 1, 1_714_953_602)]
+    landing.write_chunks(log, [msgs], landing.MESSAGE_ARROW)
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    jdbc_sink.execute(
+        spark.range(1), url,
+        "CREATE TABLE userinfo (userid VARCHAR(100), name VARCHAR(400), age INT, gender INT, items VARCHAR(400), "
+        "action VARCHAR(100), ctime BIGINT, utime VARCHAR(40))",
+    )
+    start_actions_to_store(spark, log, url, "userinfo", str(tmp_path / "rejects"), str(tmp_path / "ck"), clock_epoch_s=0).awaitTermination()
+    rows = [tuple(r) for r in spark.read.jdbc(url, "userinfo").collect()]
+    assert rows == [("u1", "N", 3, 1, "[a,b]", "buy", 1714953601000, "1970-01-01 00:00:00")]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["not_json"]
