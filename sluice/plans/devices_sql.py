@@ -122,7 +122,14 @@ FROM ranked WHERE rn = 1 GROUP BY 1, 2"""
 DEVICE_STREAM_TABLE_APPEND = f"""WITH {DEVICE_MESSAGE_ROWS}
 SELECT topic, "partition", "offset", device_id, project, is_first_day FROM valid_device_messages WHERE project = 'production'"""
 
+DEVICE_TOPIC_REJECTS = f"""WITH {DEVICE_MESSAGE_ROWS}
+SELECT topic, "partition", "offset", body AS value,
+       CASE WHEN body IS NULL THEN 'null_value' WHEN len(f) < 6 THEN 'too_few_fields' ELSE 'bad_boolean' END AS reason
+FROM device_message_fields WHERE body IS NULL OR NOT (len(f) >= 6 AND lower(f[5]) IN ('true', 'false'))"""
+
 SQL = {
+    "device_topic_rejects": DEVICE_TOPIC_REJECTS,
+    "production_devices_sql": PRODUCTION_DEVICES_TABLE,
     "device_file_ingest": DEVICE_FILE_INGEST,
     "device_line_rejects": DEVICE_LINE_REJECTS,
     "app_version_adoption": APP_VERSION_ADOPTION,

@@ -60,7 +60,11 @@ FROM order_fields"""
 SCORE_TOPIC_TABLE = f"""WITH {ORDER_ROWS}
 SELECT json_extract_string(obj, '$.name') AS name FROM order_fields"""
 
+ORDER_TABLE_REJECTS = f"""WITH {ORDER_ROWS}
+SELECT topic, "partition", "offset", body AS value, 'not_json' AS reason FROM order_objects WHERE obj IS NULL"""
+
 SQL = {
+    "order_table_rejects": ORDER_TABLE_REJECTS,
     "order_latest_state": ORDER_LATEST_STATE,
     "order_money_by_zone": ORDER_MONEY_BY_ZONE,
     "product_revenue_rank": PRODUCT_REVENUE_RANK,

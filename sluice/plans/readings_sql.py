@@ -120,7 +120,15 @@ SELECT sensor_id, min(timestamp_s) AS session_start, max(timestamp_s) + 5 AS ses
        min(temperature) AS min_temperature, arg_max(timestamp_s, seq) AS last_timestamp
 FROM numbered GROUP BY sensor_id, sid"""
 
+READING_LINE_REJECTS = f"""WITH {READING_ROWS}
+SELECT seq, line,
+       CASE WHEN len(f) < 3 THEN 'too_few_fields'
+            WHEN NOT regexp_full_match(trim(f[2]), '[+-]?[0-9]+') OR TRY_CAST(trim(f[2]) AS BIGINT) IS NULL THEN 'bad_time'
+            ELSE 'bad_temperature' END AS reason
+FROM reading_fields WHERE seq NOT IN (SELECT seq FROM readings)"""
+
 SQL = {
+    "reading_line_rejects": READING_LINE_REJECTS,
     "reading_line_parse": READING_LINE_PARSE,
     "reading_hourly_stats": READING_HOURLY_STATS,
     "reading_sensor_quantiles": READING_SENSOR_QUANTILES,
