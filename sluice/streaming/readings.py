@@ -127,3 +127,51 @@ def current_windows(spark: SparkSession, base: str) -> DataFrame | None:
 
 def side_output(spark: SparkSession, base: str) -> DataFrame | None:
     return read_all(spark, outputs(base)["too_late"])
+
+
+def sliding_processing_windows(readings: DataFrame, size_ms: int = 3000, slide_ms: int = 5000) -> DataFrame:
+    """Per sensor, the reduce in processing-time windows ``[k*slide, k*slide + size)`` of
+    the arrival clock. Spark's sliding windows need slide <= size, so rows in the gaps are
+    filtered out and the rest tumble by the slide; windows close as soon as the clock
+    passes them (no lateness on a processing-time clock)."""
+    from sluice.operators.windows import gapped_sliding_start
+
+    start = gapped_sliding_start(F.unix_millis("arrived_at"), size_ms, slide_ms)
+    return (
+        readings.filter(start.isNotNull())
+        .withWatermark("arrived_at", "0 seconds")
+        .groupBy("sensor_id", F.window("arrived_at", f"{slide_ms // 1000} seconds").alias("w"))
+        .agg(*min_and_last())
+        .select(
+            "sensor_id",
+            F.col("w.start").alias("window_start"),
+            (F.col("w.start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_end"),
+            "min_temperature",
+            "last_timestamp",
+        )
+    )
+
+
+def session_windows(accepted: DataFrame, gap_s: int = 5, delay_s: int = DELAY_S) -> DataFrame:
+    """Per sensor, event-time sessions closed by a gap of more than ``gap_s``; each session
+    is emitted once, in append mode, when the watermark passes its end."""
+    return (
+        accepted.withWatermark("event_time", f"{delay_s} seconds")
+        .groupBy("sensor_id", F.session_window("event_time", f"{gap_s} seconds").alias("s"))
+        .agg(F.count(F.lit(1)).alias("rows"), *min_and_last())
+        .select(
+            "sensor_id",
+            F.unix_seconds(F.col("s.start")).alias("session_start"),
+            F.unix_seconds(F.col("s.end")).alias("session_end"),
+            "rows",
+            "min_temperature",
+            "last_timestamp",
+        )
+    )
+
+
+def start_append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    return (
+        df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start(path)
+    )

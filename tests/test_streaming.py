@@ -163,3 +163,49 @@ def test_actions_to_store_appends_and_quarantines(spark, tmp_path):
     rows = [tuple(r) for r in spark.read.jdbc(url, "userinfo").collect()]
     assert rows == [("u1", "N", 3, 1, "[a,b]", "buy", 1714953601000, "1970-01-01 00:00:00")]
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["not_json"]
+
+
+def test_sliding_and_session_windows_as_streams(spark, tmp_path):
+    from sluice.functions.readings import valid_readings
+    from sluice.streaming.common import READING_LINE_SCHEMA, landing_stream
+
+    land = str(tmp_path / "in")
+    times = [0, 2, 3, 4, 5, 10, 16, 40]
+    t0 = 1_714_953_600
+    rows = [(i, landing.ts(t0 + t), f"k,{t0 + t},{20.0 - i}") for i, t in enumerate(times)]
+    landing.write_chunks(land, [[r] for r in rows], landing.READING_ARROW)
+    readings_stream = valid_readings(landing_stream(spark, land, READING_LINE_SCHEMA, 1))
+    sliding = str(tmp_path / "sliding")
+    stream_readings.start_append(stream_readings.sliding_processing_windows(readings_stream), sliding, str(tmp_path / "c1")).awaitTermination()
+    got = sorted((int(r.window_start.timestamp()) - t0, int(r.window_end.timestamp()) - t0, r.last_timestamp - t0) for r in spark.read.parquet(sliding).collect())
+    # the window holding t=40 is still open when the input ends
+    assert got == [(0, 3, 2), (5, 8, 5), (10, 13, 10), (15, 18, 16)]
+    accepted = readings_stream.withColumn("event_time", F.timestamp_seconds("timestamp_s"))
+    sessions = str(tmp_path / "sessions")
+    stream_readings.start_append(stream_readings.session_windows(accepted), sessions, str(tmp_path / "c2")).awaitTermination()
+    got = sorted((r.session_start - t0, r.session_end - t0, r.rows) for r in spark.read.parquet(sessions).collect())
+    assert got == [(0, 15, 6), (16, 21, 1)]
+
+
+def test_app_events_to_files_stream(spark, tmp_path):
+    from sluice.plans import app_events
+    from sluice.streaming.app_events import start_app_events_to_files
+
+    log, root = str(tmp_path / "log"), str(tmp_path / "tables")
+    bodies = [
+        ("app-events", '{"event":"start","properties":{"$app_version":"1.1.0"},"project":"production"}'),
+        ("app-events-eu", '{"event":"登录","properties":{"$app_version":2.0},"project":"default","projects":["a","b"]}'),
+        ("app-events", '{"event":"x"'),
+        ("other", '{"event":"y","properties":{},"project":"p"}'),
+    ]
+    msgs = [landing.message(b, i, 1_714_953_600 + i, topic=t) for i, (t, b) in enumerate(bodies)]
+    landing.write_chunks(log, [msgs[:2], msgs[2:]], landing.MESSAGE_ARROW)
+    files, rejects = str(tmp_path / "files"), str(tmp_path / "rejects")
+    for _ in range(2):  # a second run after the end resumes and adds nothing
+        start_app_events_to_files(spark, log, files, rejects, str(tmp_path / "ck"), clock_epoch_s=0, max_files_per_trigger=1).awaitTermination()
+    back = spark.read.text(files)
+    tables.messages(spark, root, "app_event_messages", [(None, b, t, 0, i, 1_714_953_600 + i) for i, (t, b) in enumerate(bodies)])
+    want = sorted(r.line for r in app_events.app_events_to_files(spark, root).collect())
+    assert sorted(r.value for r in back.collect()) == want
+    assert {r.bucket for r in back.collect()} == {"1970-01-01--00"}
+    assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["not_json"]
