@@ -82,3 +82,24 @@ def test_per_minute_counts_closed_windows(spark, root, tmp_path):
     )
     assert got.count() > 0
     _same(got.filter(F.unix_millis("window_start") + 60000 <= F.lit(last_wm)), want)
+
+
+def test_declared_json_tables_resume(spark, root, tmp_path):
+    from sluice.plans import orders
+    from sluice.streaming.tables import start_declared_table_query
+
+    land = split_into_files(spark, root, "order_messages", ["timestamp", "partition", "offset"], str(tmp_path / "in"))
+    out, rej, ck = str(tmp_path / "out"), str(tmp_path / "rej"), str(tmp_path / "ck")
+    # the score table: one column, read twice; the second run continues from the checkpoint
+    for _ in range(2):
+        start_declared_table_query(spark, land, "name string", "UserScores", "SELECT * FROM UserScores", out, rej, ck, max_files_per_trigger=2)
+    _same(spark.read.parquet(out).select("name"), orders.score_topic_table(spark, root))
+    _same(spark.read.parquet(rej).select("topic", "partition", "offset", "value", "reason"), orders.order_table_rejects(spark, root))
+    typed_out = str(tmp_path / "typed")
+    ddl = "type string, orderNo string, productName string, money string, name string, zoneCode string, zoneName string"
+    sql = (
+        "SELECT topic, partition, offset, type, orderNo, productName, CAST(try_cast(trim(money) AS DOUBLE) AS FLOAT) AS money, "
+        "name, zoneCode, zoneName FROM orders_stream"
+    )
+    start_declared_table_query(spark, land, ddl, "orders_stream", sql, typed_out, str(tmp_path / "rej2"), str(tmp_path / "ck2"))
+    _same(spark.read.parquet(typed_out).drop("batch_id"), orders.order_table_typed(spark, root))
