@@ -11,6 +11,7 @@ def root(tmp_path):
     return str(tmp_path)
 
 
+# Device lines made up for the test, including deliberately broken ones.
 DEVICE_LINES = [
     "d1,app.a,1.1.0,网页版,false,production",
     "d2,app.a,1.1.0,ios,TRUE,default",
@@ -93,6 +94,7 @@ def test_sliding_and_session_windows(spark, root):
 
 
 def test_reading_rule(spark, root):
+    # reading lines made up for the test, with deliberately bad fields
     lines = ["a,10,1.5", "a, 11 ,NaN", "a,12,err", "a,13", "", "a,14.5,2", "a,15,-Infinity,x", "a,16, +2.5 "]
     tables.readings(spark, root, [(i, i, l) for i, l in enumerate(lines)])
     got = {r.seq: (r.timestamp_s, r.temperature) for r in readings.reading_line_parse(spark, root).collect()}
@@ -116,6 +118,7 @@ def test_tokens(spark, root):
 
 
 def test_app_event_example(spark, root):
+    # message bodies made up for the test; some are deliberately broken JSON
     body = '{"event":"start","properties":{"$app_version":"1.1.0"},"project":"production"}'
     others = [
         '{"event":null,"properties":{"$app_version":2.0},"project":["a","中"],"projects":["x", "y"]}',
@@ -138,6 +141,7 @@ def test_app_event_example(spark, root):
 
 
 def test_user_action_example(spark, root):
+    # user actions made up for the test; the rejected ones are deliberately malformed
     good = '{"userid":"u1","item":"i9","action":"buy","times":" 2021-04-22 10:00:00 ","userinfo":{"name":"Lin","age":"18","gender":1}}'
     arr = '{"userid":7,"item":["a","b"],"action":"view","times":"2021-04-22 10:00:01","userinfo":{"name":"X","age":30,"gender":"0"}}'
     bad = [

@@ -14,6 +14,7 @@ from sluice.sources.topics import arrival_order
 from sluice.streaming import devices as stream_devices
 from tests import landing, tables
 
+# Device messages made up for the test, including a deliberately broken one.
 DEVICE_VALUES = [
     "d1,app.a,1,30.5,true,p", "d2,app.a,1,ios,false,p", "d3,app.b,2, 12 ,TRUE,p", "bad",
     "d4,app.a,1,31.0,false,p", "d5,app.b,2,NaN,false,p", "d6,app.c,1,网页版,true,p",

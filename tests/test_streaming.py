@@ -28,6 +28,7 @@ def test_running_word_count_restarts(spark, tmp_path):
     assert got == want
 
 
+# Reading lines made up for the test; the last one is deliberately unparseable.
 TRACE = ["a,300,35.8", "a,302,33.0", "a,301,34.0", "b,306,15.4", "a,300,30.0", "b,366,16.0", "a,301,1.0", "a,302,0.5", "bad"]
 
 
@@ -53,6 +54,7 @@ def test_windowed_readings_with_late_side_output(spark, tmp_path):
 def test_per_minute_counts_drop_rows_behind_watermark(spark, tmp_path):
     log, base = str(tmp_path / "log"), str(tmp_path / "job")
 
+    # user actions made up for the test
     def body(t, action):
         return ('{"userid":"u","item":"i","action":"%s","times":"1970-01-01 00:%s","userinfo":{"name":"n","age":1,"gender":1}}' % (action, t))
 
@@ -150,6 +152,7 @@ def test_actions_to_store_appends_and_quarantines(spark, tmp_path):
     from sluice.sinks import jdbc as jdbc_sink
 
     log = str(tmp_path / "log")
+    # a user action made up for the test, and a deliberately truncated body
     good = '{"userid":"u1","item":["a","b"],"action":"buy","times":"2024-05-06 00:00:01","userinfo":{"name":"N","age":"3","gender":1}}'
     msgs = [landing.message(good, 0, 1_714_953_601), landing.message("{bad", 1, 1_714_953_602)]
     landing.write_chunks(log, [msgs], landing.MESSAGE_ARROW)
@@ -192,6 +195,7 @@ def test_app_events_to_files_stream(spark, tmp_path):
     from sluice.streaming.app_events import start_app_events_to_files
 
     log, root = str(tmp_path / "log"), str(tmp_path / "tables")
+    # app events made up for the test, one deliberately truncated
     bodies = [
         ("app-events", '{"event":"start","properties":{"$app_version":"1.1.0"},"project":"production"}'),
         ("app-events-eu", '{"event":"登录","properties":{"$app_version":2.0},"project":"default","projects":["a","b"]}'),
