@@ -11,6 +11,8 @@ of a hot key.
 
 Both sides of the final join are hash-partitioned on (key, bucket) and the big side is
 already sorted on them by its window, so the join adds an exchange for the summary only.
+Keys that may be null are replaced by non-null stand-ins first, so the join stays a plain
+equi-join on the window's own partitioning.
 """
 
 from __future__ import annotations
@@ -28,16 +30,26 @@ def bucket_of(col: Column, width: int | float) -> Column:
     return F.floor(col / F.lit(width)).cast("long")
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = e if cond is None else cond & e
-    out = left.join(renamed, cond, how)
-    return out.drop(*[f"_r_{c}" for c in cols])
+def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for the key columns: each key's value (or a default of its type
+    when null) and a null flag. Windows, summaries and the join all use the stand-ins, so
+    they share one hash partitioning and a plain equi-join keeps null keys apart from
+    every other key."""
+    types = dict(df.dtypes)
+    out, names = df, []
+    for i, k in enumerate(keys):
+        t = types[k]
+        if t == "string":
+            default = F.lit("")
+        elif t == "binary":
+            default = F.lit(b"")
+        elif t == "boolean":
+            default = F.lit(False)
+        else:
+            default = F.lit(0).cast(t)
+        out = out.withColumn(f"_kv{i}", F.coalesce(F.col(k), default)).withColumn(f"_kn{i}", F.col(k).isNull())
+        names += [f"_kv{i}", f"_kn{i}"]
+    return out, names
 
 
 def running_max(
@@ -53,21 +65,20 @@ def running_max(
     this row in ``order`` (and the row itself when ``inclusive``); null when none.
 
     ``bucket`` must not decrease when ``order`` increases."""
-    keys = list(keys)
+    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
     order_cols = [F.col(c) for c in order]
     upper = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
-    staged = df.withColumn(BUCKET, bucket)
+    local_w = Window.partitionBy(*sk, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local_max", F.max(value).over(local_w))
-    summary_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        staged.groupBy(*keys, BUCKET)
+        staged.groupBy(*sk, BUCKET)
         .agg(F.max(value).alias("_bucket_max"))
-        .select(*keys, BUCKET, F.max("_bucket_max").over(summary_w).alias("_prior_max"))
+        .select(*sk, BUCKET, F.max("_bucket_max").over(summary_w).alias("_prior_max"))
     )
-    joined = _join_on(local, summary, [*keys, BUCKET], "left")
+    joined = local.join(summary, [*sk, BUCKET], "left")
     return joined.withColumn(out, F.greatest(F.col("_local_max"), F.col("_prior_max"))).drop(
-        "_local_max", "_prior_max", BUCKET
+        "_local_max", "_prior_max", BUCKET, *sk
     )
 
 
@@ -82,12 +93,11 @@ def previous_row(
     """Add ``prefix + v`` for each of ``values``: the value of the row right before this one
     among rows of the same ``keys`` in ``order``, and ``prefix + 'exists'``. Ties in
     ``order`` should be broken by the caller so the order is total."""
-    keys = list(keys)
     order = list(order)
     values = list(values)
     order_cols = [F.col(c) for c in order]
-    staged = df.withColumn(BUCKET, bucket)
-    local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
+    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
+    local_w = Window.partitionBy(*sk, BUCKET).orderBy(*order_cols)
     local = staged.select(
         "*",
         F.lag(F.lit(True)).over(local_w).alias("_has_local"),
@@ -95,13 +105,13 @@ def previous_row(
     )
     carried = list(dict.fromkeys(order + values))
     last = F.max(F.struct(*[F.col(c).alias(c) for c in carried])).alias("_last")
-    summary_w = Window.partitionBy(*keys).orderBy(BUCKET)
+    summary_w = Window.partitionBy(*sk).orderBy(BUCKET)
     summary = (
-        staged.groupBy(*keys, BUCKET)
+        staged.groupBy(*sk, BUCKET)
         .agg(last)
-        .select(*keys, BUCKET, F.lag("_last").over(summary_w).alias("_prev_bucket_last"))
+        .select(*sk, BUCKET, F.lag("_last").over(summary_w).alias("_prev_bucket_last"))
     )
-    joined = _join_on(local, summary, [*keys, BUCKET], "left")
+    joined = local.join(summary, [*sk, BUCKET], "left")
     has_local = F.col("_has_local").isNotNull()
     cols = [
         (has_local | F.col("_prev_bucket_last").isNotNull()).alias(prefix + "exists"),
@@ -110,7 +120,7 @@ def previous_row(
             for v in values
         ],
     ]
-    drop = ["_has_local", "_prev_bucket_last", BUCKET, *[f"_local_{v}" for v in values]]
+    drop = ["_has_local", "_prev_bucket_last", BUCKET, *sk, *[f"_local_{v}" for v in values]]
     return joined.select("*", *cols).drop(*drop)
 
 
@@ -153,5 +163,5 @@ def dense_index(df: DataFrame, order: str, bucket: Column, out: str = "index") -
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(BUCKET, F.coalesce(F.sum("_n").over(prior_w), F.lit(0)).alias("_prior"))
     )
-    joined = _join_on(local, counts, [BUCKET], "left")
+    joined = local.join(counts, [BUCKET], "left")
     return joined.withColumn(out, (F.col("_prior") + F.col("_local_idx")).cast("long")).drop("_prior", "_local_idx", BUCKET)
