@@ -26,6 +26,31 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     )
 
 
+#: Settings for large clusters: adaptive execution sizes shuffle partitions from measured
+#: data and splits skewed join partitions; the RocksDB state store keeps streaming state
+#: (running word counts, open windows, retry state) off the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add :data:`CLUSTER_SETTINGS` to a session builder (``spark.checkpoint.dir`` must be
+    set by the cluster to shared storage)."""
+    for k, v in CLUSTER_SETTINGS.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
