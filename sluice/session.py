@@ -3,7 +3,6 @@ checkpoint folder a cluster names in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -65,15 +64,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
