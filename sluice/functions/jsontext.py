@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 
 
+# Standard JSON only: Spark's reader otherwise accepts single-quoted strings and NaN.
+STRICT_JSON = {
+    "columnNameOfCorruptRecord": CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+}
+
+
 def parse_object(body: Column, ddl: str) -> Column:
     """``from_json`` of ``body`` with the ``ddl`` fields plus a corrupt-record marker."""
-    return F.from_json(body, f"{ddl}, {CORRUPT} string", {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(body, f"{ddl}, {CORRUPT} string", STRICT_JSON)
 
 
 def is_object(body: Column, parsed: Column) -> Column:
@@ -24,6 +38,7 @@ def is_object(body: Column, parsed: Column) -> Column:
     return (
         body.isNotNull()
         & body.rlike(r"^[ \t\r\n]*\{")
+        & body.rlike(r"\}[ \t\r\n]*$")
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
     )

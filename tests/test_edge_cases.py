@@ -127,6 +127,8 @@ def test_app_event_example(spark, root):
         '{"event":"e","properties":{}}',
         '{"event":"e"',
         "[1,2]",
+        "{'event':'e','properties':{},'project':'p'}",
+        '{"event":"e","properties":{},"project":"p"} trailing',
     ]
     rows = [(None, body, "app-events", 0, 7, 1)] + [(None, b, "app-events-eu", 1, i, 2) for i, b in enumerate(others)]
     tables.messages(spark, root, "app_event_messages", rows)
@@ -137,7 +139,7 @@ def test_app_event_example(spark, root):
     assert (odd.event, odd.app_version, odd.project, odd.projects) == ("null", "2.0", "[a,中]", '["x","y"]')
     assert f[("app-events-eu", 1)].event is None
     rejects = {r.offset: r.reason for r in app_events.app_event_rejects(spark, root).collect()}
-    assert rejects == {2: "missing_properties", 3: "missing_project", 4: "not_json", 5: "not_json"}
+    assert rejects == {2: "missing_properties", 3: "missing_project", 4: "not_json", 5: "not_json", 6: "not_json", 7: "not_json"}
 
 
 def test_user_action_example(spark, root):
