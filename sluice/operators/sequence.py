@@ -148,20 +148,24 @@ def gap_sessions(
     return running_max(starts, "_start", order, bucket, keys, out=out, inclusive=True).drop("_start")
 
 
-def dense_index(df: DataFrame, order: str, bucket: Column, out: str = "index") -> DataFrame:
-    """Add ``out``: the 0-based position of each row in ``order`` over the whole table.
-
-    Rows are numbered inside their bucket, and each bucket is offset by the row count of
-    the buckets before it, taken from a per-bucket count table; no task sees more than one
-    bucket. ``order`` must be unique."""
-    staged = df.withColumn(BUCKET, bucket)
-    local_w = Window.partitionBy(BUCKET).orderBy(order)
+def dense_index(df: DataFrame, order: str | Sequence[str], bucket: Column, out: str = "index", keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in ``order`` among rows of the same
+    ``keys`` (the whole table when there are none).
+
+    Rows are numbered inside their (key, bucket), and each bucket is offset by the row
+    count of the key's buckets before it, taken from a per-bucket count table; no task sees
+    more than one bucket of one key. ``order`` must be unique within a key."""
+    order = [order] if isinstance(order, str) else list(order)
+    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
+    local_w = Window.partitionBy(*sk, BUCKET).orderBy(*order)
     local = staged.withColumn("_local_idx", F.row_number().over(local_w) - 1)
-    prior_w = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     counts = (
-        staged.groupBy(BUCKET)
+        staged.groupBy(*sk, BUCKET)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .select(BUCKET, F.coalesce(F.sum("_n").over(prior_w), F.lit(0)).alias("_prior"))
+        .select(*sk, BUCKET, F.coalesce(F.sum("_n").over(prior_w), F.lit(0)).alias("_prior"))
+    )
+    joined = local.join(counts, [*sk, BUCKET], "left")
+    return joined.withColumn(out, (F.col("_prior") + F.col("_local_idx")).cast("long")).drop(
+        "_prior", "_local_idx", BUCKET, *sk
     )
-    joined = local.join(counts, [BUCKET], "left")
-    return joined.withColumn(out, (F.col("_prior") + F.col("_local_idx")).cast("long")).drop("_prior", "_local_idx", BUCKET)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import explode_tokens, explode_words
+from sluice.operators.sequence import bucket_of, dense_index
 from sluice.operators.topk import top_k
 from sluice.plans import common
 
@@ -52,3 +53,18 @@ def approx_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     meets any error bound; the top-k step keeps k rows per partition."""
     out = top_k(word_counts(common.text_lines(spark, root)), k, [F.col("count").desc(), F.col("word").asc()])
     return out.select("word", F.col("count").alias("count_approx"))
+
+
+#: Lines per bucket when numbering a word's occurrences in line order.
+HISTORY_BUCKET_LINES = 1 << 16
+
+
+def word_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """What the running count emits, one row per non-empty token occurrence in line
+    order: the word and its count so far. A word's occurrences are numbered per bucket of
+    lines with a per-bucket count table carrying the earlier buckets, so the most frequent
+    words are split over many tasks."""
+    t = explode_tokens(common.text_lines(spark, root), keep=("line_id",), with_pos=True).filter(F.col("token") != "")
+    t = t.select("line_id", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"))
+    numbered = dense_index(t, ["line_id", "pos"], bucket_of(F.col("line_id"), HISTORY_BUCKET_LINES), out="_i", keys=["word"])
+    return numbered.select("line_id", "pos", "word", (F.col("_i") + 1).alias("count"))

@@ -22,7 +22,12 @@ WORD_COUNT_TOP = f"""WITH {TOKENS}, c AS (SELECT word, count(*) AS count FROM wo
 SELECT CAST(row_number() OVER (ORDER BY count DESC, encode(word)) AS INTEGER) AS rank, word, count
 FROM c ORDER BY count DESC, encode(word) LIMIT 20"""
 
+WORD_COUNT_HISTORY = f"""WITH {TOKENS}
+SELECT line_id, pos, token AS word, count(*) OVER (PARTITION BY token ORDER BY line_id, pos ROWS UNBOUNDED PRECEDING) AS count
+FROM tokens WHERE token <> ''"""
+
 SQL = {
+    "word_count_history": WORD_COUNT_HISTORY,
     "text_tokens": TEXT_TOKENS,
     "word_count_batch": WORD_COUNT_BATCH,
     "word_count_running": WORD_COUNT_RUNNING,

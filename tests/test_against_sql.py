@@ -26,7 +26,7 @@ JOBS = {
         "topics_json_union", "topic_start_at_timestamp", "topic_start_at_offsets")},
     **{n: getattr(orders, n) for n in (
         "order_latest_state", "order_money_by_zone", "product_revenue_rank", "order_table_typed", "score_topic_table", "order_table_rejects")},
-    **{n: getattr(words, n) for n in ("text_tokens", "word_count_batch", "word_count_running", "word_count_by_file", "word_count_top")},
+    **{n: getattr(words, n) for n in ("text_tokens", "word_count_batch", "word_count_running", "word_count_by_file", "word_count_top", "word_count_history")},
     "partition_offset_summary": topics.partition_offset_summary,
     "duplicate_message_report": topics.duplicate_message_report,
 }

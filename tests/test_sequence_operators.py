@@ -84,3 +84,15 @@ def test_dense_index(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     got = {r.id: r["index"] for r in dense_index(df, "id", bucket_of(F.col("id"), 300)).collect()}
     assert got == {v: i for i, v in enumerate(sorted(ids))}
+
+
+def test_keyed_dense_index(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), i) for i in rnd.sample(range(5000), 400)]
+    df = spark.createDataFrame(rows, "k string, o long")
+    got = {r.o: r["index"] for r in dense_index(df, "o", bucket_of(F.col("o"), 97), keys=["k"]).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        for i, o in enumerate(sorted(o for kk, o in rows if kk == k)):
+            want[o] = i
+    assert got == want
