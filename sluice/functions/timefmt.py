@@ -10,6 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Largest epoch second a timestamp (microseconds in a long) can hold.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+
+
+def seconds_to_timestamp(epoch_seconds: Column) -> Column:
+    """Timestamp of an epoch second; null outside the timestamp range instead of an
+    overflow error (a parsed time may be any 64-bit integer)."""
+    ok = epoch_seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+    return F.when(ok, F.timestamp_seconds(F.when(ok, epoch_seconds)))
+
+
 def floor_to(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned period of ``seconds`` that holds timestamp ``ts``."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)

@@ -44,11 +44,11 @@ def late_status(
     if prior_max is not None:
         with_m = with_m.withColumn("_m", F.greatest(F.col("_m"), F.lit(prior_max).cast("long")))
     start = tumbling_start(F.col("timestamp_s"), size_s)
-    end = start + F.lit(size_s)
-    wm = F.col("_m") - F.lit(delay_s)
+    end = F.try_add(start, F.lit(size_s).cast("long"))
+    wm = F.try_subtract(F.col("_m"), F.lit(delay_s).cast("long"))
     status = (
         F.when(F.col("_m").isNull() | (wm < end), F.lit(ON_TIME))
-        .when(wm < end + F.lit(lateness_s), F.lit(LATE))
+        .when(wm < F.try_add(end, F.lit(lateness_s).cast("long")), F.lit(LATE))
         .otherwise(F.lit(TOO_LATE))
     )
     return with_m.select("*", start.alias("window_start"), wm.alias("watermark"), status.alias("status")).drop("_m")

@@ -141,7 +141,7 @@ def gap_sessions(
     starts = with_prev.withColumn(
         "_start",
         F.when(
-            ~F.col("_p_exists") | (F.col(time_col) - F.col(f"_p_{time_col}") > F.lit(gap)),
+            ~F.col("_p_exists") | (F.try_subtract(F.col(time_col), F.col(f"_p_{time_col}")) > F.lit(gap)),
             F.col(time_col),
         ),
     ).drop("_p_exists", f"_p_{time_col}")

@@ -23,7 +23,7 @@ def min_and_last(temperature: str = "temperature", time_col: str = "timestamp_s"
 
 def tumbling_start(time_s: Column, size_s: int) -> Column:
     """Start of the epoch-aligned half-open window of ``size_s`` seconds holding ``time_s``."""
-    return F.floor(time_s / F.lit(size_s)).cast("long") * F.lit(size_s)
+    return F.try_multiply(F.floor(time_s / F.lit(size_s)).cast("long"), F.lit(size_s).cast("long"))
 
 
 def tumbling_window_reduce(readings: DataFrame, size_s: int = 3, key: str = "sensor_id", with_rows: bool = False) -> DataFrame:
@@ -38,7 +38,7 @@ def tumbling_window_reduce(readings: DataFrame, size_s: int = 3, key: str = "sen
     )
     cols = ["rows"] if with_rows else []
     return out.select(
-        key, "window_start", (F.col("window_start") + size_s).alias("window_end"), *cols, "min_temperature", "last_timestamp"
+        key, "window_start", F.try_add(F.col("window_start"), F.lit(size_s).cast("long")).alias("window_end"), *cols, "min_temperature", "last_timestamp"
     )
 
 

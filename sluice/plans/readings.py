@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.timefmt import floor_to
+from sluice.functions.timefmt import floor_to, seconds_to_timestamp
 from sluice.operators.lateness import ON_TIME, TOO_LATE, late_status
 from sluice.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from sluice.operators.sequence import bucket_of, gap_sessions, previous_row, running_max
@@ -52,7 +52,7 @@ def reading_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and event hour: count, NaN count, and min, max and mean of the numbers."""
     r = common.readings(spark, root)
     num = F.when(~F.isnan("temperature"), F.col("temperature"))
-    return r.groupBy("sensor_id", floor_to(F.timestamp_seconds("timestamp_s"), 3600).alias("hour_start")).agg(
+    return r.groupBy("sensor_id", floor_to(seconds_to_timestamp(F.col("timestamp_s")), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.isnan("temperature"), 1)).alias("nan_readings"),
         F.min(num).alias("min_temperature"),
@@ -82,7 +82,7 @@ def reading_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     with_prev = previous_row(
         times, ["sensor_id"], ["timestamp_s"], ["timestamp_s"], bucket_of(F.col("timestamp_s"), EVENT_BUCKET_S)
     )
-    gap = F.col("timestamp_s") - F.col("prev_timestamp_s")
+    gap = F.try_subtract(F.col("timestamp_s"), F.col("prev_timestamp_s"))
     return with_prev.groupBy("sensor_id").agg(
         F.min("timestamp_s").alias("first_t"),
         F.max("timestamp_s").alias("last_t"),
@@ -97,7 +97,7 @@ def reading_out_of_order(spark: SparkSession, root: str) -> DataFrame:
     largest such lag."""
     r = common.readings(spark, root).select("seq", "arrived_at", "sensor_id", "timestamp_s")
     with_max = running_max(r, "timestamp_s", ["seq"], _arrival_bucket(), keys=["sensor_id"], out="_prior")
-    lag = F.col("_prior") - F.col("timestamp_s")
+    lag = F.try_subtract(F.col("_prior"), F.col("timestamp_s"))
     late = lag > 0
     return with_max.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -181,7 +181,7 @@ def reading_session_window(spark: SparkSession, root: str) -> DataFrame:
     r = common.readings(spark, root).select("seq", "sensor_id", "timestamp_s", "temperature")
     s = gap_sessions(r, ["sensor_id"], "timestamp_s", SESSION_GAP_S, bucket_of(F.col("timestamp_s"), EVENT_BUCKET_S), tiebreak=["seq"])
     return s.groupBy("sensor_id", "session_start").agg(
-        (F.max("timestamp_s") + SESSION_GAP_S).alias("session_end"),
+        F.try_add(F.max("timestamp_s"), F.lit(SESSION_GAP_S).cast("long")).alias("session_end"),
         F.count(F.lit(1)).alias("rows"),
         *min_and_last(),
     ).select("sensor_id", "session_start", "session_end", "rows", "min_temperature", "last_timestamp")

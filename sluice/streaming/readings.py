@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.readings import parse_readings
+from sluice.functions.timefmt import seconds_to_timestamp
 from sluice.operators.lateness import TOO_LATE, late_status
 from sluice.operators.windows import min_and_last
 from sluice.sinks.keyed import read_all, read_latest, read_versions, write_batch
@@ -60,7 +61,7 @@ def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[st
         )
         write_batch(
             tagged.filter(F.col("status") != TOO_LATE).select(
-                "seq", "sensor_id", "timestamp_s", "temperature", "status", F.timestamp_seconds("timestamp_s").alias("event_time")
+                "seq", "sensor_id", "timestamp_s", "temperature", "status", seconds_to_timestamp(F.col("timestamp_s")).alias("event_time")
             ),
             out["accepted"],
             batch_id,

@@ -166,3 +166,14 @@ def test_user_action_example(spark, root):
     assert reasons == {0: "bad_time", 1: "bad_number", 2: "missing_field", 3: "missing_field", 4: "bad_number", 5: "not_json"}
     funnel = {r.item: r for r in actions.item_funnel(spark, root).collect()}
     assert set(funnel) == {"i9", "a", "b"} and funnel["a"].viewers == 1 and funnel["i9"].buyers == 1
+
+
+def test_extreme_reading_times_do_not_fail(spark, root):
+    # made-up lines with times at the ends of the 64-bit range
+    lines = ["a,9223372036854775807,1.0", "a,-9223372036854775808,2.0", "a,10,3.0"]
+    tables.readings(spark, root, [(i, i, l) for i, l in enumerate(lines)])
+    for job in (readings.reading_hourly_stats, readings.reading_window_all_rows, readings.reading_late_status,
+                readings.reading_window_min_last, readings.reading_session_window, readings.reading_sensor_gaps):
+        job(spark, root).collect()
+    status = {r.seq: r.status for r in readings.reading_late_status(spark, root).collect()}
+    assert status[0] == "on_time" and status[2] == "too_late"
