@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sluice.functions.jsontext import is_object, parse_object, unquote
 from sluice.functions.timefmt import parse_utc_datetime, utc_text
 
-ACTION_DDL = "userid string, item string, action string, times string, userinfo struct<name string, age string, gender string>"
+ACTION_DDL = "userid string, item string, action string, times string, userinfo string"
+USERINFO_DDL = "name string, age string, gender string"
 
 NOT_JSON = "not_json"
 MISSING_FIELD = "missing_field"
@@ -40,7 +41,11 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
     j = parse_object(body, ACTION_DDL)
     staged = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), j.alias("_j"))
     j = F.col("_j")
-    info = j.getField("userinfo")
+    # userinfo is read as JSON text and parsed on its own, so a userinfo that is not an
+    # object leaves its fields missing instead of spoiling the whole body
+    info_text = j.getField("userinfo")
+    info_parsed = F.from_json(info_text, USERINFO_DDL, {"mode": "PERMISSIVE"})
+    info = F.when(info_text.rlike(r"^\{"), info_parsed)
     age = _int_field(info.getField("age"))
     gender = _int_field(info.getField("gender"))
     stamp = parse_utc_datetime(F.trim(j.getField("times")))

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.jsontext import is_object, json_text, parse_object, unquote, variant_field
 
-APP_EVENT_DDL = (
-    "event string, project string, projects string, distinct_id string, "
-    "properties struct<`$app_version` string>"
-)
+APP_EVENT_DDL = "event string, project string, projects string, distinct_id string, properties string"
 
 NOT_JSON = "not_json"
 MISSING_PROPERTIES = "missing_properties"
@@ -45,7 +42,9 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
     v_version = variant_field(v, "properties", "$app_version")
     v_project = variant_field(v, "project")
     v_projects = variant_field(v, "projects")
-    raw_version = j.getField("properties").getField("$app_version")
+    # properties is read as JSON text and its version taken from that text, so a
+    # properties value that is not an object does not spoil the whole body
+    raw_version = F.get_json_object(j.getField("properties"), "$['$app_version']")
     reason = (
         F.when(~is_object(F.col("_body"), j) | v.isNull(), F.lit(NOT_JSON))
         .when(v_props.isNull(), F.lit(MISSING_PROPERTIES))

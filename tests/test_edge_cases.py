@@ -129,6 +129,7 @@ def test_app_event_example(spark, root):
         "[1,2]",
         "{'event':'e','properties':{},'project':'p'}",
         '{"event":"e","properties":{},"project":"p"} trailing',
+        '{"event":"e","properties":"not an object","project":"p"}',
     ]
     rows = [(None, body, "app-events", 0, 7, 1)] + [(None, b, "app-events-eu", 1, i, 2) for i, b in enumerate(others)]
     tables.messages(spark, root, "app_event_messages", rows)
@@ -138,6 +139,7 @@ def test_app_event_example(spark, root):
     odd = f[("app-events-eu", 0)]
     assert (odd.event, odd.app_version, odd.project, odd.projects) == ("null", "2.0", "[a,中]", '["x","y"]')
     assert f[("app-events-eu", 1)].event is None
+    assert f[("app-events-eu", 8)].app_version is None
     rejects = {r.offset: r.reason for r in app_events.app_event_rejects(spark, root).collect()}
     assert rejects == {2: "missing_properties", 3: "missing_project", 4: "not_json", 5: "not_json", 6: "not_json", 7: "not_json"}
 
@@ -153,6 +155,7 @@ def test_user_action_example(spark, root):
         '{"userid":null,"item":"i9","action":"buy","times":"2021-04-22 10:00:00","userinfo":{"name":"Lin","age":1,"gender":1}}',
         '{"userid":"u1","item":"i9","action":"buy","times":"2021/04/22 10:00:00","userinfo":{"name":"Lin","age":18.0,"gender":1}}',
         '{"userid":"u1"',
+        '{"userid":"u1","item":"i9","action":"buy","times":"2021-04-22 10:00:00","userinfo":"not an object"}',
     ]
     rows = [("k", good, "user-actions", 0, 0, 1), (None, arr, "user-actions", 0, 1, 2)]
     rows += [(None, b, "user-actions", 1, i, 3) for i, b in enumerate(bad)]
@@ -163,7 +166,7 @@ def test_user_action_example(spark, root):
         "u1", "Lin", 18, 1, "i9", "buy", 1619085600000, "1970-01-01 00:00:00")
     assert (flat[1].userid, flat[1].items, flat[1].gender) == ("7", "[a,b]", 0)
     reasons = {r.offset: r.reason for r in actions.user_action_rejects(spark, root).collect()}
-    assert reasons == {0: "bad_time", 1: "bad_number", 2: "missing_field", 3: "missing_field", 4: "bad_number", 5: "not_json"}
+    assert reasons == {0: "bad_time", 1: "bad_number", 2: "missing_field", 3: "missing_field", 4: "bad_number", 5: "not_json", 6: "missing_field"}
     funnel = {r.item: r for r in actions.item_funnel(spark, root).collect()}
     assert set(funnel) == {"i9", "a", "b"} and funnel["a"].viewers == 1 and funnel["i9"].buyers == 1
 
