@@ -23,6 +23,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write version ``batch_id`` unless an earlier delivery of the batch committed it.
+
+    For outputs that another stream reads as files: rewriting a committed batch would
+    give it new file names, which a downstream file source would read a second time."""
+    target = f"{path.rstrip('/')}/{BATCH}={int(batch_id)}"
+    if _committed(df.sparkSession, target):
+        return
+    df.write.mode("overwrite").parquet(target)
+
+
 def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.actions import accepted_actions
 from sluice.operators.sequence import bucket_of, running_max
-from sluice.sinks.keyed import read_versions, write_batch
+from sluice.sinks.keyed import read_versions, write_batch, write_batch_once
 from sluice.streaming.common import topic_stream
 
 DEDUP_OUTPUT = "topic string, partition int, offset bigint, value string"
@@ -47,7 +47,7 @@ def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[st
             m = m.withColumn("_m", F.greatest("_m", F.lit(prior).cast("long")))
         end = F.floor(F.col("ctime") / 60000) * 60000 + 60000
         kept = m.filter(F.col("_m").isNull() | (end > F.col("_m") - delay_ms))
-        write_batch(kept.select("action", "event_time", "ctime"), out["kept"], batch_id)
+        write_batch_once(kept.select("action", "event_time", "ctime"), out["kept"], batch_id)
         new_max = a.agg(F.max("ctime").alias("m")).select(F.greatest("m", F.lit(prior).cast("long")).alias("m"))
         write_batch(new_max, out["state"], batch_id)
     finally:

@@ -26,7 +26,7 @@ from sluice.functions.readings import parse_readings
 from sluice.functions.timefmt import seconds_to_timestamp
 from sluice.operators.lateness import TOO_LATE, late_status
 from sluice.operators.windows import min_and_last
-from sluice.sinks.keyed import read_all, read_latest, read_versions, write_batch
+from sluice.sinks.keyed import read_all, read_latest, read_versions, write_batch, write_batch_once
 from sluice.streaming.common import READING_LINE_SCHEMA, landing_stream
 
 WINDOW = "3 seconds"
@@ -59,7 +59,7 @@ def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[st
             out["too_late"],
             batch_id,
         )
-        write_batch(
+        write_batch_once(
             tagged.filter(F.col("status") != TOO_LATE).select(
                 "seq", "sensor_id", "timestamp_s", "temperature", "status", seconds_to_timestamp(F.col("timestamp_s")).alias("event_time")
             ),

@@ -213,3 +213,13 @@ def test_app_events_to_files_stream(spark, tmp_path):
     assert sorted(r.value for r in back.collect()) == want
     assert {r.bucket for r in back.collect()} == {"1970-01-01--00"}
     assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["not_json"]
+
+
+def test_replayed_tag_batch_is_not_counted_twice(spark, tmp_path):
+    from sluice.sinks.keyed import write_batch_once
+
+    path = str(tmp_path / "kept")
+    write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)
+    first = sorted(os.listdir(os.path.join(path, "batch_id=0")))
+    write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)
+    assert sorted(os.listdir(os.path.join(path, "batch_id=0"))) == first
