@@ -15,15 +15,19 @@ LANDING_LINE_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files under ``path`` as a stream, with a declared schema."""
+def landing_stream(spark: SparkSession, path, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files under ``path`` as a stream, with a declared schema. A streaming
+    DataFrame passed instead of a path (a live subscription from
+    :func:`sluice.sources.topics.subscribe`, say) is used as it is."""
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored topic log in the broker's schema as a stream (the stand-in for a live
     subscription, which has the same columns)."""
     return landing_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
