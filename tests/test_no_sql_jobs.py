@@ -85,3 +85,26 @@ def test_seed_replay_laws(spark, odd):
     assert set(per_line.values()) <= {2, 3}
     order = sorted(r.line_id for r in seed.collect())
     assert all(r.line_id == order[r.counter % k] for r in rows)
+
+
+def _csv_rows(lines):
+    """Standard CSV quoting by Python's csv module, keeping carriage returns as text."""
+    import csv
+
+    out = {}
+    for line_id, line in lines:
+        fields = next(csv.reader([line.replace("\r", "\x00")]), [])
+        fields = [f.replace("\x00", "\r") for f in fields]
+        if line == "":
+            fields = [""]
+        if len(fields) >= 6 and fields[4].lower() in ("true", "false"):
+            out[line_id] = (*fields[:4], fields[4].lower() == "true", fields[5])
+    return out
+
+
+def test_device_csv_table_matches_python_csv(spark, odd, small):
+    for root in (small, odd):
+        lines = [(r.line_id, r.line) for r in spark.read.parquet(f"{root}/device_lines.parquet").collect()]
+        want = {k: v for k, v in _csv_rows(lines).items() if v[5] == "production"}
+        got = {r.line_id: tuple(r)[1:] for r in devices.device_csv_table(spark, root).collect()}
+        assert got == want
