@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import is_object, parse_object, unquote
+from sluice.functions.jsontext import evaluate_once, is_object, parse_object, unquote
 from sluice.functions.timefmt import parse_utc_datetime, utc_text
 
 ACTION_DDL = "userid string, item string, action string, times string, userinfo string"
@@ -38,14 +38,16 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
     JSON), items (the item, or an array's elements joined as ``[a,b]``), action, ctime
     (epoch ms) and event_time (timestamp)."""
     body = F.col("value").cast("string")
-    j = parse_object(body, ACTION_DDL)
-    staged = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), j.alias("_j"))
-    j = F.col("_j")
+    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_object(body, ACTION_DDL).alias("_j"))
     # userinfo is read as JSON text and parsed on its own, so a userinfo that is not an
-    # object leaves its fields missing instead of spoiling the whole body
-    info_text = j.getField("userinfo")
-    info_parsed = F.from_json(info_text, USERINFO_DDL, {"mode": "PERMISSIVE"})
-    info = F.when(info_text.rlike(r"^\{"), info_parsed)
+    # object leaves its fields missing instead of spoiling the whole body. Each parse is
+    # its own column, computed once per row however often later expressions use it.
+    info_text = F.col("_j").getField("userinfo")
+    staged = parsed.select(
+        "*", F.when(info_text.rlike(r"^\{"), F.from_json(info_text, USERINFO_DDL, {"mode": "PERMISSIVE"})).alias("_info")
+    )
+    j = F.col("_j")
+    info = F.col("_info")
     age = _int_field(info.getField("age"))
     gender = _int_field(info.getField("gender"))
     stamp = parse_utc_datetime(F.trim(j.getField("times")))
@@ -66,7 +68,7 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
         .when(stamp.isNull(), F.lit(BAD_TIME))
     )
     item_text = j.getField("item")
-    return staged.select(
+    out = staged.select(
         *[F.col(c) for c in keep],
         F.col("value"),
         j.getField("userid").alias("userid"),
@@ -80,6 +82,7 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
         stamp.alias("event_time"),
         reason.alias("reject_reason"),
     )
+    return evaluate_once(out)
 
 
 def accepted_actions(messages: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import is_object, json_text, parse_object, unquote, variant_field
+from sluice.functions.jsontext import evaluate_once, is_object, json_text, parse_object, unquote, variant_field
 
 APP_EVENT_DDL = "event string, project string, projects string, distinct_id string, properties string"
 
@@ -50,7 +50,7 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
         .when(v_props.isNull(), F.lit(MISSING_PROPERTIES))
         .when(v_project.isNull(), F.lit(MISSING_PROJECT))
     )
-    return staged.select(
+    out = staged.select(
         *[F.col(c) for c in keep],
         F.col("value"),
         json_text(v_event, j.getField("event")).alias("event"),
@@ -62,6 +62,7 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
         j.getField("distinct_id").alias("distinct_id"),
         reason.alias("reject_reason"),
     )
+    return evaluate_once(out)
 
 
 def render_app_event() -> Column:

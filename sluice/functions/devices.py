@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.jsontext import evaluate_once
+
 DEVICE_FIELDS = ("device_id", "app_id", "app_version", "platform_name", "is_first_day", "project")
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -54,7 +56,7 @@ def parse_devices(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...
         _field(arr, 5).alias("project"),
         device_reject_reason(text).alias("reject_reason"),
     ]
-    return df.select(*cols)
+    return evaluate_once(df.select(*cols))
 
 
 def valid_devices(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ or a JSON null from a missing key, the body is also parsed to a Variant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -44,6 +44,18 @@ def is_object(body: Column, parsed: Column) -> Column:
     )
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-element ``inline`` so that later filters stay above the
+    parse.
+
+    Spark pushes a filter below the projection that computes its columns and substitutes
+    the projected expressions into the predicate; a filter on a reject reason derived from
+    a JSON parse would then parse each body again for every reference to it (dozens of
+    times). Filters on the outputs of a generator cannot be pushed below it, so the parse
+    runs once per row."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def variant_field(variant: Column, *path: str) -> Column:
     """A field of a Variant by its key path; keys may hold ``$``."""
     p = "$" + "".join(f"['{k}']" for k in path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import is_object, parse_object
+from sluice.functions.jsontext import evaluate_once, is_object, parse_object
 
 ORDER_DDL = "type string, orderNo string, productName string, money string, name string, zoneCode string, zoneName string"
 ORDER_COLUMNS = ("type", "orderNo", "productName", "money", "name", "zoneCode", "zoneName")
@@ -24,7 +24,7 @@ def parse_orders(messages: DataFrame, keep=("topic", "partition", "offset", "tim
     cols = [j.getField(c).alias(c) for c in ORDER_COLUMNS if c != "money"]
     money = F.trim(j.getField("money")).try_cast("double").alias("money")
     reason = F.when(~is_object(F.col("_body"), j), F.lit(NOT_JSON))
-    return staged.select(*[F.col(c) for c in keep], F.col("value"), *cols, money, reason.alias("reject_reason"))
+    return evaluate_once(staged.select(*[F.col(c) for c in keep], F.col("value"), *cols, money, reason.alias("reject_reason")))
 
 
 def accepted_orders(messages: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
