@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import is_object, parse_object
+from sluice.functions.jsontext import evaluate_once, is_object, parse_object
 from sluice.functions.orders import ORDER_COLUMNS, accepted_orders, parse_orders
 from sluice.operators.latest import last_by
 from sluice.operators.topk import top_k_per_group
@@ -100,7 +100,7 @@ def declare_score_table(messages: DataFrame, name: str = SCORE_VIEW) -> DataFram
     """Declare a JSON topic as a one-column table (name string) for SQL."""
     body = text_value()
     j = parse_object(body, "name string")
-    rows = messages.select(j.alias("_j"), body.alias("_b")).filter(is_object(F.col("_b"), F.col("_j")))
+    rows = evaluate_once(messages.select(j.alias("_j"), body.alias("_b"))).filter(is_object(F.col("_b"), F.col("_j")))
     table = rows.select(F.col("_j.name").alias("name"))
     table.createOrReplaceTempView(name)
     return table

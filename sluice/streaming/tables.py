@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.jsontext import is_object, parse_object
+from sluice.functions.jsontext import evaluate_once, is_object, parse_object
 from sluice.sinks.keyed import write_batch
 from sluice.streaming.common import topic_stream
 
@@ -23,7 +23,7 @@ def declare_json_stream(messages: DataFrame, ddl: str, name: str) -> DataFrame:
     body = F.col("value").cast("string")
     staged = messages.select("topic", "partition", "offset", body.alias("_b"), parse_object(body, ddl).alias("_j"))
     fields = [f.strip().split(" ")[0].strip("`") for f in ddl.split(",")]
-    typed = staged.select(
+    typed = evaluate_once(staged).select(
         "topic", "partition", "offset", "_b", (~is_object(F.col("_b"), F.col("_j"))).alias("_reject"),
         *[F.col("_j").getField(f).alias(f) for f in fields],
     )
