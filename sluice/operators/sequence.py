@@ -9,8 +9,9 @@ buckets before, or the last row of the previous non-empty bucket. The summary ha
 per non-empty (key, bucket), so its size is bounded by the bucket count, not by the rows
 of a hot key.
 
-Both sides of the final join are hash-partitioned on (key, bucket) and the big side is
-already sorted on them by its window, so the join adds an exchange for the summary only.
+The summary is aggregated from the windowed rows, which are already hash-partitioned on
+(key, bucket), so it needs no shuffle of its own and the input is read once; the final
+join reuses that partitioning and the window's sort, so only the small summary moves.
 Keys that may be null are replaced by non-null stand-ins first, so the join stays a plain
 equi-join on the window's own partitioning.
 """
@@ -72,7 +73,7 @@ def running_max(
     local = staged.withColumn("_local_max", F.max(value).over(local_w))
     summary_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
-        staged.groupBy(*sk, BUCKET)
+        local.groupBy(*sk, BUCKET)
         .agg(F.max(value).alias("_bucket_max"))
         .select(*sk, BUCKET, F.max("_bucket_max").over(summary_w).alias("_prior_max"))
     )
@@ -107,7 +108,7 @@ def previous_row(
     last = F.max(F.struct(*[F.col(c).alias(c) for c in carried])).alias("_last")
     summary_w = Window.partitionBy(*sk).orderBy(BUCKET)
     summary = (
-        staged.groupBy(*sk, BUCKET)
+        local.groupBy(*sk, BUCKET)
         .agg(last)
         .select(*sk, BUCKET, F.lag("_last").over(summary_w).alias("_prev_bucket_last"))
     )
@@ -135,17 +136,36 @@ def gap_sessions(
 ) -> DataFrame:
     """Add ``out``: the start time of the row's session, where per key rows sorted by
     ``time_col`` start a new session when the time exceeds the previous one by more than
-    ``gap``. Rows exactly ``gap`` apart stay together."""
-    order = [time_col, *tiebreak]
-    with_prev = previous_row(df, keys, order, [time_col], bucket, prefix="_p_")
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(
-            ~F.col("_p_exists") | (F.try_subtract(F.col(time_col), F.col(f"_p_{time_col}")) > F.lit(gap)),
-            F.col(time_col),
-        ),
-    ).drop("_p_exists", f"_p_{time_col}")
-    return running_max(starts, "_start", order, bucket, keys, out=out, inclusive=True).drop("_start")
+    ``gap``. Rows exactly ``gap`` apart stay together.
+
+    One pass: inside each (key, bucket) a window finds the session starts after the
+    bucket's first row; a summary of each bucket (first and last time, latest inner start)
+    decides whether the first row starts a session and carries the latest start of the
+    buckets before. ``bucket`` must not decrease when the time increases."""
+    order_cols = [F.col(c) for c in (time_col, *tiebreak)]
+    t = F.col(time_col)
+    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
+    w = Window.partitionBy(*sk, BUCKET).orderBy(*order_cols)
+    local = staged.withColumn("_prev_t", F.lag(time_col).over(w))
+    local = local.withColumn(
+        "_inner_start", F.when(F.col("_prev_t").isNotNull() & (F.try_subtract(t, F.col("_prev_t")) > F.lit(gap)), t)
+    ).withColumn("_local_start", F.max("_inner_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    by_bucket = Window.partitionBy(*sk).orderBy(BUCKET)
+    prev_last = F.lag("_last_t").over(by_bucket)
+    summary = (
+        local.groupBy(*sk, BUCKET)
+        .agg(F.min(time_col).alias("_first_t"), F.max(time_col).alias("_last_t"), F.max("_inner_start").alias("_inner"))
+        .withColumn(
+            "_first_start",
+            F.when(prev_last.isNull() | (F.try_subtract(F.col("_first_t"), prev_last) > F.lit(gap)), F.col("_first_t")),
+        )
+        .withColumn("_bucket_start", F.coalesce(F.col("_inner"), F.col("_first_start")))
+        .withColumn("_carry", F.max("_bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*sk, BUCKET, "_first_start", "_carry")
+    )
+    joined = local.join(summary, [*sk, BUCKET], "left")
+    start = F.greatest(F.col("_local_start"), F.col("_first_start"), F.col("_carry"))
+    return joined.withColumn(out, start).drop("_prev_t", "_inner_start", "_local_start", "_first_start", "_carry", BUCKET, *sk)
 
 
 def dense_index(df: DataFrame, order: str | Sequence[str], bucket: Column, out: str = "index", keys: Sequence[str] = ()) -> DataFrame:
@@ -161,7 +181,7 @@ def dense_index(df: DataFrame, order: str | Sequence[str], bucket: Column, out:
     local = staged.withColumn("_local_idx", F.row_number().over(local_w) - 1)
     prior_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     counts = (
-        staged.groupBy(*sk, BUCKET)
+        local.groupBy(*sk, BUCKET)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(*sk, BUCKET, F.coalesce(F.sum("_n").over(prior_w), F.lit(0)).alias("_prior"))
     )
