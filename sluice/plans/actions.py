@@ -19,6 +19,7 @@ from sluice.operators.latest import last_by
 from sluice.operators.sequence import bucket_of, gap_sessions, previous_row, running_max
 from sluice.operators.topk import top_k
 from sluice.plans import common
+from sluice.session import checkpoint_root
 from sluice.sources.topics import arrival_order, next_positions, start_from, text_value
 
 WATERMARK_DELAY_MS = 3000
@@ -130,20 +131,27 @@ def user_sessions(spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S) ->
     )
 
 
-def _buy_transitions(spark: SparkSession, root: str) -> DataFrame:
+def _buys_with_previous(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted buy of a single item, with the item the same user bought right before."""
     buys = (
         common.distinct_actions(spark, root)
         .filter((F.col("action") == "buy") & ~F.col("item_text").startswith("["))
         .select("userid", "ctime", F.col("item_text").alias("item"))
     )
-    with_prev = previous_row(
-        buys, ["userid"], ["ctime", "item"], ["item"], bucket_of(F.col("ctime"), EVENT_BUCKET_S * 1000)
-    )
-    return buys, with_prev.filter(F.col("prev_exists") & (F.col("prev_item") != F.col("item"))).select(
+    return previous_row(buys, ["userid"], ["ctime", "item"], ["item"], bucket_of(F.col("ctime"), EVENT_BUCKET_S * 1000))
+
+
+def _transitions(steps: DataFrame) -> DataFrame:
+    return steps.filter(F.col("prev_exists") & (F.col("prev_item") != F.col("item"))).select(
         "userid", F.col("prev_item").alias("from_item"), F.col("item").alias("to_item")
     )
 
 
+def _buy_transitions(spark: SparkSession, root: str) -> DataFrame:
+    steps = _buys_with_previous(spark, root)
+    return steps.select("item"), _transitions(steps)
+
+
 def item_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts and distinct users of consecutive different buys (from_item, to_item)."""
     _, t = _buy_transitions(spark, root)
@@ -154,9 +162,11 @@ def item_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def item_transition_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of the item graph whose edges are consecutive buys."""
-    buys, t = _buy_transitions(spark, root)
-    nodes = buys.select(F.col("item").alias("node")).distinct()
-    edges = t.select(F.col("from_item").alias("src"), F.col("to_item").alias("dst"))
+    # nodes and edges both come from one pass over the buys, kept in the checkpoint folder
+    checkpoint_root(spark)
+    steps = _buys_with_previous(spark, root).select("userid", "item", "prev_exists", "prev_item").checkpoint()
+    nodes = steps.select(F.col("item").alias("node")).distinct()
+    edges = _transitions(steps).select(F.col("from_item").alias("src"), F.col("to_item").alias("dst"))
     cc = connected_components(spark, edges, nodes)
     return cc.select(F.col("node").alias("item"), "component", "component_size")
 
