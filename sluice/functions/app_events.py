@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.jsontext import evaluate_once, is_object, json_text, parse_object, unquote, variant_field
 
-APP_EVENT_DDL = "event string, project string, projects string, distinct_id string, properties string"
+APP_EVENT_DDL = "event string, project string, projects string, distinct_id string, properties string, time string"
 
 NOT_JSON = "not_json"
 MISSING_PROPERTIES = "missing_properties"
@@ -60,6 +60,7 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
         j.getField("event").alias("event_str"),
         raw_version.alias("app_version_str"),
         j.getField("distinct_id").alias("distinct_id"),
+        F.when(j.getField("time").rlike(r"^-?[0-9]+$"), j.getField("time").try_cast("long")).alias("event_ms"),
         reason.alias("reject_reason"),
     )
     return evaluate_once(out)

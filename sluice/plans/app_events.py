@@ -88,3 +88,16 @@ def topic_start_at_offsets(spark: SparkSession, root: str, starts: DataFrame | N
             ((F.min("offset") + F.max("offset")) / 2).cast("long").alias("offset")
         )
     return start_from(m, starts).select(*POSITION, text_value().alias("value"))
+
+
+def app_event_daily_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active devices: per project and UTC day of the event's own time (epoch ms),
+    distinct accepted bodies and distinct device IDs. Events without an integer time
+    count under a null day."""
+    from sluice.functions.timefmt import utc_day
+
+    distinct_bodies = app_event_messages(spark, root).select("value").filter(F.col("value").isNotNull()).distinct()
+    a = parse_app_events(distinct_bodies, keep=()).filter(F.col("reject_reason").isNull())
+    return a.groupBy("project", utc_day(F.col("event_ms")).alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("distinct_id").alias("devices")
+    )

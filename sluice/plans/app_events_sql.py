@@ -23,7 +23,8 @@ app_checked AS (
     CAST(json_extract(obj, '$.projects') AS VARCHAR) AS projects_json,
     json_extract_string(obj, '$.event') AS event_text,
     json_extract_string(obj, '$.properties."$app_version"') AS version_text,
-    json_extract_string(obj, '$.distinct_id') AS distinct_id
+    json_extract_string(obj, '$.distinct_id') AS distinct_id,
+    CASE WHEN regexp_full_match(json_extract_string(obj, '$.time'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(obj, '$.time') AS BIGINT) END AS event_ms
   FROM app_objects
 ),
 app_accepted AS (SELECT * FROM app_checked WHERE reason IS NULL)"""
@@ -64,7 +65,14 @@ starts AS (
 SELECT b.topic, b."partition", b."offset", b.body AS value
 FROM app_bodies b JOIN starts s ON b.topic = s.topic AND b."partition" = s."partition" WHERE b."offset" >= s.start"""
 
+APP_EVENT_DAILY_DEVICES = f"""WITH {APP_EVENT_ROWS},
+d AS (SELECT DISTINCT value, project, distinct_id, event_ms FROM app_accepted)
+SELECT project, CAST(to_timestamp(floor(event_ms / 86400000) * 86400) AS DATE) AS day, count(*) AS events,
+       count(DISTINCT distinct_id) AS devices
+FROM d GROUP BY 1, 2"""
+
 SQL = {
+    "app_event_daily_devices": APP_EVENT_DAILY_DEVICES,
     "app_event_fields": APP_EVENT_FIELDS,
     "app_event_rejects": APP_EVENT_REJECTS,
     "app_events_to_files": APP_EVENTS_TO_FILES,

@@ -116,3 +116,24 @@ def score_topic_table(spark: SparkSession, root: str, committed: DataFrame | Non
         m = start_from(m, committed)
     declare_score_table(m)
     return spark.sql(SCORE_TABLE_SQL)
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone (of each order's last message in arrival order): orders, and those created,
+    paid and refunded, with the share of orders paid."""
+    o = distinct_orders(spark, root)
+    per_order = last_by(
+        o,
+        ["orderNo"],
+        arrival_order(),
+        ["zoneCode"],
+        extra=[F.max((F.col("type") == "create").cast("int")).alias("_c"), F.max((F.col("type") == "pay").cast("int")).alias("_p"),
+               F.max((F.col("type") == "refund").cast("int")).alias("_r")],
+    )
+    out = per_order.groupBy("zoneCode").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.coalesce("_c", F.lit(0))).cast("long").alias("created"),
+        F.sum(F.coalesce("_p", F.lit(0))).cast("long").alias("paid"),
+        F.sum(F.coalesce("_r", F.lit(0))).cast("long").alias("refunded"),
+    )
+    return out.withColumn("paid_share", F.col("paid") / F.col("orders"))

@@ -63,7 +63,19 @@ SELECT json_extract_string(obj, '$.name') AS name FROM order_fields"""
 ORDER_TABLE_REJECTS = f"""WITH {ORDER_ROWS}
 SELECT topic, "partition", "offset", body AS value, 'not_json' AS reason FROM order_objects WHERE obj IS NULL"""
 
+ORDER_STATUS_FUNNEL = f"""WITH {ORDER_ROWS},
+per_order AS (
+  SELECT orderNo,
+         arg_max(zoneCode, struct_pack(ts := "timestamp", p := "partition", o := "offset")) AS zoneCode,
+         max(CASE WHEN type = 'create' THEN 1 ELSE 0 END) AS c, max(CASE WHEN type = 'pay' THEN 1 ELSE 0 END) AS p,
+         max(CASE WHEN type = 'refund' THEN 1 ELSE 0 END) AS r
+  FROM distinct_orders GROUP BY orderNo
+)
+SELECT zoneCode, count(*) AS orders, sum(c) AS created, sum(p) AS paid, sum(r) AS refunded, sum(p) / count(*) AS paid_share
+FROM per_order GROUP BY zoneCode"""
+
 SQL = {
+    "order_status_funnel": ORDER_STATUS_FUNNEL,
     "order_table_rejects": ORDER_TABLE_REJECTS,
     "order_latest_state": ORDER_LATEST_STATE,
     "order_money_by_zone": ORDER_MONEY_BY_ZONE,

@@ -23,9 +23,9 @@ JOBS = {
     **{n: getattr(actions, n) for n in actions_sql.SQL},
     **{n: getattr(app_events, n) for n in (
         "app_event_fields", "app_event_rejects", "app_events_to_files", "app_event_counts",
-        "topics_json_union", "topic_start_at_timestamp", "topic_start_at_offsets")},
+        "topics_json_union", "topic_start_at_timestamp", "topic_start_at_offsets", "app_event_daily_devices")},
     **{n: getattr(orders, n) for n in (
-        "order_latest_state", "order_money_by_zone", "product_revenue_rank", "order_table_typed", "score_topic_table", "order_table_rejects")},
+        "order_latest_state", "order_money_by_zone", "product_revenue_rank", "order_table_typed", "score_topic_table", "order_table_rejects", "order_status_funnel")},
     **{n: getattr(words, n) for n in ("text_tokens", "word_count_batch", "word_count_running", "word_count_by_file", "word_count_top", "word_count_history")},
     "partition_offset_summary": topics.partition_offset_summary,
     "duplicate_message_report": topics.duplicate_message_report,
