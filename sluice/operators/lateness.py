@@ -32,15 +32,20 @@ def late_status(
     arrival_bucket: Column | None = None,
     bucket_seconds: int = 10,
     prior_max: int | None = None,
+    seq_chunk: int = 1 << 24,
 ) -> DataFrame:
     """Add window_start, watermark (``M - D``, null for the first row) and status.
 
     ``arrival_bucket`` must not decrease with ``seq``; by default it is ``arrived_at`` cut
     into ``bucket_seconds`` buckets. ``prior_max`` is the largest event time of rows that
-    arrived before all of ``readings`` (the state carried between micro-batches)."""
+    arrived before all of ``readings`` (the state carried between micro-batches). Inside an
+    arrival bucket rows are cut further into ``seq_chunk`` ranges of ``seq``, so a burst of
+    arrivals within one bucket is still spread over many tasks."""
     if arrival_bucket is None:
         arrival_bucket = bucket_of(F.unix_micros(F.col("arrived_at")), bucket_seconds * 1_000_000)
-    with_m = running_max(readings, "timestamp_s", ["seq"], arrival_bucket, keys=(), out="_m")
+    with_m = running_max(
+        readings, "timestamp_s", ["seq"], arrival_bucket, keys=(), out="_m", sub_bucket=bucket_of(F.col("seq"), seq_chunk)
+    )
     if prior_max is not None:
         with_m = with_m.withColumn("_m", F.greatest(F.col("_m"), F.lit(prior_max).cast("long")))
     start = tumbling_start(F.col("timestamp_s"), size_s)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+SUB_BUCKET = "_sub_bucket"
 
 
 def bucket_of(col: Column, width: int | float) -> Column:
@@ -61,26 +62,43 @@ def running_max(
     keys: Sequence[str] = (),
     out: str = "running_max",
     inclusive: bool = False,
+    sub_bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same ``keys`` that come before
     this row in ``order`` (and the row itself when ``inclusive``); null when none.
 
-    ``bucket`` must not decrease when ``order`` increases."""
-    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
+    ``bucket`` must not decrease when ``order`` increases. With ``sub_bucket`` (which must
+    not decrease with ``order`` inside a bucket) a bucket holding a large share of the rows
+    is cut further: prefixes over sub-buckets are taken per bucket, in parallel, and a
+    small prefix over buckets is added on top."""
+    staged = df.withColumn(BUCKET, bucket)
+    if sub_bucket is not None:
+        staged = staged.withColumn(SUB_BUCKET, sub_bucket)
+    staged, sk = _surrogates(staged, keys)
+    parts = [*sk, BUCKET] + ([SUB_BUCKET] if sub_bucket is not None else [])
     order_cols = [F.col(c) for c in order]
     upper = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*sk, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
+    local_w = Window.partitionBy(*parts).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
     local = staged.withColumn("_local_max", F.max(value).over(local_w))
-    summary_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        local.groupBy(*sk, BUCKET)
-        .agg(F.max(value).alias("_bucket_max"))
-        .select(*sk, BUCKET, F.max("_bucket_max").over(summary_w).alias("_prior_max"))
-    )
-    joined = local.join(summary, [*sk, BUCKET], "left")
-    return joined.withColumn(out, F.greatest(F.col("_local_max"), F.col("_prior_max"))).drop(
-        "_local_max", "_prior_max", BUCKET, *sk
-    )
+    piece_max = local.groupBy(*parts).agg(F.max(value).alias("_piece_max"))
+    if sub_bucket is None:
+        summary_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        summary = piece_max.select(*parts, F.max("_piece_max").over(summary_w).alias("_prior_max"))
+    else:
+        within_w = Window.partitionBy(*sk, BUCKET).orderBy(SUB_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        within = piece_max.select(*parts, "_piece_max", F.max("_piece_max").over(within_w).alias("_prior_in_bucket"))
+        across_w = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        across = (
+            piece_max.groupBy(*sk, BUCKET)
+            .agg(F.max("_piece_max").alias("_bucket_max"))
+            .select(*sk, BUCKET, F.max("_bucket_max").over(across_w).alias("_prior_buckets"))
+        )
+        summary = within.join(across, [*sk, BUCKET], "left").select(
+            *parts, F.greatest(F.col("_prior_in_bucket"), F.col("_prior_buckets")).alias("_prior_max")
+        )
+    joined = local.join(summary, parts, "left")
+    drop = ["_local_max", "_prior_max", BUCKET, *sk] + ([SUB_BUCKET] if sub_bucket is not None else [])
+    return joined.withColumn(out, F.greatest(F.col("_local_max"), F.col("_prior_max"))).drop(*drop)
 
 
 def previous_row(

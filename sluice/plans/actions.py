@@ -210,11 +210,17 @@ def _arrival_bucket():
     return bucket_of(F.unix_micros(F.col("timestamp")), ARRIVAL_BUCKET_S * 1_000_000)
 
 
+def _arrival_sub_bucket():
+    """Inside a minute of message time: the exact time, then the partition, then ranges of
+    offsets, which follows arrival order and splits a burst of messages."""
+    return F.struct(F.unix_micros(F.col("timestamp")), F.col("partition"), bucket_of(F.col("offset"), 1 << 20))
+
+
 def actions_behind_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Accepted actions (retries included) in arrival order with ``watermark_ms``, the
     largest earlier event time minus the delay, and ``late``."""
     a = common.actions(spark, root).select("timestamp", "partition", "offset", "ctime", "action", "event_time")
-    m = running_max(a, "ctime", ["timestamp", "partition", "offset"], _arrival_bucket(), out="_m")
+    m = running_max(a, "ctime", ["timestamp", "partition", "offset"], _arrival_bucket(), out="_m", sub_bucket=_arrival_sub_bucket())
     wm = F.col("_m") - F.lit(WATERMARK_DELAY_MS)
     return m.withColumn("watermark_ms", wm).withColumn("late", F.coalesce(F.col("ctime") < wm, F.lit(False))).drop("_m")
 

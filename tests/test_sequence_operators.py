@@ -96,3 +96,17 @@ def test_keyed_dense_index(spark):
         for i, o in enumerate(sorted(o for kk, o in rows if kk == k)):
             want[o] = i
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [10, 11])
+def test_running_max_with_sub_buckets(spark, seed):
+    rnd = random.Random(seed)
+    # one coarse bucket holds most rows; sub-buckets cut it
+    rows = [(o, rnd.randint(0, 1000), 0 if o < 250 else o // 50) for o in range(300)]
+    df = spark.createDataFrame(rows, "o long, t long, b long")
+    got = {r.o: r.m for r in running_max(df, "t", ["o"], F.col("b"), out="m", sub_bucket=F.floor(F.col("o") / 7)).collect()}
+    best, want = None, {}
+    for o, t, _ in rows:
+        want[o] = best
+        best = t if best is None else max(best, t)
+    assert got == want
