@@ -274,7 +274,7 @@ def action_message_dedup(spark: SparkSession, root: str, horizon_s: int = DEDUP_
     m = common.action_messages(spark, root).select("key", "value", "topic", "partition", "offset", "timestamp")
     m = m.withColumn("_ts", F.unix_micros("timestamp"))
     with_prev = previous_row(
-        m, ["key", "value"], ["_ts", "partition", "offset"], ["_ts"], bucket_of(F.col("_ts"), 3600 * 1_000_000)
+        m, ["key", "value"], ["_ts", "partition", "offset"], ["_ts"], bucket_of(F.col("_ts"), 60 * 1_000_000)
     )
     copy = F.col("prev_exists") & (F.col("_ts") - F.col("prev__ts") <= F.lit(horizon_s * 1_000_000))
     return with_prev.filter(~copy).select("topic", "partition", "offset", text_value().alias("value"))

@@ -96,7 +96,9 @@ def reading_out_of_order(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor: readings, those behind the sensor's largest earlier time, and the
     largest such lag."""
     r = common.readings(spark, root).select("seq", "arrived_at", "sensor_id", "timestamp_s")
-    with_max = running_max(r, "timestamp_s", ["seq"], _arrival_bucket(), keys=["sensor_id"], out="_prior")
+    with_max = running_max(
+        r, "timestamp_s", ["seq"], _arrival_bucket(), keys=["sensor_id"], out="_prior", sub_bucket=bucket_of(F.col("seq"), 1 << 24)
+    )
     lag = F.try_subtract(F.col("_prior"), F.col("timestamp_s"))
     late = lag > 0
     return with_max.groupBy("sensor_id").agg(
