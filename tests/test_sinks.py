@@ -162,3 +162,13 @@ def test_resume_from_committed_positions(spark, tmp_path, small):
     assert positions.read_from_committed(spark, msgs, store).count() == 0
     committed = spark.createDataFrame([(r.topic, r.partition, r.offset) for r in positions.committed(spark, store).collect()], "topic string, partition int, offset bigint")
     assert actions.topic_resume_after_stop(spark, small, committed).count() == 0
+
+
+def test_merge_statements():
+    merge = jdbc.merge_statement("sensor_temp", "stage", "id", ["temp"])
+    assert merge == (
+        'MERGE INTO sensor_temp t USING stage s ON t.id = s."id" WHEN MATCHED THEN UPDATE SET temp = s."temp" '
+        'WHEN NOT MATCHED THEN INSERT (id, temp) VALUES (s."id", s."temp")'
+    )
+    mysql = jdbc.merge_statement("sensor_temp", "stage", "id", ["temp"], dialect="mysql")
+    assert mysql == "INSERT INTO sensor_temp (id, temp) SELECT `id`, `temp` FROM stage ON DUPLICATE KEY UPDATE temp = VALUES(temp)"
