@@ -108,29 +108,48 @@ def previous_row(
     values: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
+    sub_bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the value of the row right before this one
     among rows of the same ``keys`` in ``order``, and ``prefix + 'exists'``. Ties in
-    ``order`` should be broken by the caller so the order is total."""
+    ``order`` should be broken by the caller so the order is total.
+
+    With ``sub_bucket`` (non-decreasing with ``order`` inside a bucket) a dense bucket is
+    cut further; the last row of the previous piece is looked up inside the bucket first,
+    then in the buckets before."""
     order = list(order)
     values = list(values)
     order_cols = [F.col(c) for c in order]
-    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
-    local_w = Window.partitionBy(*sk, BUCKET).orderBy(*order_cols)
+    staged = df.withColumn(BUCKET, bucket)
+    if sub_bucket is not None:
+        staged = staged.withColumn(SUB_BUCKET, sub_bucket)
+    staged, sk = _surrogates(staged, keys)
+    parts = [*sk, BUCKET] + ([SUB_BUCKET] if sub_bucket is not None else [])
+    local_w = Window.partitionBy(*parts).orderBy(*order_cols)
     local = staged.select(
         "*",
         F.lag(F.lit(True)).over(local_w).alias("_has_local"),
         *[F.lag(F.col(v)).over(local_w).alias(f"_local_{v}") for v in values],
     )
     carried = list(dict.fromkeys(order + values))
-    last = F.max(F.struct(*[F.col(c).alias(c) for c in carried])).alias("_last")
-    summary_w = Window.partitionBy(*sk).orderBy(BUCKET)
-    summary = (
-        local.groupBy(*sk, BUCKET)
-        .agg(last)
-        .select(*sk, BUCKET, F.lag("_last").over(summary_w).alias("_prev_bucket_last"))
-    )
-    joined = local.join(summary, [*sk, BUCKET], "left")
+    last = F.max(F.struct(*[F.col(c).alias(c) for c in carried]))
+    pieces = local.groupBy(*parts).agg(last.alias("_last"))
+    by_bucket = Window.partitionBy(*sk).orderBy(BUCKET)
+    if sub_bucket is None:
+        summary = pieces.select(*parts, F.lag("_last").over(by_bucket).alias("_prev_bucket_last"))
+    else:
+        within = pieces.select(
+            *parts, F.lag("_last").over(Window.partitionBy(*sk, BUCKET).orderBy(SUB_BUCKET)).alias("_prev_in_bucket")
+        )
+        across = (
+            pieces.groupBy(*sk, BUCKET)
+            .agg(F.max("_last").alias("_bucket_last"))
+            .select(*sk, BUCKET, F.lag("_bucket_last").over(by_bucket).alias("_prev_of_bucket"))
+        )
+        summary = within.join(across, [*sk, BUCKET], "left").select(
+            *parts, F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_of_bucket")).alias("_prev_bucket_last")
+        )
+    joined = local.join(summary, parts, "left")
     has_local = F.col("_has_local").isNotNull()
     cols = [
         (has_local | F.col("_prev_bucket_last").isNotNull()).alias(prefix + "exists"),
@@ -140,6 +159,8 @@ def previous_row(
         ],
     ]
     drop = ["_has_local", "_prev_bucket_last", BUCKET, *sk, *[f"_local_{v}" for v in values]]
+    if sub_bucket is not None:
+        drop.append(SUB_BUCKET)
     return joined.select("*", *cols).drop(*drop)
 
 

@@ -110,3 +110,18 @@ def test_running_max_with_sub_buckets(spark, seed):
         want[o] = best
         best = t if best is None else max(best, t)
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [12, 13])
+def test_previous_row_with_sub_buckets(spark, seed):
+    rows = _rows(seed)
+    df = spark.createDataFrame(rows, "k string, o long, t long")
+    out = previous_row(df, ["k"], ["o"], ["t"], bucket_of(F.col("o"), 100), sub_bucket=F.floor(F.col("o") / 9))
+    got = {r.o: (r.prev_exists, r.prev_t) for r in out.collect()}
+    want = {}
+    for k, seq in _by_key(rows).items():
+        prev = None
+        for o, t in seq:
+            want[o] = (prev is not None, prev[1] if prev else None)
+            prev = (o, t)
+    assert got == want
