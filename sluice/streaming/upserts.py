@@ -19,25 +19,37 @@ from sluice.operators.latest import last_by
 from sluice.sinks.keyed import read_versions, write_batch
 
 
-def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], count_col: str | None = None) -> DataFrame:
     cols = list(dict.fromkeys([*order, *values]))
-    return last_by(batch, keys, F.struct(*[F.col(c) for c in order]), cols)
+    extra = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    return last_by(batch, keys, F.struct(*[F.col(c) for c in order]), cols, extra=extra)
 
 
 def start_last_wins_table(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], table: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    count_col: str | None = None,
 ) -> StreamingQuery:
+    """Keep ``table`` up to date: per key the values of its last row in ``order``, and with
+    ``count_col`` the number of rows seen for the key."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: write_batch(reduce_batch(df, keys, order, values), table, batch_id)
+        lambda df, batch_id: write_batch(reduce_batch(df, keys, order, values, count_col), table, batch_id)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_last_wins(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def read_last_wins(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str], count_col: str | None = None) -> DataFrame | None:
+    """The current table; per-batch counts are added up over the batches."""
     versions = read_versions(spark, table)
     if versions is None:
         return None
     versions = versions.drop("batch_id")
-    values = [c for c in versions.columns if c not in keys]
-    return last_by(versions, keys, F.struct(*[F.col(c) for c in order]), values)
+    values = [c for c in versions.columns if c not in keys and c != count_col]
+    extra = [F.sum(count_col).alias(count_col)] if count_col else []
+    return last_by(versions, keys, F.struct(*[F.col(c) for c in order]), values, extra=extra)

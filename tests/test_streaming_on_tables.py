@@ -103,3 +103,19 @@ def test_declared_json_tables_resume(spark, root, tmp_path):
     )
     start_declared_table_query(spark, land, ddl, "orders_stream", sql, typed_out, str(tmp_path / "rej2"), str(tmp_path / "ck2"))
     _same(spark.read.parquet(typed_out).drop("batch_id"), orders.order_table_typed(spark, root))
+
+
+def test_device_state_table(spark, root, tmp_path):
+    from sluice.streaming.common import topic_stream
+    from sluice.streaming.upserts import read_last_wins, start_last_wins_table
+
+    land = split_into_files(spark, root, "device_messages", ["timestamp", "partition", "offset"], str(tmp_path / "in"))
+    table = str(tmp_path / "state")
+    stream = stream_devices.parsed_device_stream(topic_stream(spark, land, 2))
+    order = ["timestamp", "partition", "offset"]
+    values = ["app_id", "app_version", "platform_name", "is_first_day", "project"]
+    start_last_wins_table(stream, ["device_id"], order, values, table, str(tmp_path / "ck"), count_col="messages").awaitTermination()
+    got = read_last_wins(spark, table, ["device_id"], order, count_col="messages").select(
+        "device_id", *values, F.col("timestamp").alias("last_seen"), "messages"
+    )
+    _same(got, devices.device_latest_state(spark, root))
