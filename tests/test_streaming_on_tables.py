@@ -119,3 +119,17 @@ def test_device_state_table(spark, root, tmp_path):
         "device_id", *values, F.col("timestamp").alias("last_seen"), "messages"
     )
     _same(got, devices.device_latest_state(spark, root))
+
+
+def test_user_profile_table(spark, root, tmp_path):
+    from sluice.functions.actions import accepted_actions
+    from sluice.streaming.common import topic_stream
+    from sluice.streaming.upserts import read_last_wins, start_last_wins_table
+
+    land = split_into_files(spark, root, "action_messages", ["timestamp", "partition", "offset"], str(tmp_path / "in"))
+    table = str(tmp_path / "profiles")
+    stream = accepted_actions(topic_stream(spark, land, 2))
+    order = ["ctime", "timestamp", "partition", "offset"]
+    start_last_wins_table(stream, ["userid"], order, ["name", "age", "gender"], table, str(tmp_path / "ck")).awaitTermination()
+    got = read_last_wins(spark, table, ["userid"], order).select("userid", "name", "age", "gender", F.col("ctime").alias("last_ctime"))
+    _same(got, actions.latest_user_profile(spark, root))
