@@ -133,3 +133,27 @@ def test_user_profile_table(spark, root, tmp_path):
     start_last_wins_table(stream, ["userid"], order, ["name", "age", "gender"], table, str(tmp_path / "ck")).awaitTermination()
     got = read_last_wins(spark, table, ["userid"], order).select("userid", "name", "age", "gender", F.col("ctime").alias("last_ctime"))
     _same(got, actions.latest_user_profile(spark, root))
+
+
+def test_per_minute_counts_across_a_restart(spark, root, tmp_path):
+    import shutil
+
+    src = split_into_files(spark, root, "action_messages", ["timestamp", "partition", "offset"], str(tmp_path / "src"))
+    parts = sorted(glob.glob(os.path.join(src, "part-*.parquet")))
+    land, base = str(tmp_path / "in"), str(tmp_path / "job")
+    os.makedirs(land)
+
+    def deliver(files):
+        for p in files:
+            target = os.path.join(land, os.path.basename(p))
+            shutil.copyfile(p, target)
+            os.utime(target, (os.path.getmtime(p), os.path.getmtime(p)))
+
+    deliver(parts[:2])
+    stream_actions.start_per_minute_counts(spark, land, base)
+    deliver(parts[2:])
+    stream_actions.start_per_minute_counts(spark, land, base)
+    out = stream_actions.per_minute_outputs(base)
+    last_wm = spark.read.parquet(out["state"]).agg(F.max("m")).first()[0] - 3000
+    closed = F.unix_millis("window_start") + 60000 <= F.lit(last_wm)
+    _same(spark.read.parquet(out["counts"]).filter(closed), actions.action_counts_per_minute_stream(spark, root).filter(closed))
