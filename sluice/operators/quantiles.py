@@ -2,8 +2,9 @@
 
 The exact form counts rows per (group, value) first, a partial aggregate that collapses
 repeated values on each task, and then runs a cumulative count over the distinct values
-of each group. Memory and task size follow the number of distinct values of a group, not
-its rows, so a hot sensor with a bounded set of readings costs little.
+of each group, optionally in value ranges. Memory and task size follow the number of
+distinct values of a group (or of one range), not its rows, so a hot sensor or a busy
+hour costs little more than any other.
 """
 
 from __future__ import annotations
@@ -14,15 +15,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_rank_quantiles(df: DataFrame, key: str, value: str, percents: Sequence[int], names: Sequence[str]) -> DataFrame:
+def nearest_rank_quantiles(
+    df: DataFrame, key: str, value: str, percents: Sequence[int], names: Sequence[str], value_range: Column | None = None
+) -> DataFrame:
     """Per ``key``: ``readings`` (n) and, for each percent q, the smallest value v with at
-    least q% of the group's values at or below v. Rows with a null value are ignored."""
+    least q% of the group's values at or below v. Rows with a null value are ignored.
+
+    Rows are first counted per (key, value). Without ``value_range`` a cumulative count
+    then runs over each group's distinct values. ``value_range`` (for example
+    ``shiftright(value, 16)`` for integers) cuts a group's values into ordered ranges: the
+    cumulative count runs inside each (key, range), and a prefix over the ranges of the
+    key, a small table, is added; no task then holds more than one range of one group."""
     counts = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    cum_w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_w = Window.partitionBy(key)
-    ranked = counts.select(
-        key, value, F.sum("_c").over(cum_w).alias("_cum"), F.sum("_c").over(all_w).alias("_n")
-    )
+    if value_range is None:
+        cum_w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.select(
+            key, value, F.sum("_c").over(cum_w).alias("_cum"), F.sum("_c").over(Window.partitionBy(key)).alias("_n")
+        )
+    else:
+        counts = counts.withColumn("_range", value_range)
+        local_w = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = counts.withColumn("_lcum", F.sum("_c").over(local_w))
+        by_range = Window.partitionBy(key).orderBy("_range")
+        ranges = (
+            local.groupBy(key, "_range")
+            .agg(F.sum("_c").alias("_rc"))
+            .select(
+                key,
+                "_range",
+                F.coalesce(F.sum("_rc").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prior"),
+                F.sum("_rc").over(Window.partitionBy(key)).alias("_n"),
+            )
+        )
+        ranked = local.join(ranges, [key, "_range"]).select(key, value, (F.col("_prior") + F.col("_lcum")).alias("_cum"), "_n")
     aggs = [F.max("_n").alias("readings")]
     for q, name in zip(percents, names):
         hit = F.col("_cum") * F.lit(100) >= F.col("_n") * F.lit(q)
@@ -37,56 +62,3 @@ def approx_quantiles(df: DataFrame, key: str, value: str, fractions: Sequence[fl
     arr = F.percentile_approx(value, list(fractions), accuracy)
     out = df.filter(F.col(value).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("readings"), arr.alias("_q"))
     return out.select(key, "readings", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def radix_quantiles(df: DataFrame, key: str, value: str, percents: Sequence[int], names: Sequence[str], digit_bits: int = 16) -> DataFrame:
-    """Exact nearest-rank quantiles of an integer column per ``key`` by radix selection.
-
-    For a group of n values the q-quantile is the value of rank ceil(q*n/100). Values are
-    taken relative to their group's minimum, and the answer's bits are found
-    ``digit_bits`` at a time from the top: each level counts the still-matching rows per
-    (group, quantile, next digit), which is a partial aggregate, and a window over at most
-    2**digit_bits digits picks the digit holding the rank. No task ever sorts a group's
-    rows, so a group holding most of the table costs the same as any other. The number of
-    levels follows the widest group's value range (two for ranges below 2**32 with 16-bit
-    digits), each one pass over the (group, value) pairs, which are checkpointed into
-    ``spark.checkpoint.dir`` once, like each level's small state. Null values are ignored.
-    """
-    from sluice.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    mask = (1 << digit_bits) - 1
-    vals = df.filter(F.col(value).isNotNull()).select(F.col(key).alias("_k"), F.col(value).cast("long").alias("_x"))
-    stats = vals.groupBy("_k").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
-    ).checkpoint(eager=True)
-    widest = stats.agg(F.max(F.col("_hi") - F.col("_lo"))).first()[0] or 0
-    levels = max(1, -(-int(widest).bit_length() // digit_bits))
-    bits = vals.join(stats.select("_k", "_lo"), "_k").select("_k", (F.col("_x") - F.col("_lo")).alias("_u")).checkpoint(eager=True)
-    targets = None
-    for q, name in zip(percents, names):
-        t = stats.select("_k", "_n", "_lo", F.lit(name).alias("_q"), ((F.col("_n") * q + 99) / 100).cast("long").alias("_r"))
-        t = t.withColumn("_r", F.greatest(F.col("_r"), F.lit(1)))
-        targets = t if targets is None else targets.unionByName(t)
-    state = targets.select("_k", "_n", "_lo", "_q", "_r", F.lit(0).cast("long").alias("_prefix")).checkpoint(eager=True)
-    for level in range(levels):
-        shift = digit_bits * (levels - 1 - level)
-        digit = F.shiftright(F.col("_u"), shift).bitwiseAND(F.lit(mask))
-        joined = bits.join(state.select("_k", "_q", "_prefix"), "_k")
-        if level > 0:
-            joined = joined.filter(F.shiftright(F.col("_u"), shift + digit_bits) == F.col("_prefix"))
-        counts = joined.groupBy("_k", "_q", digit.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy("_k", "_q").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = counts.withColumn("_cum", F.sum("_c").over(w)).join(state, ["_k", "_q"])
-        picked = cum.filter((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r")))
-        state = picked.select(
-            "_k",
-            "_n",
-            "_lo",
-            "_q",
-            (F.col("_r") - (F.col("_cum") - F.col("_c"))).alias("_r"),
-            F.shiftleft(F.col("_prefix"), digit_bits).bitwiseOR(F.col("_d")).alias("_prefix"),
-        ).checkpoint(eager=True)
-    answers = state.select("_k", "_n", "_q", (F.col("_prefix") + F.col("_lo")).alias("_v"))
-    out = answers.groupBy("_k", "_n").pivot("_q", list(names)).agg(F.first("_v"))
-    return out.select(F.col("_k").alias(key), F.col("_n").alias("readings"), *[F.col(x) for x in names])

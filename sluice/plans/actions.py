@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.functions.actions import ACTIONS, item_list, utime_text
 from sluice.functions.timefmt import floor_to, utc_day
 from sluice.operators.components import connected_components
-from sluice.operators.quantiles import radix_quantiles
+from sluice.operators.quantiles import nearest_rank_quantiles
 from sluice.operators.latest import last_by
 from sluice.operators.sequence import bucket_of, gap_sessions, previous_row, running_max
 from sluice.operators.topk import top_k
@@ -261,7 +261,9 @@ def action_ingest_lag(spark: SparkSession, root: str) -> DataFrame:
         floor_to(F.col("timestamp"), 3600).alias("hour_start"),
         (F.unix_millis(F.col("timestamp")) - F.col("ctime")).alias("lag_ms"),
     )
-    q = radix_quantiles(lag, "hour_start", "lag_ms", [50, 99], ["p50_lag_ms", "p99_lag_ms"])
+    q = nearest_rank_quantiles(
+        lag, "hour_start", "lag_ms", [50, 99], ["p50_lag_ms", "p99_lag_ms"], value_range=F.shiftright(F.col("lag_ms"), 16)
+    )
     mx = lag.groupBy("hour_start").agg(F.max("lag_ms").alias("max_lag_ms"))
     return q.join(mx, "hour_start").select(
         "hour_start", F.col("readings").alias("messages"), "p50_lag_ms", "p99_lag_ms", "max_lag_ms"

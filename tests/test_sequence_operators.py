@@ -125,3 +125,21 @@ def test_previous_row_with_sub_buckets(spark, seed):
             want[o] = (prev is not None, prev[1] if prev else None)
             prev = (o, t)
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [14, 15])
+def test_ranged_nearest_rank_quantiles(spark, seed):
+    from sluice.operators.quantiles import nearest_rank_quantiles
+
+    rnd = random.Random(seed)
+    rows = [("hot" if rnd.random() < 0.6 else rnd.choice("abc"), rnd.randint(-300_000, 300_000)) for _ in range(2000)]
+    rows += [("d", None), ("e", 5)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    out = nearest_rank_quantiles(df, "k", "v", [50, 99], ["p50", "p99"], value_range=F.shiftright(F.col("v"), 10))
+    got = {r.k: (r.readings, r.p50, r.p99) for r in out.collect()}
+    want = {}
+    for k in {k for k, v in rows if v is not None}:
+        vals = sorted(v for kk, v in rows if kk == k and v is not None)
+        n = len(vals)
+        want[k] = (n, *[next(x for i, x in enumerate(vals, 1) if i * 100 >= q * n) for q in (50, 99)])
+    assert got == want
