@@ -223,3 +223,19 @@ def test_replayed_tag_batch_is_not_counted_twice(spark, tmp_path):
     first = sorted(os.listdir(os.path.join(path, "batch_id=0")))
     write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)
     assert sorted(os.listdir(os.path.join(path, "batch_id=0"))) == first
+
+
+def test_tagging_batch_replayed_after_failure(spark, tmp_path):
+    base = str(tmp_path / "job")
+    out = stream_readings.outputs(base)
+    rows = [(i + 1, landing.ts(1000 + i), line) for i, line in enumerate(TRACE)]
+    batch = spark.createDataFrame(rows, "seq bigint, arrived_at timestamp, line string")
+    stream_readings.tag_batch(spark, batch.filter("seq <= 4"), 0, out)
+    stream_readings.tag_batch(spark, batch.filter("seq > 4"), 1, out)
+    first = {n: sorted(tuple(r) for r in spark.read.parquet(out[n]).collect()) for n in ("accepted", "too_late", "rejects", "state")}
+    files = sorted(os.listdir(os.path.join(out["accepted"], "batch_id=1")))
+    stream_readings.tag_batch(spark, batch.filter("seq > 4"), 1, out)  # the same batch delivered again
+    again = {n: sorted(tuple(r) for r in spark.read.parquet(out[n]).collect()) for n in ("accepted", "too_late", "rejects", "state")}
+    assert again == first
+    assert sorted(os.listdir(os.path.join(out["accepted"], "batch_id=1"))) == files
+    assert [r[0] for r in first["too_late"]] == [7, 8]
