@@ -28,7 +28,7 @@ DEDUP_HORIZON_S = 10 * 60
 #: Bucket width (seconds) of message time for arrival-ordered work.
 ARRIVAL_BUCKET_S = 60
 #: Bucket width (seconds) of event time for per-user ordered work.
-EVENT_BUCKET_S = 600
+EVENT_BUCKET_S = 60
 
 STORE_COLUMNS = ("userid", "name", "age", "gender", "items", "action", "ctime", "utime")
 
