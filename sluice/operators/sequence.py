@@ -9,10 +9,11 @@ buckets before, or the last row of the previous non-empty bucket. The summary ha
 per non-empty (key, bucket), so its size is bounded by the bucket count, not by the rows
 of a hot key.
 
-The rows themselves are shuffled once, for the window. The summary is a partial aggregate
-per (key, bucket) (Catalyst builds it from a second, column-pruned read of the input, so
-only aggregated rows are shuffled for it), and the final join reuses the window's
-partitioning and sort, so only the small summary moves again.
+The rows themselves are shuffled once, for the window. The summary is an aggregate per
+(key, bucket); where it needs no window output, Catalyst builds it from a second,
+column-pruned read of the input with partial aggregation, so only aggregated rows are
+shuffled for it. The final join reuses the window's partitioning and sort, so only the
+small summary moves again.
 Keys that may be null are replaced by non-null stand-ins first, so the join stays a plain
 equi-join on the window's own partitioning.
 """
