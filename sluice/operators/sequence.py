@@ -34,6 +34,37 @@ def bucket_of(col: Column, width: int | float) -> Column:
     return F.floor(col / F.lit(width)).cast("long")
 
 
+WIDTH = "_bucket_width"
+
+
+def with_hot_key_widths(df: DataFrame, keys: Sequence[str], order_col: str, default_width: int, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``_bucket_width``: ``default_width`` for ordinary keys, and for a key holding more
+    than ``rows_per_bucket`` rows a width that gives it about that many rows per bucket.
+
+    The hot keys come from a per-key count (a partial aggregate); there are at most
+    rows / ``rows_per_bucket`` of them, so their table is small by construction and is
+    broadcast to the rows without a shuffle. Use ``bucket_of(order, F.col(WIDTH))`` as the
+    bucket; the width is constant per key, so buckets still follow the order."""
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
+    )
+    hot = stats.filter(F.col("_n") > rows_per_bucket).select(
+        *[F.col(k).alias(f"_h_{k}") for k in keys],
+        F.greatest(
+            F.lit(1).cast("long"),
+            F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")).cast("long"),
+        ).alias("_hot_width"),
+    )
+    cond = None
+    for k in keys:
+        e = df[k].eqNullSafe(hot[f"_h_{k}"])
+        cond = e if cond is None else cond & e
+    joined = df.join(F.broadcast(hot), cond, "left")
+    return joined.withColumn(
+        WIDTH, F.least(F.coalesce(F.col("_hot_width"), F.lit(default_width).cast("long")), F.lit(default_width).cast("long"))
+    ).drop("_hot_width", *[f"_h_{k}" for k in keys])
+
+
 def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Non-null stand-ins for the key columns: each key's value (or a default of its type
     when null) and a null flag. Windows, summaries and the join all use the stand-ins, so

@@ -16,7 +16,7 @@ from sluice.functions.timefmt import floor_to, utc_day
 from sluice.operators.components import connected_components
 from sluice.operators.quantiles import nearest_rank_quantiles
 from sluice.operators.latest import last_by
-from sluice.operators.sequence import bucket_of, gap_sessions, previous_row, running_max
+from sluice.operators.sequence import WIDTH, bucket_of, gap_sessions, previous_row, running_max, with_hot_key_widths
 from sluice.operators.topk import top_k
 from sluice.plans import common
 from sluice.session import checkpoint_root
@@ -116,8 +116,9 @@ def user_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions(spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Per user, sessions of actions closed by more than ``gap_s`` of inactivity."""
     a = common.distinct_actions(spark, root).select("userid", "ctime", "action", "value")
+    a = with_hot_key_widths(a, ["userid"], "ctime", EVENT_BUCKET_S * 1000)
     gap_ms = gap_s * 1000
-    s = gap_sessions(a, ["userid"], "ctime", gap_ms, bucket_of(F.col("ctime"), EVENT_BUCKET_S * 1000), tiebreak=["value"])
+    s = gap_sessions(a, ["userid"], "ctime", gap_ms, bucket_of(F.col("ctime"), F.col(WIDTH)), tiebreak=["value"])
     return s.groupBy("userid", "session_start").agg(
         F.max("ctime").alias("_last"),
         F.count(F.lit(1)).alias("actions"),
@@ -138,7 +139,8 @@ def _buys_with_previous(spark: SparkSession, root: str) -> DataFrame:
         .filter((F.col("action") == "buy") & ~F.col("item_text").startswith("["))
         .select("userid", "ctime", F.col("item_text").alias("item"))
     )
-    return previous_row(buys, ["userid"], ["ctime", "item"], ["item"], bucket_of(F.col("ctime"), EVENT_BUCKET_S * 1000))
+    buys = with_hot_key_widths(buys, ["userid"], "ctime", EVENT_BUCKET_S * 1000)
+    return previous_row(buys, ["userid"], ["ctime", "item"], ["item"], bucket_of(F.col("ctime"), F.col(WIDTH)))
 
 
 def _transitions(steps: DataFrame) -> DataFrame:
@@ -275,9 +277,8 @@ def action_message_dedup(spark: SparkSession, root: str, horizon_s: int = DEDUP_
     value at most ``horizon_s`` older."""
     m = common.action_messages(spark, root).select("key", "value", "topic", "partition", "offset", "timestamp")
     m = m.withColumn("_ts", F.unix_micros("timestamp"))
-    with_prev = previous_row(
-        m, ["key", "value"], ["_ts", "partition", "offset"], ["_ts"], bucket_of(F.col("_ts"), 60 * 1_000_000)
-    )
+    m = with_hot_key_widths(m, ["key", "value"], "_ts", 60 * 1_000_000)
+    with_prev = previous_row(m, ["key", "value"], ["_ts", "partition", "offset"], ["_ts"], bucket_of(F.col("_ts"), F.col(WIDTH)))
     copy = F.col("prev_exists") & (F.col("_ts") - F.col("prev__ts") <= F.lit(horizon_s * 1_000_000))
     return with_prev.filter(~copy).select("topic", "partition", "offset", text_value().alias("value"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sluice.functions.timefmt import floor_to, seconds_to_timestamp
 from sluice.operators.lateness import ON_TIME, TOO_LATE, late_status
 from sluice.operators.quantiles import approx_quantiles, nearest_rank_quantiles
-from sluice.operators.sequence import bucket_of, gap_sessions, previous_row, running_max
+from sluice.operators.sequence import WIDTH, bucket_of, gap_sessions, previous_row, running_max, with_hot_key_widths
 from sluice.operators.windows import gapped_sliding_start, min_and_last, tumbling_window_reduce
 from sluice.plans import common
 
@@ -79,9 +79,8 @@ def approx_reading_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def reading_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor: time span, distinct times, the longest silence and silences over 5 s."""
     times = common.readings(spark, root).select("sensor_id", "timestamp_s").distinct()
-    with_prev = previous_row(
-        times, ["sensor_id"], ["timestamp_s"], ["timestamp_s"], bucket_of(F.col("timestamp_s"), EVENT_BUCKET_S)
-    )
+    times = with_hot_key_widths(times, ["sensor_id"], "timestamp_s", EVENT_BUCKET_S)
+    with_prev = previous_row(times, ["sensor_id"], ["timestamp_s"], ["timestamp_s"], bucket_of(F.col("timestamp_s"), F.col(WIDTH)))
     gap = F.try_subtract(F.col("timestamp_s"), F.col("prev_timestamp_s"))
     return with_prev.groupBy("sensor_id").agg(
         F.min("timestamp_s").alias("first_t"),
@@ -95,9 +94,11 @@ def reading_sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
 def reading_out_of_order(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor: readings, those behind the sensor's largest earlier time, and the
     largest such lag."""
-    r = common.readings(spark, root).select("seq", "arrived_at", "sensor_id", "timestamp_s")
+    r = common.readings(spark, root).select("seq", "sensor_id", "timestamp_s", F.unix_micros("arrived_at").alias("_arr"))
+    r = with_hot_key_widths(r, ["sensor_id"], "_arr", ARRIVAL_BUCKET_S * 1_000_000)
     with_max = running_max(
-        r, "timestamp_s", ["seq"], _arrival_bucket(), keys=["sensor_id"], out="_prior", sub_bucket=bucket_of(F.col("seq"), 1 << 24)
+        r, "timestamp_s", ["seq"], bucket_of(F.col("_arr"), F.col(WIDTH)), keys=["sensor_id"], out="_prior",
+        sub_bucket=bucket_of(F.col("seq"), 1 << 24),
     )
     lag = F.try_subtract(F.col("_prior"), F.col("timestamp_s"))
     late = lag > 0
@@ -181,7 +182,8 @@ def reading_sliding_window(spark: SparkSession, root: str) -> DataFrame:
 def reading_session_window(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, event-time sessions closed by a gap of more than 5 s."""
     r = common.readings(spark, root).select("seq", "sensor_id", "timestamp_s", "temperature")
-    s = gap_sessions(r, ["sensor_id"], "timestamp_s", SESSION_GAP_S, bucket_of(F.col("timestamp_s"), EVENT_BUCKET_S), tiebreak=["seq"])
+    r = with_hot_key_widths(r, ["sensor_id"], "timestamp_s", EVENT_BUCKET_S)
+    s = gap_sessions(r, ["sensor_id"], "timestamp_s", SESSION_GAP_S, bucket_of(F.col("timestamp_s"), F.col(WIDTH)), tiebreak=["seq"])
     return s.groupBy("sensor_id", "session_start").agg(
         F.try_add(F.max("timestamp_s"), F.lit(SESSION_GAP_S).cast("long")).alias("session_end"),
         F.count(F.lit(1)).alias("rows"),

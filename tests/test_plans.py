@@ -29,13 +29,10 @@ def test_ordered_operator_shuffles_its_input_once(spark, small):
         plan = _plan(readings.reading_out_of_order(spark, small))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # rows are hashed once, on (sensor, bucket, sub-bucket), for the window; every other
-    # exchange moves aggregated summaries, and the join reuses the window's partitioning
+    # the rows (the only records carrying seq) are hashed once, on (sensor, bucket,
+    # sub-bucket), for the window; every other exchange moves per-sensor or per-bucket
+    # summaries, and the join reuses the window's partitioning
     lines = plan.splitlines()
-    raw_row_exchanges = [
-        i for i, line in enumerate(lines)
-        if "Exchange hashpartitioning" in line and "HashAggregate" not in lines[i + 1] and "Window" not in lines[i + 1]
-        and "BroadcastHashJoin" not in lines[i + 1]
-    ]
-    assert len(raw_row_exchanges) == 1
-    assert "_sub_bucket" in lines[raw_row_exchanges[0]]
+    row_exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "seq#" in lines[i + 1]]
+    assert len(row_exchanges) == 1
+    assert "_sub_bucket" in lines[row_exchanges[0]]

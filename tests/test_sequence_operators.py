@@ -143,3 +143,29 @@ def test_ranged_nearest_rank_quantiles(spark, seed):
         n = len(vals)
         want[k] = (n, *[next(x for i, x in enumerate(vals, 1) if i * 100 >= q * n) for q in (50, 99)])
     assert got == want
+
+
+def test_hot_keys_get_finer_buckets(spark):
+    from sluice.operators.sequence import WIDTH, with_hot_key_widths
+
+    rnd = random.Random(16)
+    rows = [("hot", rnd.randint(0, 10_000)) for _ in range(600)] + [(rnd.choice(["a", "b", None]), rnd.randint(0, 10_000)) for _ in range(60)]
+    df = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(rows)], "k string, t long, o long")
+    widths = {r.k: r[WIDTH] for r in with_hot_key_widths(df, ["k"], "t", 5000, rows_per_bucket=100).select("k", WIDTH).distinct().collect()}
+    assert widths["a"] == widths["b"] == widths[None] == 5000
+    assert widths["hot"] < 5000
+    staged = with_hot_key_widths(df, ["k"], "t", 5000, rows_per_bucket=100)
+    got = {r.o: r.s for r in gap_sessions(staged, ["k"], "t", 30, bucket_of(F.col("t"), F.col(WIDTH)), tiebreak=["o"], out="s").collect()}
+    want = {}
+    per = {}
+    for i, (k, t) in enumerate(rows):
+        per.setdefault(k, []).append((t, i))
+    for k, seq in per.items():
+        seq.sort()
+        start, prev = None, None
+        for t, o in seq:
+            if prev is None or t - prev > 30:
+                start = t
+            want[o] = start
+            prev = t
+    assert got == want
