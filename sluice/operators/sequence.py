@@ -41,28 +41,27 @@ def with_hot_key_widths(df: DataFrame, keys: Sequence[str], order_col: str, defa
     """Add ``_bucket_width``: ``default_width`` for ordinary keys, and for a key holding more
     than ``rows_per_bucket`` rows a width that gives it about that many rows per bucket.
 
-    The hot keys come from a per-key count (a partial aggregate); there are at most
-    rows / ``rows_per_bucket`` of them, so their table is small by construction and is
-    broadcast to the rows without a shuffle. Use ``bucket_of(order, F.col(WIDTH))`` as the
+    Keys are counted by a 64-bit hash of their values (a partial aggregate that shuffles a
+    few numbers per key, never the key values themselves, which may be whole message
+    bodies). There are at most rows / ``rows_per_bucket`` hot hashes, so their table is
+    small by construction and is broadcast to the rows without a shuffle. A hash shared by
+    two keys only gives both the finer width. Use ``bucket_of(order, F.col(WIDTH))`` as the
     bucket; the width is constant per key, so buckets still follow the order."""
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")
+    key_hash = F.xxhash64(*[F.col(k) for k in keys])
+    stats = df.select(key_hash.alias("_kh"), F.col(order_col).alias("_o")).groupBy("_kh").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi")
     )
     hot = stats.filter(F.col("_n") > rows_per_bucket).select(
-        *[F.col(k).alias(f"_h_{k}") for k in keys],
+        F.col("_kh").alias("_hot_kh"),
         F.greatest(
             F.lit(1).cast("long"),
             F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")).cast("long"),
         ).alias("_hot_width"),
     )
-    cond = None
-    for k in keys:
-        e = df[k].eqNullSafe(hot[f"_h_{k}"])
-        cond = e if cond is None else cond & e
-    joined = df.join(F.broadcast(hot), cond, "left")
+    joined = df.withColumn("_kh", key_hash).join(F.broadcast(hot), F.col("_kh") == F.col("_hot_kh"), "left")
     return joined.withColumn(
         WIDTH, F.least(F.coalesce(F.col("_hot_width"), F.lit(default_width).cast("long")), F.lit(default_width).cast("long"))
-    ).drop("_hot_width", *[f"_h_{k}" for k in keys])
+    ).drop("_hot_width", "_hot_kh", "_kh")
 
 
 def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
