@@ -3,37 +3,16 @@ on the smallest tables and on the tables with nulls, repeated rows and repeated
 
 import pytest
 
-from sluice.plans import actions, actions_sql, app_events, devices, orders, readings, topics, words
+from sluice.plans import actions, actions_sql
+from sluice.plans.catalog import REPORTS
 from sluice.plans.sql_statements import all_sql
 from sluice.testing.compare import compare_rows, duckdb_rows, spark_rows
 
-JOBS = {
-    **{n: getattr(devices, n) for n in (
-        "device_file_ingest", "device_line_rejects", "app_version_adoption", "devices_by_project_platform",
-        "device_fan_out", "device_seed_replay", "device_sql_lookup", "production_devices_table",
-        "device_topic_ingest", "device_topic_strings", "device_topic_relay", "platform_temp_upsert",
-        "platform_hash_write", "device_latest_state", "new_devices_hourly", "device_stream_table_append",
-        "device_topic_rejects", "production_devices_sql")},
-    "device_index_append": devices.device_index_documents,
-    **{n: getattr(readings, n) for n in (
-        "reading_line_parse", "reading_hourly_stats", "reading_sensor_quantiles", "reading_sensor_gaps",
-        "reading_out_of_order", "reading_latest_per_sensor", "reading_window_all_rows", "reading_late_status",
-        "reading_too_late_rows", "reading_window_first_firing", "reading_window_min_last",
-        "reading_sliding_window", "reading_session_window", "reading_line_rejects")},
-    **{n: getattr(actions, n) for n in actions_sql.SQL},
-    **{n: getattr(app_events, n) for n in (
-        "app_event_fields", "app_event_rejects", "app_events_to_files", "app_event_counts",
-        "topics_json_union", "topic_start_at_timestamp", "topic_start_at_offsets", "app_event_daily_devices")},
-    **{n: getattr(orders, n) for n in (
-        "order_latest_state", "order_money_by_zone", "product_revenue_rank", "order_table_typed", "score_topic_table", "order_table_rejects", "order_status_funnel")},
-    **{n: getattr(words, n) for n in ("text_tokens", "word_count_batch", "word_count_running", "word_count_by_file", "word_count_top", "word_count_history")},
-    "partition_offset_summary": topics.partition_offset_summary,
-    "duplicate_message_report": topics.duplicate_message_report,
-}
-
-
-def test_every_statement_has_a_job():
-    assert set(all_sql()) == set(JOBS)
+JOBS = {name: REPORTS[name] for name in all_sql()}
+
+
+def test_every_statement_names_a_report():
+    assert set(all_sql()) <= set(REPORTS)
 
 
 def _check(spark, root, name):

@@ -28,3 +28,13 @@ def test_ingest_round_trip(spark, odd, tmp_path):
     assert one_day.count() == actions.user_action_flatten(spark, odd, clock_epoch_s=0).filter(
         F.col("ctime").between(1714953600000, 1715039999999)
     ).count()
+
+
+def test_write_reports(spark, small, tmp_path):
+    from sluice.plans.catalog import REPORTS, write_reports
+
+    out = str(tmp_path / "reports")
+    names = ["word_count_top", "reading_window_min_last", "order_money_by_zone"]
+    assert write_reports(spark, small, out, names) == names
+    for n in names:
+        assert spark.read.parquet(os.path.join(out, n)).count() == REPORTS[n](spark, small).count()
