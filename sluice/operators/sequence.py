@@ -51,12 +51,10 @@ def with_hot_key_widths(df: DataFrame, keys: Sequence[str], order_col: str, defa
     stats = df.select(key_hash.alias("_kh"), F.col(order_col).alias("_o")).groupBy("_kh").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_lo"), F.max("_o").alias("_hi")
     )
+    span = F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0)
+    width = F.least(F.floor(span * F.lit(float(rows_per_bucket)) / F.col("_n")), F.lit(float(default_width)))
     hot = stats.filter(F.col("_n") > rows_per_bucket).select(
-        F.col("_kh").alias("_hot_kh"),
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")).cast("long"),
-        ).alias("_hot_width"),
+        F.col("_kh").alias("_hot_kh"), F.greatest(width, F.lit(1.0)).cast("long").alias("_hot_width")
     )
     joined = df.withColumn("_kh", key_hash).join(F.broadcast(hot), F.col("_kh") == F.col("_hot_kh"), "left")
     return joined.withColumn(

@@ -169,3 +169,12 @@ def test_hot_keys_get_finer_buckets(spark):
             want[o] = start
             prev = t
     assert got == want
+
+
+def test_hot_key_widths_with_extreme_order_values(spark):
+    from sluice.operators.sequence import WIDTH, with_hot_key_widths
+
+    rows = [("hot", v) for v in (-(2**63), 2**63 - 1, 0, 1, 2)] + [("a", 5)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    widths = {r.k: r[WIDTH] for r in with_hot_key_widths(df, ["k"], "t", 60, rows_per_bucket=2).collect()}
+    assert widths == {"hot": 60, "a": 60}
