@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.text import explode_words
 from sluice.sinks.keyed import read_latest, write_batch
+from sluice.sources.landing import stream_lines
 from sluice.streaming.common import LANDING_LINE_SCHEMA, landing_stream
 
 
@@ -18,13 +19,24 @@ def running_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_running_word_count(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = 1, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = 1,
+    available_now: bool = True,
+    text_files: bool = False,
 ) -> StreamingQuery:
     """Count tokens of new landing files under ``landing`` into the keyed table ``table``.
 
-    The counts live in the query's state store (RocksDB is the provider to choose for
-    large vocabularies); each micro-batch upserts the changed counts."""
-    lines = landing_stream(spark, landing, LANDING_LINE_SCHEMA, max_files_per_trigger)
+    The landing files are Parquet line tables, or plain text files (one line per line)
+    with ``text_files``. The counts live in the query's state store (RocksDB is the
+    provider to choose for large vocabularies); each micro-batch upserts the changed
+    counts."""
+    if text_files:
+        lines = stream_lines(spark, landing, max_files_per_trigger or 1).withColumnRenamed("value", "line")
+    else:
+        lines = landing_stream(spark, landing, LANDING_LINE_SCHEMA, max_files_per_trigger)
     writer = (
         running_counts(lines)
         .writeStream.outputMode("update")

@@ -239,3 +239,17 @@ def test_tagging_batch_replayed_after_failure(spark, tmp_path):
     assert again == first
     assert sorted(os.listdir(os.path.join(out["accepted"], "batch_id=1"))) == files
     assert [r[0] for r in first["too_late"]] == [7, 8]
+
+
+def test_running_word_count_from_text_files(spark, tmp_path):
+    land, table = str(tmp_path / "text"), str(tmp_path / "counts")
+    os.makedirs(land)
+    # made-up landing text files
+    for i, body in enumerate(["a b a\n\n b\n", "Hello hello a\n"]):
+        path = os.path.join(land, f"part-{i}.txt")
+        with open(path, "w") as f:
+            f.write(body)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    stream_words.start_running_word_count(spark, land, table, str(tmp_path / "ck"), text_files=True).awaitTermination()
+    got = {r.word: r["count"] for r in stream_words.current_counts(spark, table).collect()}
+    assert got == {"a": 3, "b": 2, "Hello": 1, "hello": 1}
