@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.devices import DEVICE_FIELDS
+from sluice.functions.devices import DEVICE_FIELDS, parse_devices
 from sluice.functions.timefmt import utc_day
 from sluice.plans import actions, app_events, common, devices, orders, readings
+from sluice.sources.landing import read_lines
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
@@ -81,3 +82,18 @@ def ingest_all(spark: SparkSession, root: str, out: str) -> None:
     """Every typed table and quarantine under ``out``."""
     for job in (ingest_device_lines, ingest_device_topic, ingest_readings, ingest_actions, ingest_app_events, ingest_orders):
         job(spark, root, out)
+
+
+def ingest_device_text_files(spark: SparkSession, landing: str, out: str) -> None:
+    """Typed device rows straight from landing text files, one record per line, with the
+    file each line came from; lines that fail the device rule go to the quarantine."""
+    lines = read_lines(spark, landing).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    parsed = parse_devices(lines, "line", keep=("file_name", "line")).persist()
+    try:
+        write_table(parsed.filter(F.col("reject_reason").isNull()).select("file_name", *DEVICE_FIELDS), _out(out, "devices_from_files"))
+        write_table(
+            parsed.filter(F.col("reject_reason").isNotNull()).select("file_name", "line", F.col("reject_reason").alias("reason")),
+            _out(out, "device_file_rejects"),
+        )
+    finally:
+        parsed.unpersist()

@@ -35,13 +35,14 @@ CSV_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as column ``value``."""
-    return spark.read.text(path)
+    """Every line of the text files under ``path`` as column ``value``. Lines end at
+    ``\n`` only, so a carriage return before it stays part of the line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """New landing text files under ``path`` as a stream of lines."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
+    """New landing text files under ``path`` as a stream of lines (ending at ``\n`` only)."""
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("lineSep", "\n").text(path)
 
 
 def declared_csv_table(spark: SparkSession, path: str, name: str, schema: T.StructType = DEVICE_CSV_SCHEMA, sep: str = ",") -> DataFrame:

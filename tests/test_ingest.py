@@ -38,3 +38,21 @@ def test_write_reports(spark, small, tmp_path):
     assert write_reports(spark, small, out, names) == names
     for n in names:
         assert spark.read.parquet(os.path.join(out, n)).count() == REPORTS[n](spark, small).count()
+
+
+def test_ingest_device_text_files(spark, small, tmp_path):
+    land = tmp_path / "landing"
+    land.mkdir()
+    lines = [r.line for r in spark.read.parquet(os.path.join(small, "device_lines.parquet")).orderBy("line_id").collect()]
+    half = len(lines) // 2
+    # the stored lines written out as two landing text files
+    for i, chunk in enumerate((lines[:half], lines[half:])):
+        (land / f"devices-{i}.txt").write_text("".join(line + "\n" for line in chunk), encoding="utf-8")
+    out = str(tmp_path / "typed")
+    ingest.ingest_device_text_files(spark, str(land), out)
+    typed = spark.read.parquet(os.path.join(out, "devices_from_files"))
+    rejects = spark.read.parquet(os.path.join(out, "device_file_rejects"))
+    want = devices.device_file_ingest(spark, small)
+    assert typed.count() == want.count()
+    assert typed.count() + rejects.count() == len(lines)
+    assert sorted(tuple(r)[1:] for r in typed.collect()) == sorted(tuple(r)[1:] for r in want.collect())
