@@ -12,7 +12,7 @@ from sluice.functions.timefmt import hour_start, utc_hour_bucket
 from sluice.operators.latest import first_by, last_by
 from sluice.operators.sequence import bucket_of, dense_index
 from sluice.plans import common
-from sluice.sources.landing import csv_field_count, csv_fields
+from sluice.sources.landing import csv_field_count, csv_fields, read_lines
 from sluice.sources.topics import arrival_order, text_value
 
 DEFAULT_LABELS = ("file", "console")
@@ -255,11 +255,11 @@ CSV_PRODUCTION_SQL = (
 )
 
 
-def device_csv_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Landing lines read with standard CSV quoting and the device schema, with a reason
-    for lines that are not valid rows (fewer than six fields or a non-boolean fifth)."""
-
-    lines = common.device_lines(spark, root)
+def csv_device_rows(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Lines (column ``line``) read with standard CSV quoting and the device schema, with a
+    reason for lines that are not valid rows (fewer than six fields or a non-boolean fifth
+    field). The CSV reader gives null for an empty field, so the field count is taken
+    separately and present empty fields become the empty string."""
     f = csv_fields(F.col("line"))
 
     def field(name: str):
@@ -271,7 +271,7 @@ def device_csv_rows(spark: SparkSession, root: str) -> DataFrame:
         .when(~flag.isin("true", "false"), F.lit("bad_boolean"))
     )
     return lines.select(
-        "line_id",
+        *keep,
         "line",
         field("device_id").alias("device_id"),
         field("app_id").alias("app_id"),
@@ -283,6 +283,20 @@ def device_csv_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def device_csv_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored landing lines as CSV device rows with reject reasons."""
+    return csv_device_rows(common.device_lines(spark, root), ["line_id"])
+
+
+def device_csv_files(spark: SparkSession, landing: str, name: str = CSV_VIEW) -> DataFrame:
+    """Declare the landing CSV files under ``landing`` as the device table ``name`` (valid
+    rows, with the file each came from) and return it."""
+    lines = read_lines(spark, landing).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    rows = csv_device_rows(lines, ["file_name"]).filter(F.col("reject_reason").isNull()).drop("line", "reject_reason")
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 def device_csv_table(spark: SparkSession, root: str) -> DataFrame:
     """``select * where project = 'production'`` over the declared CSV device table."""
     rows = device_csv_rows(spark, root)

@@ -108,3 +108,15 @@ def test_device_csv_table_matches_python_csv(spark, odd, small):
         want = {k: v for k, v in _csv_rows(lines).items() if v[5] == "production"}
         got = {r.line_id: tuple(r)[1:] for r in devices.device_csv_table(spark, root).collect()}
         assert got == want
+
+
+def test_declared_csv_files_match_the_table_job(spark, small, tmp_path):
+    lines = [r.line for r in spark.read.parquet(f"{small}/device_lines.parquet").orderBy("line_id").collect()]
+    land = tmp_path / "csv"
+    land.mkdir()
+    # the stored lines written out as a landing CSV file
+    (land / "devices.csv").write_text("".join(line + "\n" for line in lines), encoding="utf-8")
+    devices.device_csv_files(spark, str(land))
+    got = sorted(tuple(r) for r in spark.sql("SELECT device_id, app_id, app_version, platform_name, is_first_day, project FROM device_csv WHERE project = 'production'").collect())
+    want = sorted(tuple(r)[1:] for r in devices.device_csv_table(spark, small).collect())
+    assert got == want
