@@ -22,7 +22,7 @@ MISSING_FIELD = "missing_field"
 BAD_NUMBER = "bad_number"
 BAD_TIME = "bad_time"
 
-INT_RE = r"^[+-]?[0-9]+$"
+INT_RE = r"^[+-]?[0-9]+\z"
 
 ACTIONS = ("view", "click", "cart", "fav", "buy")
 

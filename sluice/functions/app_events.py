@@ -60,7 +60,7 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
         j.getField("event").alias("event_str"),
         raw_version.alias("app_version_str"),
         j.getField("distinct_id").alias("distinct_id"),
-        F.when(j.getField("time").rlike(r"^-?[0-9]+$"), j.getField("time").try_cast("long")).alias("event_ms"),
+        F.when(j.getField("time").rlike(r"^-?[0-9]+\z"), j.getField("time").try_cast("long")).alias("event_ms"),
         reason.alias("reject_reason"),
     )
     return evaluate_once(out)

@@ -38,7 +38,7 @@ def is_object(body: Column, parsed: Column) -> Column:
     return (
         body.isNotNull()
         & body.rlike(r"^[ \t\r\n]*\{")
-        & body.rlike(r"\}[ \t\r\n]*$")
+        & body.rlike(r"\}[ \t\r\n]*\z")
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
     )

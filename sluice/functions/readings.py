@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
-NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(NaN|Infinity)\z"
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
@@ -28,7 +28,7 @@ def _parts(line: Column):
 
 def _temperature(temp_text: Column) -> Column:
     unsigned = F.regexp_replace(temp_text, r"^\+", "")
-    return F.when(temp_text.rlike(r"^[+-]?NaN$"), F.lit(float("nan"))).otherwise(unsigned.try_cast("double"))
+    return F.when(temp_text.rlike(r"^[+-]?NaN\z"), F.lit(float("nan"))).otherwise(unsigned.try_cast("double"))
 
 
 def parse_readings(df: DataFrame, line_col: str = "line", keep=("seq", "arrived_at")) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def tokens(line: Column) -> Column:
     """The array of tokens of ``line``."""
-    return F.when(line.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, " +$", ""), " ", -1)
+    return F.when(line.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(line, r" +\z", ""), " ", -1)
     )
 
 

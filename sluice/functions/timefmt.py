@@ -60,7 +60,7 @@ def utc_day(epoch_millis: Column) -> Column:
 def parse_utc_datetime(text: Column) -> Column:
     """A strict ``yyyy-MM-dd HH:mm:ss`` in UTC to a timestamp; null when the text has
     another shape or names an impossible date (30 February) or time."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, pattern, i).try_cast("int")

@@ -188,12 +188,12 @@ def device_index_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-FINITE_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def platform_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages whose platform_name, trimmed, is a finite decimal number."""
-    trimmed = F.regexp_replace(F.col("platform_name"), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    trimmed = F.regexp_replace(F.col("platform_name"), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
     num = F.when(trimmed.rlike(FINITE_DECIMAL_RE), trimmed.try_cast("double"))
     finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     return common.valid_device_messages(spark, root).withColumn("_temp", num).filter(finite)

@@ -78,7 +78,7 @@ def jdbc_upsert_handler(url: str, table: str, properties: Mapping[str, str] | No
     from sluice.plans.devices import FINITE_DECIMAL_RE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trimmed = F.regexp_replace(F.col("platform_name"), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+        trimmed = F.regexp_replace(F.col("platform_name"), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
         num = F.when(trimmed.rlike(FINITE_DECIMAL_RE), trimmed.try_cast("double"))
         rows = batch.withColumn("temp", num).filter(
             F.col("temp").isNotNull() & ~F.isnan("temp") & (F.abs("temp") != F.lit(float("inf")))
