@@ -35,12 +35,30 @@ def parse_object(body: Column, ddl: str) -> Column:
 
 def is_object(body: Column, parsed: Column) -> Column:
     """True when ``body`` is one JSON object (``parsed`` is :func:`parse_object` of it)."""
+    # Spark's reader stops after the first complete value, so text after the object is
+    # checked here: with string literals blanked, brackets must balance, and a closing
+    # bracket may only be followed by a comma, a closing bracket or the end. A comma after
+    # a closing brace could still separate two top-level objects; only those bodies are
+    # parsed again inside brackets, which must give exactly one element.
+    # (possessive loops: long strings neither backtrack nor deepen the regex stack)
+    bare = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+
+    def count(ch: str) -> Column:
+        return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
+
+    balanced = (count("{") == count("}")) & (count("[") == count("]"))
+    clean_tail = ~bare.rlike(r"[}\]][ \t\r\n]*[^,}\] \t\r\n]")
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
+    single = F.when(bare.rlike(r"\}[ \t\r\n]*,"), F.coalesce(F.size(wrapped) == 1, F.lit(False))).otherwise(F.lit(True))
     return (
         body.isNotNull()
         & body.rlike(r"^[ \t\r\n]*\{")
         & body.rlike(r"\}[ \t\r\n]*\z")
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
+        & balanced
+        & clean_tail
+        & single
     )
 
 

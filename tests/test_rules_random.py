@@ -78,3 +78,47 @@ def test_tokens_match_python(spark):
         got.setdefault(r.line_id, []).append((r.pos, r.token))
     want = {i: list(enumerate(_tokens(line))) for i, line in enumerate(lines) if _tokens(line)}
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def _python_is_object(body):
+    import json
+
+    def reject(_):
+        raise ValueError("not standard JSON")
+
+    try:
+        return isinstance(json.loads(body, parse_constant=reject), dict)
+    except ValueError:
+        return False
+
+
+def test_json_object_check_matches_python(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.jsontext import is_object, parse_object
+
+    rnd = random.Random(4)
+    base = [
+        '{"userid":"u1","item":["a","b"],"times":" 2024-05-06 00:00:01 ","userinfo":{"name":"N","age":"3","gender":1}}',
+        '{"event":"登录","properties":{"$app_version":2.0},"project":null}',
+        '{"a":[1,2,{"b":"c\\\\"d"}],"e":-0.5e3}',
+    ]
+    bodies = []
+    for _ in range(400):
+        b = rnd.choice(base)
+        op = rnd.randrange(5)
+        if op == 0:
+            b = b[: rnd.randrange(len(b) + 1)]
+        elif op == 1:
+            b = b + rnd.choice([" ", "\n", "x", "}", ",", " {}"])
+        elif op == 2:
+            i = rnd.randrange(len(b))
+            b = b[:i] + rnd.choice(["'", '"', "\t", "NaN", "", ":"]) + b[i + 1:]
+        elif op == 3:
+            b = rnd.choice([" ", "\n", "[", ""]) + b
+        bodies.append(b)
+    df = spark.createDataFrame(list(enumerate(bodies)), "id long, body string")
+    got = {r.id: r.ok for r in df.select("id", is_object(F.col("body"), parse_object(F.col("body"), "a string")).alias("ok")).collect()}
+    want = {i: _python_is_object(b) for i, b in enumerate(bodies)}
+    diffs = [(bodies[i], got[i], want[i]) for i in want if got[i] != want[i]]
+    assert not diffs, diffs[:5]
