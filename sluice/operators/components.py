@@ -1,60 +1,68 @@
-"""Connected components of an undirected graph by iterated minimum-label propagation.
-
-Every node starts labelled with itself. Each round sends the smaller label across every
-edge and then lets each node adopt its label's label (pointer jumping), which halves long
-chains; the loop ends when no label changes. Only the label table and the edge table take
-part, both distributed; the driver only learns how many labels changed. Each round's
-labels are checkpointed into the cluster's checkpoint folder (``spark.checkpoint.dir``),
-which keeps both the lineage and the logical plan one round deep.
+"""Connected components of an undirected graph by alternating star contractions.
+
+Every edge is kept as (hi, lo) with ``hi > lo``. A round first links each node's larger
+neighbours to its smallest neighbour, then each node's smaller neighbours and itself to the
+smallest of them. Both steps keep the components and only lower the ends of edges, so the
+edges shrink to stars around each component's smallest node in a logarithmic number of
+rounds, also for long chains. Rounds repeat until a round changes nothing: the loop has no
+cap, so the components are always complete.
+
+Only the edge table takes part. Minima are combined on each task before the shuffle, and a
+popular node's edges meet a one-row side, which adaptive execution can split. The driver
+learns one count and one checksum per round. Each round's edges are written to the shared
+checkpoint folder, which keeps lineage and plan one round deep.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import checkpoint_root
+from sluice.session import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.col("lo").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    ).unionByName(edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
+    lowest = ends.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(lowest, edges["lo"] == lowest["u"]).select("hi", F.col("m").alias("lo")).distinct()
+
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    siblings = edges.join(lowest, "hi").filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return siblings.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct()
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and write it to the checkpoint folder. The returned frame's plan
-    is just that stored data, so the plan of round n does not nest rounds 1..n-1 (which
-    would grow it threefold per round) and a lost executor never replays earlier rounds."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``edges`` (src, dst) to (node, component) for every node that is not its component's
+    smallest; a node absent from the result is its own component."""
+    pairs = (
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+    )
+    current = stored(pairs)
+    before, after = None, _fingerprint(current)
+    while after != before and after[0] > 0:
+        current = stored(_small_star(_large_star(current)))
+        before, after = after, _fingerprint(current)
+    return current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``edges`` (src, dst) and ``nodes`` (node) to (node, component, component_size), the
     component named by its smallest node in binary order."""
-    checkpoint_root(spark)
-    und = (
-        edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .filter(F.col("a") != F.col("b"))
+    labels = (
+        nodes.select("node")
         .distinct()
+        .join(component_roots(edges), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
-    und = _materialize(und)
-    labels = _materialize(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    for i in range(max_rounds):
-        l_a = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
-        l_b = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
-        e = und.join(l_a, "a").join(l_b, "b").filter(F.col("la") != F.col("lb"))
-        proposals = e.select(F.col("b").alias("node"), F.col("la").alias("label")).unionByName(
-            e.select(F.col("a").alias("node"), F.col("lb").alias("label"))
-        )
-        stepped = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        )
-        jumped = _materialize(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), F.col("component_size"))
-    return out
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")

@@ -4,8 +4,9 @@ checkpoint folder a cluster names in ``spark.checkpoint.dir``."""
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "sluice") -> SparkSession:
@@ -54,13 +55,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every executor
-    can reach. Only when the setting is absent (a local run or a test) a fresh folder is
-    made and recorded in the session, so later calls agree.
+    can reach; a cluster session without it is an error. A local session without it gets a
+    fresh folder, recorded in the session, so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="sluice-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it as a Parquet table in the shared checkpoint folder and
+    read it back: later steps neither repeat the work nor depend on the executors that did it."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
