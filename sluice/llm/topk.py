@@ -47,12 +47,12 @@ def rotation(vectors: DataFrame, dim: int) -> np.ndarray:
         for b in batches:
             m = matrix(b.column(0), dim).astype(np.float64)
             gram += m.T @ m
-        yield pa.RecordBatch.from_arrays([pa.array([gram.tobytes()])], ["gram"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(dim * dim)), pa.array(gram.ravel())], ["cell", "x"])
 
-    gram = np.zeros((dim, dim))
-    for row in vectors.select("q").mapInArrow(run, "gram binary").toLocalIterator():
-        gram += np.frombuffer(row["gram"]).reshape(dim, dim)
-    return np.linalg.eigh(gram)[1][:, ::-1]
+    cells = vectors.select("q").mapInArrow(run, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x")).toPandas()
+    gram = np.zeros(dim * dim)
+    gram[cells["cell"]] = cells["x"]
+    return np.linalg.eigh(gram.reshape(dim, dim))[1][:, ::-1]
 
 
 def matrix(column: pa.Array, dim: int) -> np.ndarray:
