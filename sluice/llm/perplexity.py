@@ -73,47 +73,48 @@ class Lattice:
     def end(self) -> float:
         return float(self.scores[-1])
 
-    def edges(self, word: str):
+    def edges(self, word: str) -> list[tuple[int, int, float, int]]:
         """(from, to, score, piece) of every piece in the word, by starting place."""
-        text, byte = MARK + word, len(self.pieces)
+        text, byte, tree, out = MARK + word, len(self.pieces), self.tree, []
         for i, c in enumerate(text):
-            node = self.tree.get(c)
+            node = tree.get(c)
             if node is None or 0 not in node:
-                n = len(c.encode())
-                yield i, i + 1, n * float(self.scores[byte]), byte
+                out.append((i, i + 1, len(c.encode()) * float(self.scores[byte]), byte))
             j = i
             while node is not None:
                 j += 1
                 if 0 in node:
-                    yield i, j, *node[0]
-                node = node.get(text[j]) if j < len(text) else None
+                    out.append((i, j, *node[0]))
+                node = node.get(text[j]) if j <= len(word) else None
+        return out
 
     def log_probability(self, word: str) -> float:
         forward = [-math.inf] * (len(word) + 2)
         forward[0] = 0.0
         for i, j, score, _ in self.edges(word):
-            forward[j] = add_logs(forward[j], forward[i] + score)
+            a, b = forward[j], forward[i] + score
+            forward[j] = b if a == -math.inf else add_logs(a, b)
         return forward[-1]
 
     def expected(self, word: str, times: float, counts: list[float]) -> None:
         """Add how often each piece is expected in ``times`` occurrences of the word."""
-        edges = list(self.edges(word))
+        edges = self.edges(word)
         n = len(word) + 1
         forward, backward = [-math.inf] * (n + 1), [-math.inf] * (n + 1)
         forward[0] = backward[n] = 0.0
         for i, j, score, _ in edges:
-            forward[j] = add_logs(forward[j], forward[i] + score)
+            a, b = forward[j], forward[i] + score
+            forward[j] = b if a == -math.inf else add_logs(a, b)
         total = forward[n]
         for i, j, score, piece in reversed(edges):
-            after = score + backward[j]
-            backward[i] = add_logs(backward[i], after)
+            after, b = score + backward[j], backward[i]
+            backward[i] = after if b == -math.inf else add_logs(b, after)
             counts[piece] += times * math.exp(forward[i] + after - total)
 
 
 def add_logs(a: float, b: float) -> float:
-    if a < b:
-        a, b = b, a
-    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
+    """log(exp(a) + exp(b)) of two finite logs."""
+    return a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
 
 
 def count_tokens(docs: DataFrame, training: Column) -> DataFrame:
@@ -157,11 +158,11 @@ def fit(tokens: DataFrame, texts: int, path: str, rounds: int = ROUNDS) -> Latti
             for b in batches:
                 for word, n in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
                     model.expected(word, n, counts)
-            yield pa.RecordBatch.from_arrays([pa.array([np.array(counts).tobytes()])], ["counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["piece", "n"])
 
         counts = np.full(len(lattice.scores), 0.01)
-        for row in seen.mapInArrow(run, "counts binary").toLocalIterator():
-            counts += np.frombuffer(row["counts"])
+        expected = seen.mapInArrow(run, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+        counts[expected["piece"]] += expected["n"]
         counts[-1] += texts
         scores = np.log(counts / counts.sum())
         scores[-2] -= math.log(256)
@@ -185,7 +186,8 @@ class Lookup(dict):
 
     def places(self, tokens: list[bytes]) -> np.ndarray:
         if len(self) > CACHED_WORDS:
-            self.__init__(self.frequent)
+            self.clear()
+            self.columns = [c[:0] for c in self.columns]
         at = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
         if self.new:
             h = np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in self.new), np.uint64, len(self.new)).view(np.int64)
