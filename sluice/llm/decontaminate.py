@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.llm.text import WORD_BYTES, documents, slices, utf8
+from sluice.llm.text import WORD_BYTES, documents, keeps_columns, slices, utf8
 from sluice.sources.tables import read_table
 
 WINDOW = 10
@@ -140,6 +140,7 @@ def _pass(rows: DataFrame, suffixes: Suffixes) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+@keeps_columns("text")
 def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with a struct ``_scan``: ``n_words``; ``hits``, the positions of words inside
     any verbatim occurrence of ``window`` consecutive item words; ``items``, the sorted
@@ -160,6 +161,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     return rows.drop("_text")
 
 
+@keeps_columns("text")
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold ``window`` consecutive words of an item."""
     return match_benchmark(docs, benchmark, window).filter(F.size("_scan.hits") == 0).select(*docs.columns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.text import documents, fold, slices
+from sluice.llm.text import documents, fold, keeps_columns, slices
 
 UNKNOWN = "und"
 TRAINING_DOCUMENTS = 20_000
@@ -107,6 +107,7 @@ def train(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, max_words: int
     return Model(languages, numbered[0], numbered, np.concatenate(out) if out else np.zeros((0, 0)))
 
 
+@keeps_columns("text")
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the model's probability of that language.
     Texts that are null or have no letter are ``und`` with score 0, as is everything when the

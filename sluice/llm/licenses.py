@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.text import documents
+from sluice.llm.text import documents, keeps_columns
 
 #: Words of letters, digits and non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -111,6 +111,7 @@ def _starts(hits: Column, words: Column, template: Template, listed: list[tuple[
     return F.filter(candidates, confirmed)
 
 
+@keeps_columns("text")
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """``docs`` with ``n_words``, ``base_starts`` (sorted word positions of bare licence names,
     from 0), ``base_labels`` and ``labels`` (sorted distinct arrays) and ``score``, the number

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.text import documents
+from sluice.llm.text import documents, keeps_columns
 from sluice.session import stored
 
 LINES = 3
@@ -34,6 +34,7 @@ def _windows(docs: DataFrame, lines: int) -> DataFrame:
     return rows.select("doc_id", "_key", "line", F.xxhash64("w").alias("h1"), F.xxhash64(F.lit(1), "w").alias("h2"))
 
 
+@keeps_columns("doc_id", "text")
 def drop_repeated_lines(docs: DataFrame, lines: int = LINES) -> DataFrame:
     """``docs`` with ``text`` rewritten, and ``n_lines`` and ``n_removed`` added.
 

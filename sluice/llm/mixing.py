@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.text import count_words, documents
+from sluice.llm.text import count_words, documents, keeps_columns
 from sluice.session import stored
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -71,6 +71,7 @@ def _sources(df: DataFrame, count: int) -> DataFrame:
     return F.broadcast(df) if count <= SOURCES_BROADCAST else df
 
 
+@keeps_columns("doc_id", "source", "text")
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target`` (both of the source) and
     ``copies``, how often the mix takes the document.
@@ -144,6 +145,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = B
     )
 
 
+@keeps_columns("doc_id", "source", "text")
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it."""
     mixed = mix(docs, **settings)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.text import documents
+from sluice.llm.text import documents, keeps_columns
 from sluice.session import stored
 
 ID_BITS = 24
@@ -93,6 +93,7 @@ def find_splitters(keys: DataFrame, total: int, goals: np.ndarray, slack: np.nda
                 high[g], high_size[g] = probes[i], size[i]
 
 
+@keeps_columns("doc_id", "text")
 def shard(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANCE, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with ``size`` (bytes of the text plus 1), ``shard`` (from 0) and ``slot``, the
     row's gapless number in its shard, from 0.

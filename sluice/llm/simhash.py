@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.text import documents, utf8
+from sluice.llm.text import documents, keeps_columns, utf8
 from sluice.operators.components import component_roots
 from sluice.session import stored
 
@@ -223,6 +223,7 @@ def near_duplicates(
     return rows.join(groups, "fp").select(*keep, "fp", "component", "component_id")
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest
     doc_id, ties by a hash of the text; of fully repeated rows one stays."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import wraps
+
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +54,22 @@ def slices(batch, column: str, max_bytes: int = 4 << 20):
         held += n
     if start < len(sizes):
         yield batch.slice(start)
+
+
+def keeps_columns(*needed: str):
+    """Decorator for an operator on documents that reads the ``needed`` columns: all others
+    pass through it under names of their own, so no name of theirs can clash with its work.
+    A column that the operator adds replaces an input column of that name."""
+
+    def wrap(operator):
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **settings) -> DataFrame:
+            inner = {c: c if c in needed else f"_in{i}" for i, c in enumerate(docs.columns)}
+            out = operator(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in inner.items()]), *args, **settings)
+            new = [c for c in out.columns if c not in inner.values()]
+            taken = {c.lower() for c in new}
+            return out.select(*[F.col(n).alias(c) for c, n in inner.items() if c.lower() not in taken], *new)
+
+        return run
+
+    return wrap

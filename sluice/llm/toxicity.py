@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.text import documents, fold, slices, utf8
+from sluice.llm.text import documents, fold, keeps_columns, slices, utf8
 from sluice.session import stored
 from sluice.sources.tables import read_table
 
@@ -246,6 +246,7 @@ def _apply(docs: DataFrame, model: Model, name: str) -> DataFrame:
     return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 
 
+@keeps_columns("text")
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``toxicity`` between 0 and 1. Null and empty texts get the score of a text
     without evidence; a model without toxic or without clean labels scores all near 0."""
@@ -254,6 +255,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("toxicity", 1 / (1 + F.exp(-(F.col("toxicity") * slope + offset))))
 
 
+@keeps_columns("text")
 def drop_toxic(docs: DataFrame, model: Model, reject_from: float = REJECT_FROM) -> DataFrame:
     """``docs`` without those scored ``reject_from`` or more."""
     return score(docs, model).filter(F.col("toxicity") < reject_from).select(*docs.columns)
