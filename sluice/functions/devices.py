@@ -23,7 +23,7 @@ NULL_VALUE = "null_value"
 
 def device_fields(text: Column) -> Column:
     """The comma-separated fields of ``text`` with trailing empty fields dropped."""
-    return F.split(F.regexp_replace(text, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(text, F.lit(",")), ",", -1)
 
 
 def _field(arr: Column, i: int) -> Column:

@@ -14,6 +14,7 @@ from sluice.functions.jsontext import evaluate_once, is_object, parse_object
 ORDER_DDL = "type string, orderNo string, productName string, money string, name string, zoneCode string, zoneName string"
 ORDER_COLUMNS = ("type", "orderNo", "productName", "money", "name", "zoneCode", "zoneName")
 NOT_JSON = "not_json"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_orders(messages: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
@@ -22,7 +23,8 @@ def parse_orders(messages: DataFrame, keep=("topic", "partition", "offset", "tim
     staged = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_object(body, ORDER_DDL).alias("_j"))
     j = F.col("_j")
     cols = [j.getField(c).alias(c) for c in ORDER_COLUMNS if c != "money"]
-    money = F.trim(j.getField("money")).try_cast("double").alias("money")
+    money = F.trim(j.getField("money"))
+    money = F.when(money.rlike(NUMBER), money.try_cast("double")).alias("money")
     reason = F.when(~is_object(F.col("_body"), j), F.lit(NOT_JSON))
     return evaluate_once(staged.select(*[F.col(c) for c in keep], F.col("value"), *cols, money, reason.alias("reject_reason")))
 

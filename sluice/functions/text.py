@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 def tokens(line: Column) -> Column:
     """The array of tokens of ``line``."""
-    return F.when(line.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(line, r" +\z", ""), " ", -1)
-    )
+    trimmed = F.rtrim(line, F.lit(" "))
+    return F.when((trimmed == "") & (line != ""), F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 
 
 def explode_tokens(df: DataFrame, line_col: str = "line", keep=("line_id",), with_pos: bool = False) -> DataFrame:

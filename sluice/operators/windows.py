@@ -22,8 +22,9 @@ def min_and_last(temperature: str = "temperature", time_col: str = "timestamp_s"
 
 
 def tumbling_start(time_s: Column, size_s: int) -> Column:
-    """Start of the epoch-aligned half-open window of ``size_s`` seconds holding ``time_s``."""
-    return F.try_multiply(F.floor(time_s / F.lit(size_s)).cast("long"), F.lit(size_s).cast("long"))
+    """Start of the epoch-aligned half-open window of ``size_s`` seconds holding ``time_s``,
+    in whole numbers, so that large times stay exact."""
+    return F.try_subtract(time_s, F.pmod(time_s, F.lit(size_s).cast("long")))
 
 
 def tumbling_window_reduce(readings: DataFrame, size_s: int = 3, key: str = "sensor_id", with_rows: bool = False) -> DataFrame:

@@ -81,14 +81,13 @@ def topic_start_at_timestamp(spark: SparkSession, root: str, start_time: str = D
 
 
 def topic_start_at_offsets(spark: SparkSession, root: str, starts: DataFrame | None = None) -> DataFrame:
-    """Messages at or after given per-partition start offsets; other partitions from the
-    earliest. By default each partition starts at the middle of its stored offset range."""
+    """Messages at or after given per-partition start offsets (topic, partition, offset);
+    partitions without one start at their earliest, so without ``starts`` every message is
+    read."""
     m = app_event_messages(spark, root)
-    if starts is None:
-        starts = m.groupBy("topic", "partition").agg(
-            ((F.min("offset") + F.max("offset")) / 2).cast("long").alias("offset")
-        )
-    return start_from(m, starts).select(*POSITION, text_value().alias("value"))
+    if starts is not None:
+        m = start_from(m, starts)
+    return m.select(*POSITION, text_value().alias("value"))
 
 
 def app_event_daily_devices(spark: SparkSession, root: str) -> DataFrame:

@@ -58,12 +58,8 @@ starts AS (
 SELECT b.topic, b."partition", b."offset", b."timestamp", b.body AS value
 FROM app_bodies b JOIN starts s ON b.topic = s.topic AND b."partition" = s."partition" WHERE b."offset" >= s.start"""
 
-TOPIC_START_AT_OFFSETS = f"""WITH {APP_EVENT_ROWS},
-starts AS (
-  SELECT topic, "partition", CAST(trunc((min("offset") + max("offset")) / 2) AS BIGINT) AS start FROM app_bodies GROUP BY 1, 2
-)
-SELECT b.topic, b."partition", b."offset", b.body AS value
-FROM app_bodies b JOIN starts s ON b.topic = s.topic AND b."partition" = s."partition" WHERE b."offset" >= s.start"""
+TOPIC_START_AT_OFFSETS = f"""WITH {APP_EVENT_ROWS}
+SELECT topic, "partition", "offset", body AS value FROM app_bodies"""
 
 APP_EVENT_DAILY_DEVICES = f"""WITH {APP_EVENT_ROWS},
 d AS (SELECT DISTINCT value, project, distinct_id, event_ms FROM app_accepted)

@@ -22,7 +22,7 @@ readings AS (
 READING_STATUS = READING_ROWS + r""",
 with_m AS (
   SELECT *, max(timestamp_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
-         CAST(floor(timestamp_s / 3) * 3 AS BIGINT) AS window_start
+         (timestamp_s - ((timestamp_s % 3) + 3) % 3) AS window_start
   FROM readings
 ),
 status AS (
@@ -79,8 +79,8 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq DESC
 SELECT sensor_id, seq, arrived_at, timestamp_s, temperature FROM ranked WHERE rn = 1"""
 
 READING_WINDOW_ALL_ROWS = f"""WITH {READING_ROWS}
-SELECT sensor_id, CAST(floor(timestamp_s / 3) * 3 AS BIGINT) AS window_start,
-       CAST(floor(timestamp_s / 3) * 3 AS BIGINT) + 3 AS window_end, count(*) AS rows,
+SELECT sensor_id, (timestamp_s - ((timestamp_s % 3) + 3) % 3) AS window_start,
+       (timestamp_s - ((timestamp_s % 3) + 3) % 3) + 3 AS window_end, count(*) AS rows,
        min(temperature) AS min_temperature, arg_max(timestamp_s, seq) AS last_timestamp
 FROM readings GROUP BY 1, 2"""
 

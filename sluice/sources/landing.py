@@ -40,9 +40,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New landing text files under ``path`` as a stream of lines (ending at ``\n`` only)."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("lineSep", "\n").text(path)
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
 
 
 def declared_csv_table(spark: SparkSession, path: str, name: str, schema: T.StructType = DEVICE_CSV_SCHEMA, sep: str = ",") -> DataFrame:
@@ -60,6 +63,9 @@ def csv_fields(line: Column, schema: T.StructType = DEVICE_CSV_SCHEMA, sep: str
 
 
 def csv_field_count(line: Column, sep: str = ",") -> Column:
-    """Number of fields of a delimited line: separators outside double-quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep, -1))
+    """Number of fields of a delimited line: separators outside quoted fields, plus one. A
+    quote opens a quoted field only at the start of a field. The possessive pattern neither
+    backtracks nor recurses, however long the field is."""
+    mark = "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep
+    unquoted = F.regexp_replace(line, rf'(?:^|(?<={mark}))"[^"]*+(?:""[^"]*+)*+"', "")
+    return F.size(F.split(unquoted, mark, -1))

@@ -94,7 +94,7 @@ def start_per_minute_counts(spark: SparkSession, log: str, base: str, max_files_
     return [tag, counts]
 
 
-def _dedup_group(horizon_ms: int):
+def _dedup_group(horizon_ms: int, keep_ms: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -108,7 +108,7 @@ def _dedup_group(horizon_ms: int):
             keep.append(not copy)
             last = ts if last is None else max(last, ts)
         state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) + horizon_ms)
+        state.setTimeoutDuration(keep_ms)
         out = pdf.loc[keep, ["topic", "partition", "offset", "value"]]
         if len(out):
             yield out
@@ -116,11 +116,11 @@ def _dedup_group(horizon_ms: int):
     return fn
 
 
-def drop_retries(messages: DataFrame, horizon_s: int = 600, late_tolerance: str = "1 hour") -> DataFrame:
+def drop_retries(messages: DataFrame, horizon_s: int = 600, keep_s: int = 7200) -> DataFrame:
     """Messages that are not retries: per (key, value), a message within ``horizon_s``
-    after the previous one is dropped. State per pair holds one time and expires
-    ``horizon_s`` after its last message (event time, with the watermark
-    ``late_tolerance`` behind the newest message time)."""
+    after the previous one is dropped. State per pair holds one time and expires ``keep_s``
+    seconds of clock time after the pair was last seen. There is no watermark: a partition
+    that lags behind loses nothing, and a retry that comes after the state expired is kept."""
     m = messages.select(
         F.coalesce(F.col("key"), F.lit(b"")).alias("k"),
         F.col("key").isNull().alias("k_null"),
@@ -130,9 +130,9 @@ def drop_retries(messages: DataFrame, horizon_s: int = 600, late_tolerance: str
         "offset",
         "timestamp",
         F.unix_millis("timestamp").alias("ts_ms"),
-    ).withWatermark("timestamp", late_tolerance)
+    )
     return m.groupBy("k", "k_null", "value").applyInPandasWithState(
-        _dedup_group(horizon_s * 1000), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _dedup_group(horizon_s * 1000, keep_s * 1000), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 

@@ -34,7 +34,7 @@ def start_running_word_count(
     provider to choose for large vocabularies); each micro-batch upserts the changed
     counts."""
     if text_files:
-        lines = stream_lines(spark, landing, max_files_per_trigger or 1).withColumnRenamed("value", "line")
+        lines = stream_lines(spark, landing, max_files_per_trigger).withColumnRenamed("value", "line")
     else:
         lines = landing_stream(spark, landing, LANDING_LINE_SCHEMA, max_files_per_trigger)
     writer = (
