@@ -108,7 +108,7 @@ def _dedup_group(horizon_ms: int, keep_ms: int):
             keep.append(not copy)
             last = ts if last is None else max(last, ts)
         state.update((int(last),))
-        state.setTimeoutDuration(keep_ms)
+        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + keep_ms)
         out = pdf.loc[keep, ["topic", "partition", "offset", "value"]]
         if len(out):
             yield out
@@ -119,8 +119,9 @@ def _dedup_group(horizon_ms: int, keep_ms: int):
 def drop_retries(messages: DataFrame, horizon_s: int = 600, keep_s: int = 7200) -> DataFrame:
     """Messages that are not retries: per (key, value), a message within ``horizon_s``
     after the previous one is dropped. State per pair holds one time and expires ``keep_s``
-    seconds of clock time after the pair was last seen. There is no watermark: a partition
-    that lags behind loses nothing, and a retry that comes after the state expired is kept."""
+    seconds of clock time after the pair was last seen. The watermark follows the clock of
+    arrival, not the message time, so a partition that lags behind loses nothing; a retry
+    that comes after the state expired is kept."""
     m = messages.select(
         F.coalesce(F.col("key"), F.lit(b"")).alias("k"),
         F.col("key").isNull().alias("k_null"),
@@ -130,9 +131,10 @@ def drop_retries(messages: DataFrame, horizon_s: int = 600, keep_s: int = 7200)
         "offset",
         "timestamp",
         F.unix_millis("timestamp").alias("ts_ms"),
-    )
+        F.current_timestamp().alias("arrived"),
+    ).withWatermark("arrived", "1 hour")
     return m.groupBy("k", "k_null", "value").applyInPandasWithState(
-        _dedup_group(horizon_s * 1000, keep_s * 1000), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
+        _dedup_group(horizon_s * 1000, keep_s * 1000), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

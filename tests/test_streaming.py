@@ -253,3 +253,16 @@ def test_running_word_count_from_text_files(spark, tmp_path):
     stream_words.start_running_word_count(spark, land, table, str(tmp_path / "ck"), text_files=True).awaitTermination()
     got = {r.word: r["count"] for r in stream_words.current_counts(spark, table).collect()}
     assert got == {"a": 3, "b": 2, "Hello": 1, "hello": 1}
+
+
+def test_retry_removal_keeps_messages_of_a_lagging_partition(spark, tmp_path):
+    hour = 3600
+    first = [(None, "a", "t", 0, 0, 10 * hour), (None, "b", "t", 0, 1, 10 * hour + 1)]
+    late = [(None, "c", "t", 1, 0, hour), (None, "d", "t", 1, 1, hour + 1), (None, "d", "t", 1, 2, hour + 2)]
+    log = str(tmp_path / "log")
+    for rows in (first, late):
+        part = tables.messages(spark, str(tmp_path), "part", rows)
+        spark.read.parquet(part).coalesce(1).write.mode("append").parquet(log)
+        stream_actions.start_dedup(spark, log, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination(60)
+    got = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "out"))
+    assert sorted(r["value"] for r in got.collect()) == ["a", "b", "c", "d"]
