@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import evaluate_once, is_object, parse_object, unquote
+from sluice.functions.jsontext import elements, evaluate_once, field, is_array, is_object, parse_fields, parse_marked, plain_text, unquote
 from sluice.functions.timefmt import parse_utc_datetime, utc_text
 
-ACTION_DDL = "userid string, item string, action string, times string, userinfo string"
-USERINFO_DDL = "name string, age string, gender string"
+ACTION_FIELDS = ("userid", "item", "action", "times", "userinfo")
+USERINFO_FIELDS = ("name", "age", "gender")
 
 NOT_JSON = "not_json"
 MISSING_FIELD = "missing_field"
@@ -34,50 +34,40 @@ def _int_field(text: Column) -> Column:
 def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Add the user action columns and ``reject_reason`` (null when accepted).
 
-    Columns: userid, name, age, gender, item_text (the item as text, or an array's compact
-    JSON), items (the item, or an array's elements joined as ``[a,b]``), action, ctime
-    (epoch ms) and event_time (timestamp)."""
+    Columns: userid, name, age, gender, items (the item as text, or an array's elements
+    joined as ``[a,b]``), item_list (the texts of the item or of the array's elements),
+    item_is_array, action, ctime (epoch ms) and event_time (timestamp)."""
     body = F.col("value").cast("string")
-    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_object(body, ACTION_DDL).alias("_j"))
-    # userinfo is read as JSON text and parsed on its own, so a userinfo that is not an
-    # object leaves its fields missing instead of spoiling the whole body. Each parse is
-    # its own column, computed once per row however often later expressions use it.
-    info_text = F.col("_j").getField("userinfo")
-    staged = parsed.select(
-        "*", F.when(info_text.rlike(r"^\{"), F.from_json(info_text, USERINFO_DDL, {"mode": "PERMISSIVE"})).alias("_info")
-    )
-    j = F.col("_j")
-    info = F.col("_info")
-    age = _int_field(info.getField("age"))
-    gender = _int_field(info.getField("gender"))
-    stamp = parse_utc_datetime(F.trim(j.getField("times")))
-    missing = (
-        j.getField("userid").isNull()
-        | j.getField("item").isNull()
-        | j.getField("action").isNull()
-        | j.getField("times").isNull()
-        | info.isNull()
-        | info.getField("name").isNull()
-        | info.getField("age").isNull()
-        | info.getField("gender").isNull()
+    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_fields(body, ACTION_FIELDS).alias("_j"))
+    # Each parse is its own column, computed once per row however often later expressions
+    # use it.
+    staged = parsed.select("*", parse_marked(field(F.col("_j"), "userinfo"), USERINFO_FIELDS).alias("_info"))
+    texts = staged.select(
+        "*",
+        *[plain_text(field(F.col("_j"), n)).alias(f"_{n}") for n in ("userid", "item", "action", "times")],
+        *[plain_text(field(F.col("_info"), n)).alias(f"_{n}") for n in USERINFO_FIELDS],
     )
+    age, gender = _int_field(F.col("_age")), _int_field(F.col("_gender"))
+    stamp = parse_utc_datetime(F.trim("_times"))
+    missing = F.greatest(*[F.col(f"_{n}").isNull() for n in ("userid", "item", "action", "times", *USERINFO_FIELDS)])
     reason = (
-        F.when(~is_object(F.col("_body"), j), F.lit(NOT_JSON))
+        F.when(~is_object(F.col("_body"), F.col("_j")), F.lit(NOT_JSON))
         .when(missing, F.lit(MISSING_FIELD))
         .when(age.isNull() | gender.isNull(), F.lit(BAD_NUMBER))
         .when(stamp.isNull(), F.lit(BAD_TIME))
     )
-    item_text = j.getField("item")
-    out = staged.select(
+    item = field(F.col("_j"), "item")
+    out = texts.select(
         *[F.col(c) for c in keep],
         F.col("value"),
-        j.getField("userid").alias("userid"),
-        info.getField("name").alias("name"),
+        F.col("_userid").alias("userid"),
+        F.col("_name").alias("name"),
         age.alias("age"),
         gender.alias("gender"),
-        item_text.alias("item_text"),
-        F.when(item_text.startswith("["), unquote(item_text)).otherwise(item_text).alias("items"),
-        j.getField("action").alias("action"),
+        F.when(is_array(item), unquote(F.col("_item"))).otherwise(F.col("_item")).alias("items"),
+        F.when(is_array(item), elements(item)).otherwise(F.array("_item")).alias("item_list"),
+        (is_array(item)).alias("item_is_array"),
+        F.col("_action").alias("action"),
         F.unix_millis(stamp).alias("ctime"),
         stamp.alias("event_time"),
         reason.alias("reject_reason"),
@@ -99,11 +89,5 @@ def distinct_accepted_actions(messages: DataFrame) -> DataFrame:
     return accepted_actions(distinct_values, keep=())
 
 
-def item_list(item_text: Column) -> Column:
-    """A message's items: the item text, or each element of an item array."""
-    as_array = F.from_json(item_text, "array<string>")
-    return F.when(item_text.startswith("[") & as_array.isNotNull(), as_array).otherwise(F.array(item_text))
-
-
 def utime_text(clock_epoch_seconds: Column) -> Column:
     return utc_text(clock_epoch_seconds)

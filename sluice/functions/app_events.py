@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import evaluate_once, is_object, json_text, parse_object, unquote, variant_field
+from sluice.functions.jsontext import evaluate_once, field, is_object, json_text, parse_fields, parse_marked, plain_text, unquote
 
-APP_EVENT_DDL = "event string, project string, projects string, distinct_id string, properties string, time string"
+APP_EVENT_FIELDS = ("event", "project", "projects", "distinct_id", "properties", "time")
+VERSION = "$app_version"
 
 NOT_JSON = "not_json"
 MISSING_PROPERTIES = "missing_properties"
@@ -29,38 +30,30 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
     """Add event, app_version, project, projects (JSON texts), their decoded forms
     (event_str, app_version_str, distinct_id) and ``reject_reason``."""
     body = F.col("value").cast("string")
-    staged = messages.select(
-        *[F.col(c) for c in keep],
-        F.col("value"),
-        body.alias("_body"),
-        parse_object(body, APP_EVENT_DDL).alias("_j"),
-        F.call_function("try_parse_json", body).alias("_v"),
-    )
-    j, v = F.col("_j"), F.col("_v")
-    v_event = variant_field(v, "event")
-    v_props = variant_field(v, "properties")
-    v_version = variant_field(v, "properties", "$app_version")
-    v_project = variant_field(v, "project")
-    v_projects = variant_field(v, "projects")
-    # properties is read as JSON text and its version taken from that text, so a
-    # properties value that is not an object does not spoil the whole body
-    raw_version = F.get_json_object(j.getField("properties"), "$['$app_version']")
+    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_fields(body, APP_EVENT_FIELDS).alias("_j"))
+    properties = field(F.col("_j"), "properties")
+    staged = parsed.select("*", field(parse_marked(properties, [VERSION]), VERSION).alias("_version"))
+
+    def value(name: str) -> Column:
+        return field(F.col("_j"), name)
+
     reason = (
-        F.when(~is_object(F.col("_body"), j) | v.isNull(), F.lit(NOT_JSON))
-        .when(v_props.isNull(), F.lit(MISSING_PROPERTIES))
-        .when(v_project.isNull(), F.lit(MISSING_PROJECT))
+        F.when(~is_object(F.col("_body"), F.col("_j")), F.lit(NOT_JSON))
+        .when(properties.isNull(), F.lit(MISSING_PROPERTIES))
+        .when(value("project").isNull(), F.lit(MISSING_PROJECT))
     )
+    time = plain_text(value("time"))
     out = staged.select(
         *[F.col(c) for c in keep],
         F.col("value"),
-        json_text(v_event, j.getField("event")).alias("event"),
-        json_text(v_version, raw_version).alias("app_version"),
-        unquote(json_text(v_project, j.getField("project"))).alias("project"),
-        json_text(v_projects, j.getField("projects")).alias("projects"),
-        j.getField("event").alias("event_str"),
-        raw_version.alias("app_version_str"),
-        j.getField("distinct_id").alias("distinct_id"),
-        F.when(j.getField("time").rlike(r"^-?[0-9]+\z"), j.getField("time").try_cast("long")).alias("event_ms"),
+        json_text(value("event")).alias("event"),
+        json_text(F.col("_version")).alias("app_version"),
+        unquote(json_text(value("project"))).alias("project"),
+        json_text(value("projects")).alias("projects"),
+        plain_text(value("event")).alias("event_str"),
+        plain_text(F.col("_version")).alias("app_version_str"),
+        plain_text(value("distinct_id")).alias("distinct_id"),
+        F.when(time.rlike(r"^-?[0-9]+\z"), time.try_cast("long")).alias("event_ms"),
         reason.alias("reject_reason"),
     )
     return evaluate_once(out)

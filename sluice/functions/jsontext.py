@@ -1,13 +1,17 @@
-"""JSON message bodies: object checks and field texts.
-
-``from_json`` with string leaves gives a string field's decoded text and any other value's
-JSON text (numbers as written, arrays and objects compact). A corrupt-record column marks
-bodies that are not one JSON object. Where a job must tell a JSON string from other values,
-or a JSON null from a missing key, the body is also parsed to a Variant.
+"""JSON message bodies: object checks, field types and field texts.
+
+Spark's JSON readers rewrite numbers (``1.10`` becomes ``1.1``) and, read as strings, do not
+tell the string ``"[a]"`` from an array. :func:`parse_fields` therefore marks every value
+before the parse: a string gets a tilde at its end (``"a~"``), and a bare number, ``true``,
+``false`` or ``null`` becomes a string with a tilde in front (``"~1.10"``). The other
+functions take such a marked field and answer what it was. A corrupt-record column marks
+bodies that are not one JSON object.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,27 +78,53 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def variant_field(variant: Column, *path: str) -> Column:
-    """A field of a Variant by its key path; keys may hold ``$``."""
-    p = "$" + "".join(f"['{k}']" for k in path)
-    return F.call_function("variant_get", variant, F.lit(p))
+#: A string literal, or a bare value: one between a colon, comma, bracket or space and a comma
+#: or closing bracket. Anything else stays as it is, so that broken JSON stays broken.
+_VALUES = (
+    r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+    r"|(?<=[:,\[ \t\r\n])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)(?=[ \t\r\n]*+[,\]}])"
+)
 
 
-def is_string(v: Column) -> Column:
-    return F.call_function("schema_of_variant", v) == F.lit("STRING")
+def parse_fields(body: Column, names: Sequence[str]) -> Column:
+    """The fields ``names`` of a JSON object, marked, for :func:`field`; also fits
+    :func:`is_object`."""
+    # a pattern's unused group is empty, so one replacement serves both kinds of value
+    marked = F.regexp_replace(body, _VALUES, '"$1~$2"')
+    return parse_marked(marked, names)
 
 
-def json_text(v: Column, raw_text: Column) -> Column:
-    """Compact JSON text of a field: a string keeps its quotes (escapes as JSON writes
-    them, non-ASCII as is); other values use ``raw_text``, their text as written; a JSON
-    null gives ``null`` and a missing key SQL null. ``v`` is the field as a Variant and
-    ``raw_text`` the same field from ``from_json`` with a string leaf."""
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.call_function("is_variant_null", v), F.lit("null"))
-        .when(is_string(v), F.to_json(v))
-        .otherwise(raw_text)
-    )
+def parse_marked(marked: Column, names: Sequence[str]) -> Column:
+    """:func:`parse_fields` of a marked field; null when that is no object."""
+    return F.when(marked.rlike(r"^[ \t\r\n]*\{") & ~marked.endswith("~"), parse_object(marked, ", ".join(f"`{n}~` string" for n in names)))
+
+
+def field(parsed: Column, name: str) -> Column:
+    """A marked field; SQL null when the key is missing."""
+    return parsed.getField(f"{name}~")
+
+
+def is_array(v: Column) -> Column:
+    return v.startswith("[") & ~v.endswith("~")
+
+
+def json_text(v: Column) -> Column:
+    """Compact JSON text of a marked field: strings keep their quotes and non-ASCII letters,
+    numbers are as written, a JSON null gives ``null`` and a missing key SQL null."""
+    own = F.to_json(F.array(F.left(v, F.length(v) - 1)))
+    inner = F.replace(F.regexp_replace(v, r'"~([-+.0-9A-Za-z]++)"', "$1"), F.lit('~"'), F.lit('"'))
+    return F.when(v.endswith("~"), F.substr(own, F.lit(2), F.length(own) - 2)).when(v.startswith("~"), F.substr(v, F.lit(2))).otherwise(inner)
+
+
+def plain_text(v: Column) -> Column:
+    """A marked field as text: a string's own text, other values as JSON; null for a JSON
+    null or a missing key."""
+    return F.when(v.endswith("~"), F.left(v, F.length(v) - 1)).when(v != "~null", json_text(v))
+
+
+def elements(v: Column) -> Column:
+    """The texts of a marked array's elements."""
+    return F.transform(F.from_json(v, "array<string>"), plain_text)
 
 
 def unquote(text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.actions import ACTIONS, item_list, utime_text
+from sluice.functions.actions import ACTIONS, utime_text
 from sluice.functions.actions import accepted_actions
 from sluice.functions.timefmt import floor_to, utc_day
 from sluice.operators.components import connected_components
@@ -21,7 +21,7 @@ from sluice.operators.sequence import WIDTH, bucket_of, gap_sessions, previous_r
 from sluice.operators.topk import top_k
 from sluice.plans import common
 from sluice.session import checkpoint_root
-from sluice.sources.topics import arrival_order, next_positions, start_from, text_value
+from sluice.sources.topics import next_positions, start_from, text_value
 
 WATERMARK_DELAY_MS = 3000
 SESSION_GAP_S = 30 * 60
@@ -71,22 +71,19 @@ def action_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exploded_items(a: DataFrame) -> DataFrame:
-    return a.select("*", F.explode(item_list(F.col("item_text"))).alias("item"))
+    return a.select("*", F.explode("item_list").alias("item"))
 
 
 def item_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per item, distinct users at each funnel step (view, click, cart, fav, buy)."""
-    pairs = _exploded_items(common.distinct_actions(spark, root)).select("item", "action", "userid")
-    per = pairs.filter(F.col("action").isin(*ACTIONS)).distinct().groupBy("item", "action").agg(F.count(F.lit(1)).alias("n"))
-    items = pairs.select("item").distinct()
-    pivot = per.groupBy("item").pivot("action", list(ACTIONS)).agg(F.first("n"))
+    # copies of a message cannot change a count of distinct users, so bodies are not compared
     names = {"view": "viewers", "click": "clickers", "cart": "carters", "fav": "favers", "buy": "buyers"}
-    out = items.join(pivot, "item", "left")
-    return out.select("item", *[F.coalesce(F.col(a), F.lit(0)).cast("long").alias(names[a]) for a in ACTIONS])
+    pairs = _exploded_items(common.actions(spark, root)).select("item", "action", "userid").distinct()
+    return pairs.groupBy("item").agg(*[F.count_if(F.col("action") == a).alias(names[a]) for a in ACTIONS])
 
 
 def _buyers(spark: SparkSession, root: str) -> DataFrame:
-    buys = _exploded_items(common.distinct_actions(spark, root).filter(F.col("action") == "buy"))
+    buys = _exploded_items(common.actions(spark, root).filter(F.col("action") == "buy"))
     return buys.select("item", "userid").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
 
 
@@ -137,8 +134,8 @@ def _buys_with_previous(spark: SparkSession, root: str) -> DataFrame:
     """Every accepted buy of a single item, with the item the same user bought right before."""
     buys = (
         common.distinct_actions(spark, root)
-        .filter((F.col("action") == "buy") & ~F.col("item_text").startswith("["))
-        .select("userid", "ctime", F.col("item_text").alias("item"))
+        .filter((F.col("action") == "buy") & ~F.col("item_is_array"))
+        .select("userid", "ctime", F.col("items").alias("item"))
     )
     buys = with_hot_key_widths(buys, ["userid"], "ctime", EVENT_BUCKET_S * 1000)
     return previous_row(buys, ["userid"], ["ctime", "item"], ["item"], bucket_of(F.col("ctime"), F.col(WIDTH)))
@@ -185,10 +182,12 @@ def user_action_pivot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_item(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per item and action."""
-    e = _exploded_items(common.distinct_actions(spark, root))
-    return e.groupBy("item", "action").agg(F.approx_count_distinct("userid", rsd).alias("users_approx"))
+def approx_distinct_users_per_item(spark: SparkSession, root: str, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per item and action. A sketch grows to at most
+    2 to the power of ``log_size`` registers and is a short list while its users are few."""
+    e = _exploded_items(common.actions(spark, root))
+    sketch = F.hll_sketch_agg("userid", F.lit(log_size))
+    return e.groupBy("item", "action").agg(F.hll_sketch_estimate(sketch).alias("users_approx"))
 
 
 def item_buys_sliding_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -214,9 +213,9 @@ def _arrival_bucket():
 
 
 def _arrival_sub_bucket():
-    """Inside a minute of message time: the exact time, then the partition, then ranges of
-    offsets, which follows arrival order and splits a burst of messages."""
-    return F.struct(F.unix_micros(F.col("timestamp")), F.col("partition"), bucket_of(F.col("offset"), 1 << 20))
+    """Seconds inside a minute of message time: many messages each, so that the summary of the
+    slices stays far smaller than the messages."""
+    return bucket_of(F.unix_micros(F.col("timestamp")), 1_000_000)
 
 
 def actions_behind_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -264,12 +263,9 @@ def action_ingest_lag(spark: SparkSession, root: str) -> DataFrame:
         (F.unix_millis(F.col("timestamp")) - F.col("ctime")).alias("lag_ms"),
     )
     q = nearest_rank_quantiles(
-        lag, "hour_start", "lag_ms", [50, 99], ["p50_lag_ms", "p99_lag_ms"], value_range=F.shiftright(F.col("lag_ms"), 16)
-    )
-    mx = lag.groupBy("hour_start").agg(F.max("lag_ms").alias("max_lag_ms"))
-    return q.join(mx, "hour_start").select(
-        "hour_start", F.col("readings").alias("messages"), "p50_lag_ms", "p99_lag_ms", "max_lag_ms"
+        lag, "hour_start", "lag_ms", [50, 99, 100], ["p50_lag_ms", "p99_lag_ms", "max_lag_ms"], value_range=F.shiftright(F.col("lag_ms"), 16)
     )
+    return q.select("hour_start", F.col("readings").alias("messages"), "p50_lag_ms", "p99_lag_ms", "max_lag_ms")
 
 
 def action_message_dedup(spark: SparkSession, root: str, horizon_s: int = DEDUP_HORIZON_S) -> DataFrame:

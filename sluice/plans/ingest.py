@@ -61,7 +61,7 @@ def ingest_actions(spark: SparkSession, root: str, out: str) -> None:
     action quarantine."""
     a = common.actions(spark, root).withColumn("day", utc_day(F.col("ctime")))
     write_table(
-        a.select(*common.MESSAGE_POSITION, "timestamp", "userid", "name", "age", "gender", "item_text", "items", "action", "ctime", "day"),
+        a.select(*common.MESSAGE_POSITION, "timestamp", "userid", "name", "age", "gender", "items", "item_list", "item_is_array", "action", "ctime", "day"),
         _out(out, "actions"),
         ("day",),
     )

@@ -44,12 +44,12 @@ def duplicate_message_report(spark: SparkSession, root: str) -> DataFrame:
     more than one partition."""
     m = all_messages(spark, root, ("key", "value", "topic", "partition"))
     pairs = m.groupBy("topic", "key", "value").agg(
-        F.count(F.lit(1)).alias("_n"), F.countDistinct("partition").alias("_parts")
+        F.count(F.lit(1)).alias("_n"), (F.min("partition") != F.max("partition")).alias("_spread")
     )
     out = pairs.groupBy("topic").agg(
         F.sum("_n").alias("messages"),
         F.count(F.lit(1)).alias("distinct_messages"),
-        F.count(F.when(F.col("_parts") > 1, 1)).alias("cross_partition"),
+        F.count_if("_spread").alias("cross_partition"),
     )
     return out.select(
         "topic", "messages", "distinct_messages", (F.col("messages") - F.col("distinct_messages")).alias("extra_copies"), "cross_partition"

@@ -3,8 +3,9 @@
 The upsert reduces a batch to one row per key first (``max_by`` on the arrival order, a
 partial aggregate), bulk-writes those rows to a staging table from the executors, and then
 runs one set-based statement in the database: standard ``MERGE`` or MySQL's
-``INSERT ... ON DUPLICATE KEY UPDATE``. Re-delivering a batch writes the same values
-again, so the upsert is idempotent.
+``INSERT ... ON DUPLICATE KEY UPDATE``. The target keeps each row's place in the arrival
+order in a text column of its own, and only a later row replaces it: neither a repeated
+batch nor an old message in a new batch can bring an older value back.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ def latest_per_key(df: DataFrame, key: str, values: Sequence[str], order: Column
     return df.groupBy(key).agg(F.max_by(packed, order).alias("_v")).select(key, *[F.col("_v").getField(v).alias(v) for v in values])
 
 
-def merge_statement(table: str, staging: str, key: str, values: Sequence[str], dialect: str = "merge") -> str:
+def merge_statement(table: str, staging: str, key: str, values: Sequence[str], version: str, dialect: str = "merge") -> str:
     """The set-based upsert from ``staging`` into ``table``. Spark creates the staging
-    table with quoted column names, so those are quoted here; the target's are not."""
-    cols = [key, *values]
+    table with quoted column names, so those are quoted here; the target's are not. A row
+    is updated only by one whose ``version`` is larger."""
+    cols = [key, *values, version]
     if dialect == "mysql":
         q = [f"`{c}`" for c in cols]
-        updates = ", ".join(f"{v} = VALUES({v})" for v in values)
+        # assignments run from left to right, so the version comes last
+        updates = ", ".join(f"{v} = IF(VALUES({version}) > {version}, VALUES({v}), {v})" for v in (*values, version))
         return f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join(q)} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
 
     def s_(c: str) -> str:
         return f's."{c}"'
 
-    sets = ", ".join(f"{v} = {s_(v)}" for v in values)
+    sets = ", ".join(f"{v} = {s_(v)}" for v in (*values, version))
     return (
         f"MERGE INTO {table} t USING {staging} s ON t.{key} = {s_(key)} "
-        f"WHEN MATCHED THEN UPDATE SET {sets} "
+        f"WHEN MATCHED AND {s_(version)} > t.{version} THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join(s_(c) for c in cols)})"
     )
 
@@ -67,17 +70,20 @@ def upsert(
     dialect: str = "merge",
     staging: str | None = None,
     column_types: str | None = None,
+    version: str = "arrived",
 ) -> None:
-    """Update-else-insert the last row per ``key`` of ``df`` into ``table``."""
+    """Update-else-insert the last row per ``key`` of ``df`` into ``table``. ``order`` is text
+    that sorts in arrival order (:func:`sluice.sources.topics.arrival_text`); the table needs
+    a text column ``version`` that holds it."""
     staging = staging or f"{table}_staging"
-    latest = latest_per_key(df, key, values, order)
+    latest = latest_per_key(df.withColumn(version, order), key, [*values, version], F.col(version))
     writer = latest.write.format("jdbc").option("url", url).option("dbtable", staging).option("truncate", "true").mode("overwrite")
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
-    execute(df, url, merge_statement(table, staging, key, values, dialect), properties)
+    execute(df, url, merge_statement(table, staging, key, values, version, dialect), properties)
 
 
 def append(df: DataFrame, url: str, table: str, columns: Sequence[str], properties: Mapping[str, str] | None = None, batch_size: int = 1000, connections: int | None = None) -> None:

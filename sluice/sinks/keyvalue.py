@@ -2,13 +2,15 @@
 the executors with one client per partition.
 
 Clients are made by a factory that runs on the executor, so nothing but the factory is
-shipped from the driver. The hash write reduces the batch to the last value per field
-first, which makes it idempotent; index documents append unless an ID column is given.
+shipped from the driver. The hash write reduces the batch to the last value per field and
+keeps each value's place in the arrival order in a second hash, so that only later values
+replace it; index documents append unless an ID column is given.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +34,30 @@ def write_hash(
     client_factory: Callable[[], object],
     batch: int = 500,
 ) -> None:
-    """Set ``hash_name[field] = value`` for the last row per field in ``order``."""
-    latest = df.groupBy(field).agg(F.max_by(F.col(value), order).alias("_value"))
+    """Set ``hash_name[field] = value`` for the last row per field in ``order``, unless a later
+    row was written before.
+
+    ``order`` is text that sorts in arrival order (:func:`sluice.sources.topics.arrival_text`),
+    kept in the hash ``<hash_name>:arrived``. One query at a time may write a hash: the order
+    is read first and written with the values."""
+    rows = df.withColumn("_order", order)
+    latest = rows.groupBy(field).agg(F.max_by(F.struct(F.col(value).alias("value"), "_order"), "_order").alias("_v"))
+    places = f"{hash_name}:arrived"
 
     def send(rows: Iterable) -> None:
         client = client_factory()
-        pipe = client.pipeline() if hasattr(client, "pipeline") else client
-        pending = 0
-        for r in rows:
-            pipe.hset(hash_name, r[0], r[1])
-            pending += 1
-            if pending >= batch and pipe is not client:
-                pipe.execute()
-                pending = 0
-        if pipe is not client:
+        for part in batched(rows, batch):
+            held = client.hmget(places, [r[0] for r in part])
+            pipe = client.pipeline()
+            for (name, new, at), old in zip(part, held, strict=True):
+                if old is None or at > (old.decode() if isinstance(old, bytes) else old):
+                    pipe.hset(hash_name, name, new)
+                    pipe.hset(places, name, at)
             pipe.execute()
         if hasattr(client, "close"):
             client.close()
 
-    latest.select(field, "_value").foreachPartition(send)
+    latest.select(field, "_v.value", "_v._order").foreachPartition(send)
 
 
 def index_documents(

@@ -38,6 +38,13 @@ def arrival_order() -> Column:
     return F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
 
 
+def arrival_text() -> Column:
+    """:func:`arrival_order` as text that sorts the same way, for stores that compare text:
+    microseconds, partition and offset with leading zeros. Times before 1970 count as 1970."""
+    micros = F.greatest(F.unix_micros("timestamp"), F.lit(0))
+    return F.format_string("%018d-%010d-%019d", micros, F.col("partition"), F.col("offset"))
+
+
 def text_value(col: str = "value") -> Column:
     """A message body decoded as UTF-8 text, unchanged (null stays null)."""
     return F.col(col).cast("string")

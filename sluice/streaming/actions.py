@@ -42,7 +42,7 @@ def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[st
     try:
         prior = _prior_max(spark, out["state"], batch_id)
         bucket = bucket_of(F.unix_micros("timestamp"), 60 * 1_000_000)
-        sub = F.struct(F.unix_micros("timestamp"), F.col("partition"), bucket_of(F.col("offset"), 1 << 20))
+        sub = bucket_of(F.unix_micros("timestamp"), 1_000_000)
         m = running_max(a, "ctime", ["timestamp", "partition", "offset"], bucket, out="_m", sub_bucket=sub)
         if prior is not None:
             m = m.withColumn("_m", F.greatest("_m", F.lit(prior).cast("long")))

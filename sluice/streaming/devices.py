@@ -17,7 +17,7 @@ from sluice.sinks import jdbc, keyvalue
 from sluice.sinks.files import stream_bucketed_text
 from sluice.sinks.keyed import write_batch
 from sluice.sinks.topics import append_to_log
-from sluice.sources.topics import arrival_order
+from sluice.sources.topics import arrival_text
 from sluice.streaming.common import topic_stream
 
 STREAM_VIEW = "device_stream"
@@ -74,7 +74,8 @@ def start_bucketed_files(spark: SparkSession, log: str, path: str, checkpoint: s
 
 
 def jdbc_upsert_handler(url: str, table: str, properties: Mapping[str, str] | None = None, dialect: str = "merge") -> Callable[[DataFrame, int], None]:
-    """Per batch: each app's last numeric platform value, merged into ``table(id, temp)``."""
+    """Per batch: each app's last numeric platform value, merged into
+    ``table(id, temp, arrived)``."""
     from sluice.plans.devices import FINITE_DECIMAL_RE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -83,14 +84,14 @@ def jdbc_upsert_handler(url: str, table: str, properties: Mapping[str, str] | No
         rows = batch.withColumn("temp", num).filter(
             F.col("temp").isNotNull() & ~F.isnan("temp") & (F.abs("temp") != F.lit(float("inf")))
         ).withColumnRenamed("app_id", "id")
-        jdbc.upsert(rows, url, table, "id", ["temp"], arrival_order(), properties, dialect, column_types="id VARCHAR(4000)")
+        jdbc.upsert(rows, url, table, "id", ["temp"], arrival_text(), properties, dialect, column_types="id VARCHAR(4000), arrived VARCHAR(64)")
 
     return handle
 
 
 def hash_handler(client_factory, hash_name: str = "sensor_tmp") -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyvalue.write_hash(batch, hash_name, "platform_name", "app_id", arrival_order(), client_factory)
+        keyvalue.write_hash(batch, hash_name, "platform_name", "app_id", arrival_text(), client_factory)
 
     return handle
 

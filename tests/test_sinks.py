@@ -10,7 +10,6 @@ from sluice.plans import actions, devices
 from sluice.sinks import files, jdbc, keyvalue
 from sluice.sinks.topics import append_to_log
 from sluice.sources import positions
-from sluice.sources.topics import arrival_order
 from sluice.streaming import devices as stream_devices
 from tests import landing, tables
 
@@ -39,6 +38,10 @@ class FileClient:
     def pipeline(self):
         return self
 
+    def hmget(self, name, fields):
+        held = {f: v for _, n, f, v in (c for c in _calls(os.path.dirname(self.path)) if c[0] == "hset") if n == name}
+        return [held.get(f) for f in fields]
+
     def hset(self, name, field, value):
         with open(self.path, "a") as f:
             f.write(json.dumps(["hset", name, field, value]) + "\n")
@@ -63,7 +66,7 @@ def _calls(folder):
 def test_jdbc_upsert_is_idempotent(spark, tmp_path):
     log, root = _device_log(spark, tmp_path)
     url = f"jdbc:derby:{tmp_path}/db;create=true"
-    jdbc.execute(spark.range(1), url, "CREATE TABLE sensor_temp (id VARCHAR(200) PRIMARY KEY, temp DOUBLE)")
+    jdbc.execute(spark.range(1), url, "CREATE TABLE sensor_temp (id VARCHAR(200) PRIMARY KEY, temp DOUBLE, arrived VARCHAR(64))")
     handler = stream_devices.jdbc_upsert_handler(url, "sensor_temp")
     stream_devices.start_foreach_batch(spark, log, str(tmp_path / "ckpt"), handler).awaitTermination()
     got = {r.ID: r.TEMP for r in spark.read.jdbc(url, "sensor_temp").collect()}
@@ -72,6 +75,8 @@ def test_jdbc_upsert_is_idempotent(spark, tmp_path):
     # deliver the whole input again as one batch: the table does not change
     batch = stream_devices.parsed_device_stream(spark.read.parquet(log))
     handler(batch, 99)
+    # nor when only the first batch comes again, which holds older values
+    handler(batch.filter("offset < 3"), 100)
     assert {r.ID: r.TEMP for r in spark.read.jdbc(url, "sensor_temp").collect()} == want
 
 
@@ -98,12 +103,13 @@ def test_hash_and_index(spark, tmp_path):
         return FileClient(out)
 
     stream_devices.start_foreach_batch(spark, log, str(tmp_path / "c1"), stream_devices.hash_handler(factory)).awaitTermination()
-    final = {}
-    for _, name, field, value in [c for c in _calls(out) if c[0] == "hset"]:
-        assert name == "sensor_tmp"
-        final[field] = value
     want = {r.field: r.value for r in devices.platform_hash_write(spark, root).collect()}
-    assert final == want
+    assert dict(zip(want, factory().hmget("sensor_tmp", list(want)), strict=True)) == want
+    # an older message in a later batch leaves the newer value
+    late = stream_devices.parsed_device_stream(spark.read.parquet(log)).filter("offset = 1")
+    late = late.withColumns({"app_id": F.lit("old"), "offset": F.lit(0).cast("long"), "timestamp": F.timestamp_seconds(F.lit(1))})
+    stream_devices.hash_handler(factory)(late, 7)
+    assert dict(zip(want, factory().hmget("sensor_tmp", list(want)), strict=True)) == want
     docs_dir = str(tmp_path / "docs")
     os.makedirs(docs_dir)
 
@@ -165,10 +171,14 @@ def test_resume_from_committed_positions(spark, tmp_path, small):
 
 
 def test_merge_statements():
-    merge = jdbc.merge_statement("sensor_temp", "stage", "id", ["temp"])
+    merge = jdbc.merge_statement("sensor_temp", "stage", "id", ["temp"], "arrived")
     assert merge == (
-        'MERGE INTO sensor_temp t USING stage s ON t.id = s."id" WHEN MATCHED THEN UPDATE SET temp = s."temp" '
-        'WHEN NOT MATCHED THEN INSERT (id, temp) VALUES (s."id", s."temp")'
+        'MERGE INTO sensor_temp t USING stage s ON t.id = s."id" WHEN MATCHED AND s."arrived" > t.arrived '
+        'THEN UPDATE SET temp = s."temp", arrived = s."arrived" '
+        'WHEN NOT MATCHED THEN INSERT (id, temp, arrived) VALUES (s."id", s."temp", s."arrived")'
+    )
+    mysql = jdbc.merge_statement("sensor_temp", "stage", "id", ["temp"], "arrived", dialect="mysql")
+    assert mysql == (
+        "INSERT INTO sensor_temp (id, temp, arrived) SELECT `id`, `temp`, `arrived` FROM stage ON DUPLICATE KEY UPDATE "
+        "temp = IF(VALUES(arrived) > arrived, VALUES(temp), temp), arrived = IF(VALUES(arrived) > arrived, VALUES(arrived), arrived)"
     )
-    mysql = jdbc.merge_statement("sensor_temp", "stage", "id", ["temp"], dialect="mysql")
-    assert mysql == "INSERT INTO sensor_temp (id, temp) SELECT `id`, `temp` FROM stage ON DUPLICATE KEY UPDATE temp = VALUES(temp)"
