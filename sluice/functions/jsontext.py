@@ -90,13 +90,16 @@ def parse_fields(body: Column, names: Sequence[str]) -> Column:
     """The fields ``names`` of a JSON object, marked, for :func:`field`; also fits
     :func:`is_object`."""
     # a pattern's unused group is empty, so one replacement serves both kinds of value
-    marked = F.regexp_replace(body, _VALUES, '"$1~$2"')
-    return parse_marked(marked, names)
+    return _parse(F.regexp_replace(body, _VALUES, '"$1~$2"'), names)
+
+
+def _parse(marked: Column, names: Sequence[str]) -> Column:
+    return parse_object(marked, ", ".join(f"`{n}~` string" for n in names))
 
 
 def parse_marked(marked: Column, names: Sequence[str]) -> Column:
     """:func:`parse_fields` of a marked field; null when that is no object."""
-    return F.when(marked.rlike(r"^[ \t\r\n]*\{") & ~marked.endswith("~"), parse_object(marked, ", ".join(f"`{n}~` string" for n in names)))
+    return F.when(marked.rlike(r"^[ \t\r\n]*\{") & ~marked.endswith("~"), _parse(marked, names))
 
 
 def field(parsed: Column, name: str) -> Column:
