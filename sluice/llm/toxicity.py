@@ -7,9 +7,10 @@ Viterbi search picks the likeliest one under a character trigram model of the wh
 A token of plain letters has one reading only and is kept.
 
 **Scoring.** Word beginnings that are far more frequent in documents labelled toxic carry
-weights (so an inflected form counts like its stem). A document's evidence is the sum over
-its distinct restored words, and a logistic curve fitted to the labels turns it into a
-probability.
+weights (so an inflected form counts like its stem). A document's evidence is the weight of
+its distinct restored words, of all their occurrences and of the strongest one, set against
+the length of the text, since a long text holds some such words by chance. A logistic curve
+fitted to the labels turns it into a probability.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ def cues_of(word: str) -> list[str]:
 class Model:
     characters: np.ndarray
     cues: dict[str, float] = field(default_factory=dict)
-    curve: tuple[float, float] = (0.0, -30.0)
+    #: slopes of :meth:`Evidence.of`, then the offset
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0, -30.0)
 
 
 class Evidence(dict):
@@ -159,12 +161,19 @@ class Evidence(dict):
         self.readings.clear()
         return found
 
-    def of(self, text: str) -> float:
-        words = {}
-        for found in map(self.__getitem__, set(tokens_of(text))):
+    def of(self, text: str) -> list[float]:
+        """Logs of the weight of distinct words and of all occurrences, the highest weight, and
+        the log of the number of tokens; all 0 without evidence."""
+        tokens = tokens_of(text)
+        words, total = {}, 0.0
+        for token, n in Counter(tokens).items():
+            found = self[token]
             if found:
                 words.update(found)
-        return math.log1p(sum(words.values()))
+                total += n * sum(weight for _, weight in found)
+        if not words:
+            return [0.0] * 4
+        return [math.log1p(sum(words.values())), math.log1p(total), max(words.values()), math.log(len(tokens))]
 
 
 def _count_cues(sample: DataFrame, characters: np.ndarray, wanted: set | None) -> DataFrame:
@@ -185,14 +194,16 @@ def _count_cues(sample: DataFrame, characters: np.ndarray, wanted: set | None) -
     return sample.select("text").mapInArrow(run, "cue string, n long").groupBy("cue").agg(F.sum("n").alias("n"))
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton's method with a weak prior."""
-    m, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+def fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 80) -> tuple[float, ...]:
+    """Slopes and offset of a logistic curve over the columns of ``x``, by Newton's method with
+    a weak prior."""
+    m = np.column_stack([x, np.ones(len(x))])
+    w = np.zeros(m.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(m @ w, -30, 30)))
-        step = np.linalg.solve(m.T @ (m * (p * (1 - p))[:, None]) + np.eye(2) * 0.1, m.T @ (y - p) - 0.1 * w)
+        step = np.linalg.solve(m.T @ (m * (p * (1 - p))[:, None]) + np.eye(len(w)) * 0.1, m.T @ (y - p) - 0.1 * w)
         w += np.clip(step, -4, 4)
-    return float(w[0]), float(w[1])
+    return tuple(w.tolist())
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_LABELS) -> Model:
@@ -229,7 +240,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_LABELS) ->
     strong = sorted(strong, key=lambda c: (-in_toxic[c], c))[:CUES]
     model.cues = {c: weights[c] for c in strong}
     judged = _apply(rows.select("toxic", "text"), model, "evidence").select("toxic", "evidence").toPandas()
-    model.curve = fit_curve(judged["evidence"].to_numpy(float), judged["toxic"].to_numpy(float))
+    model.curve = fit_curve(np.stack(judged["evidence"]), judged["toxic"].to_numpy(float))
     return model
 
 
@@ -241,18 +252,19 @@ def _apply(docs: DataFrame, model: Model, name: str) -> DataFrame:
         evidence = Evidence(shared.value)
         for b in (part for batch in batches for part in slices(batch, "text")):
             found = [evidence.of(t.as_py() or "") for t in b.column(at)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found, pa.float64())], [*names, name])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found, pa.list_(pa.float64()))], [*names, name])
 
-    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(name, F.lit(None).cast("array<double>")).schema)
 
 
 @keeps_columns("text")
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``toxicity`` between 0 and 1. Null and empty texts get the score of a text
     without evidence; a model without toxic or without clean labels scores all near 0."""
-    slope, offset = model.curve
+    *slopes, offset = model.curve
     scored = _apply(docs, model, "toxicity")
-    return scored.withColumn("toxicity", 1 / (1 + F.exp(-(F.col("toxicity") * slope + offset))))
+    height = sum((F.col("toxicity")[i] * slope for i, slope in enumerate(slopes)), F.lit(offset))
+    return scored.withColumn("toxicity", 1 / (1 + F.exp(-height)))
 
 
 @keeps_columns("text")
