@@ -36,7 +36,7 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
 
     Columns: userid, name, age, gender, items (the item as text, or an array's elements
     joined as ``[a,b]``), item_list (the texts of the item or of the array's elements),
-    item_is_array, action, ctime (epoch ms) and event_time (timestamp)."""
+    item_is_array, item_is_text (a JSON string), action, ctime (epoch ms) and event_time (timestamp)."""
     body = F.col("value").cast("string")
     parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_fields(body, ACTION_FIELDS).alias("_j"))
     # Each parse is its own column, computed once per row however often later expressions
@@ -67,6 +67,7 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
         F.when(is_array(item), unquote(F.col("_item"))).otherwise(F.col("_item")).alias("items"),
         F.when(is_array(item), elements(item)).otherwise(F.array("_item")).alias("item_list"),
         (is_array(item)).alias("item_is_array"),
+        item.endswith("~").alias("item_is_text"),
         F.col("_action").alias("action"),
         F.unix_millis(stamp).alias("ctime"),
         stamp.alias("event_time"),

@@ -41,19 +41,44 @@ def late_status(
     arrived before all of ``readings`` (the state carried between micro-batches). Inside an
     arrival bucket rows are cut further into ``seq_chunk`` ranges of ``seq``, so a burst of
     arrivals within one bucket is still spread over many tasks."""
+    with_m = _largest_before(readings, arrival_bucket, bucket_seconds, prior_max, seq_chunk)
+    start = tumbling_start(F.col("timestamp_s"), size_s)
+    end = F.try_add(start, F.lit(size_s).cast("long"))
+    wm = F.try_subtract(F.col("_m"), F.lit(delay_s).cast("long"))
+    return with_m.select("*", start.alias("window_start"), wm.alias("watermark"), _status(wm, end, lateness_s).alias("status")).drop("_m")
+
+
+def session_status(
+    readings: DataFrame,
+    gap_s: int = 5,
+    delay_s: int = 3,
+    lateness_s: int = 60,
+    arrival_bucket: Column | None = None,
+    bucket_seconds: int = 10,
+    prior_max: int | None = None,
+    seq_chunk: int = 1 << 24,
+) -> DataFrame:
+    """Add watermark and status for sessions: a row's own session would end ``gap_s`` after it.
+    The other arguments are those of :func:`late_status`."""
+    with_m = _largest_before(readings, arrival_bucket, bucket_seconds, prior_max, seq_chunk)
+    end = F.try_add(F.col("timestamp_s"), F.lit(gap_s).cast("long"))
+    wm = F.try_subtract(F.col("_m"), F.lit(delay_s).cast("long"))
+    return with_m.select("*", wm.alias("watermark"), _status(wm, end, lateness_s).alias("status")).drop("_m")
+
+
+def _largest_before(readings: DataFrame, arrival_bucket: Column | None, bucket_seconds: int, prior_max: int | None, seq_chunk: int) -> DataFrame:
+    """Add ``_m``, the largest event time that arrived earlier."""
     if arrival_bucket is None:
         arrival_bucket = bucket_of(F.unix_micros(F.col("arrived_at")), bucket_seconds * 1_000_000)
     with_m = running_max(
         readings, "timestamp_s", ["seq"], arrival_bucket, keys=(), out="_m", sub_bucket=bucket_of(F.col("seq"), seq_chunk)
     )
-    if prior_max is not None:
-        with_m = with_m.withColumn("_m", F.greatest(F.col("_m"), F.lit(prior_max).cast("long")))
-    start = tumbling_start(F.col("timestamp_s"), size_s)
-    end = F.try_add(start, F.lit(size_s).cast("long"))
-    wm = F.try_subtract(F.col("_m"), F.lit(delay_s).cast("long"))
-    status = (
-        F.when(F.col("_m").isNull() | (wm < end), F.lit(ON_TIME))
-        .when(wm < F.try_add(end, F.lit(lateness_s).cast("long")), F.lit(LATE))
+    return with_m if prior_max is None else with_m.withColumn("_m", F.greatest(F.col("_m"), F.lit(prior_max).cast("long")))
+
+
+def _status(watermark: Column, end: Column, lateness_s: int) -> Column:
+    return (
+        F.when(watermark.isNull() | (watermark < end), F.lit(ON_TIME))
+        .when(watermark < F.try_add(end, F.lit(lateness_s).cast("long")), F.lit(LATE))
         .otherwise(F.lit(TOO_LATE))
     )
-    return with_m.select("*", start.alias("window_start"), wm.alias("watermark"), status.alias("status")).drop("_m")

@@ -18,9 +18,9 @@ from sluice.operators.components import connected_components
 from sluice.operators.quantiles import nearest_rank_quantiles
 from sluice.operators.latest import last_by
 from sluice.operators.sequence import WIDTH, bucket_of, gap_sessions, previous_row, running_max, with_hot_key_widths
-from sluice.operators.topk import top_k
+from sluice.operators.topk import top_k, top_k_per_group
 from sluice.plans import common
-from sluice.session import checkpoint_root
+from sluice.session import checkpoint_root, stored
 from sluice.sources.topics import next_positions, start_from, text_value
 
 WATERMARK_DELAY_MS = 3000
@@ -292,3 +292,18 @@ def topic_resume_after_stop(spark: SparkSession, root: str, committed: DataFrame
 
 def committed_after(delivered: DataFrame) -> DataFrame:
     return next_positions(delivered)
+
+
+def next_item_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each buyer, the ``k`` items that most buys of all users lead to from the item this
+    buyer bought last. Buyers of an item that leads nowhere get no row."""
+    buys = common.distinct_actions(spark, root).filter((F.col("action") == "buy") & F.col("item_is_text"))
+    buys = stored(buys.select("userid", "ctime", F.col("items").alias("item")))
+    widths = with_hot_key_widths(buys, ["userid"], "ctime", EVENT_BUCKET_S * 1000)
+    steps = previous_row(widths, ["userid"], ["ctime", "item"], ["item"], bucket_of(F.col("ctime"), F.col(WIDTH)))
+    counts = _transitions(steps).groupBy("from_item", "to_item").agg(F.count(F.lit(1)).alias("transitions"))
+    best = top_k_per_group(counts, ["from_item"], k, [F.desc("transitions"), F.col("to_item")])
+    last = buys.groupBy("userid").agg(F.max(F.struct("ctime", "item"))["item"].alias("last_item"))
+    return last.join(best, last["last_item"] == best["from_item"]).select(
+        "userid", "rank", "last_item", F.col("to_item").alias("item"), "transitions"
+    )

@@ -3,19 +3,24 @@ lines, counts, and reading from chosen start positions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.app_events import parse_app_events, render_app_event
-from sluice.functions.jsontext import is_object, parse_object
+from sluice.functions.jsontext import evaluate_once, field, is_object, parse_fields, parse_object
 from sluice.functions.timefmt import parse_utc_datetime
 from sluice.functions.timefmt import utc_day
+from sluice.session import stored
 from sluice.sources import tables as T
 from sluice.sources.topics import offsets_at_time, read_topics, start_from, text_value
 
 APP_EVENT_TOPICS = ("app-events", "app-events-eu")
 POSITION = ("topic", "partition", "offset")
 DEFAULT_START_TIME = "2024-05-06 12:00:00"
+FUNNEL = ("start", "page_view", "click", "purchase")
+RELAYED_PROJECT = "production"
 
 
 def app_event_messages(spark: SparkSession, root: str, topics=APP_EVENT_TOPICS) -> DataFrame:
@@ -100,3 +105,60 @@ def app_event_daily_devices(spark: SparkSession, root: str) -> DataFrame:
     return a.groupBy("project", utc_day(F.col("event_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("distinct_id").alias("devices")
     )
+
+
+def _json_string(name: str) -> Column:
+    """The text of a parsed field that is a JSON string; null for any other value."""
+    v = field(F.col("_j"), name)
+    return F.when(v.endswith("~"), F.left(v, F.length(v) - 1))
+
+
+def timed_events(messages: DataFrame) -> DataFrame:
+    """(project, distinct_id, event, time) of every message that holds the first three as JSON
+    strings and the time as a bare 64-bit integer."""
+    body = text_value()
+    parsed = messages.select(body.alias("_body"), parse_fields(body, ("event", "project", "distinct_id", "time")).alias("_j"))
+    time = field(F.col("_j"), "time")
+    rows = parsed.select(
+        *[_json_string(n).alias(n) for n in ("project", "distinct_id", "event")],
+        F.when(time.rlike(r"^~-?[0-9]+\z"), F.substr(time, F.lit(2)).try_cast("long")).alias("time"),
+        is_object(F.col("_body"), F.col("_j")).alias("_object"),
+    )
+    return evaluate_once(rows).filter("_object").drop("_object").dropna()
+
+
+def app_event_funnel(spark: SparkSession, root: str, events: Sequence[str] = FUNNEL) -> DataFrame:
+    """Per project and step, the devices that went through the first ``events`` in order, each
+    strictly later than the one before, and their share of the devices at step 1.
+
+    A device takes each step at the earliest time it can, so only that time goes on to the
+    next step, and repeated messages change nothing."""
+    rows = stored(timed_events(app_event_messages(spark, root)).distinct())
+    device = ["project", "distinct_id"]
+    reached = rows.groupBy(*device).agg(F.min(F.when(F.col("event") == events[0], F.col("time"))).alias("_t1"))
+    for k, event in enumerate(events[1:], 2):
+        later = rows.filter(F.col("event") == event).select(*[F.col(c).alias(f"_{c}") for c in device], F.col("time").alias("_time"))
+        same = (reached["project"] == later["_project"]) & (reached["distinct_id"] == later["_distinct_id"]) & (later["_time"] > reached[f"_t{k - 1}"])
+        reached = reached.join(later, same, "left").groupBy(*device, *[f"_t{i}" for i in range(1, k)]).agg(F.min("_time").alias(f"_t{k}"))
+    counted = reached.groupBy("project").agg(*[F.count(f"_t{k}").alias(f"_n{k}") for k in range(1, len(events) + 1)])
+    steps = F.array(*[F.struct(F.lit(k).alias("step"), F.lit(e).alias("event"), F.col(f"_n{k}").alias("devices")) for k, e in enumerate(events, 1)])
+    share = F.when(F.col("_n1") > 0, F.col("devices") / F.col("_n1")).alias("share")
+    return counted.select("project", "_n1", F.inline(steps)).select("project", "step", "event", "devices", share)
+
+
+def of_project(messages: DataFrame, project: str = RELAYED_PROJECT) -> DataFrame:
+    """Position and unchanged body of every message whose ``project`` is exactly this string."""
+    m = messages.withColumn("_text", text_value()).withColumn("_j", parse_fields(F.col("_text"), ("project",)))
+    wanted = F.coalesce(is_object(F.col("_text"), F.col("_j")) & (_json_string("project") == project), F.lit(False))
+    return evaluate_once(m.select(*POSITION, F.col("_text").alias("value"), wanted.alias("_wanted"))).filter("_wanted").drop("_wanted")
+
+
+def production_event_relay(spark: SparkSession, root: str, starts: DataFrame | None = None, start_time: str | None = None) -> DataFrame:
+    """The production events that the relay publishes, from the given per-partition offsets
+    (``starts``), from a UTC time, or from the earliest message."""
+    m = app_event_messages(spark, root)
+    if start_time is not None:
+        m = start_from(m, offsets_at_time(m, parse_utc_datetime(F.lit(start_time))), default_earliest=False)
+    elif starts is not None:
+        m = start_from(m, starts)
+    return of_project(m)

@@ -25,6 +25,7 @@ REPORTS: dict[str, Report] = {
     "device_fan_out": devices.device_fan_out,
     "device_lines_to_files": devices.device_lines_to_files,
     "device_seed_replay": devices.device_seed_replay,
+    "device_state_history": devices.device_state_history,
     "device_sql_lookup": devices.device_sql_lookup,
     "production_devices_table": devices.production_devices_table,
     "production_devices_sql": devices.production_devices_sql,
@@ -56,6 +57,8 @@ REPORTS: dict[str, Report] = {
     "reading_window_min_last": readings.reading_window_min_last,
     "reading_sliding_window": readings.reading_sliding_window,
     "reading_session_window": readings.reading_session_window,
+    "reading_session_window_stream": readings.reading_session_window_stream,
+    "reading_jump_alerts": readings.reading_jump_alerts,
     # user actions
     "user_action_flatten": actions.user_action_flatten,
     "user_action_rejects": actions.user_action_rejects,
@@ -66,6 +69,7 @@ REPORTS: dict[str, Report] = {
     "action_lateness_hourly": actions.action_lateness_hourly,
     "action_message_dedup": actions.action_message_dedup,
     "item_funnel": actions.item_funnel,
+    "next_item_recommendations": actions.next_item_recommendations,
     "top_items_by_buyers": actions.top_items_by_buyers,
     "user_daily_activity": actions.user_daily_activity,
     "user_sessions": actions.user_sessions,
@@ -78,6 +82,8 @@ REPORTS: dict[str, Report] = {
     "topic_resume_after_stop": actions.topic_resume_after_stop,
     # app events
     "app_event_fields": app_events.app_event_fields,
+    "app_event_funnel": app_events.app_event_funnel,
+    "production_event_relay": app_events.production_event_relay,
     "app_event_rejects": app_events.app_event_rejects,
     "app_events_to_files": app_events.app_events_to_files,
     "app_event_counts": app_events.app_event_counts,
@@ -88,6 +94,7 @@ REPORTS: dict[str, Report] = {
     # orders
     "order_money_by_zone": orders.order_money_by_zone,
     "order_latest_state": orders.order_latest_state,
+    "order_payment_timeouts": orders.order_payment_timeouts,
     "order_status_funnel": orders.order_status_funnel,
     "product_revenue_rank": orders.product_revenue_rank,
     "order_table_typed": orders.order_table_typed,

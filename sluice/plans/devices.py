@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sluice.functions.devices import DEVICE_FIELDS, parse_devices, render_device
 from sluice.functions.timefmt import hour_start, utc_hour_bucket
 from sluice.operators.latest import first_by, last_by
-from sluice.operators.sequence import bucket_of, dense_index
+from sluice.operators.sequence import WIDTH, bucket_of, dense_index, previous_row, with_hot_key_widths
 from sluice.plans import common
+from sluice.session import stored
 from sluice.sources.landing import csv_field_count, csv_fields, read_lines
 from sluice.sources.topics import arrival_order, text_value
 
@@ -308,3 +309,38 @@ def device_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
     return device_csv_rows(spark, root).filter(F.col("reject_reason").isNotNull()).select(
         "line_id", "line", F.col("reject_reason").alias("reason")
     )
+
+
+STATE_FIELDS = ("app_id", "app_version", "platform_name", "is_first_day", "project")
+HISTORY_BUCKET_S = 3600
+
+
+def state_periods(records: DataFrame) -> DataFrame:
+    """One row per device and period in which none of its other fields changed, from valid
+    records with their message time, partition and offset.
+
+    Each record gets its number in the device's arrival order. Only the records that start a
+    period go on; a period's end and its count of messages come from the next one's start."""
+    order = ["_ts", "partition", "offset"]
+    rows = records.select("device_id", "timestamp", F.unix_micros("timestamp").alias("_ts"), "partition", "offset", F.struct(*STATE_FIELDS).alias("_state"))
+    rows = with_hot_key_widths(rows, ["device_id"], "_ts", HISTORY_BUCKET_S * 1_000_000)
+    bucket = bucket_of(F.col("_ts"), F.col(WIDTH))
+    seen = dense_index(previous_row(rows, ["device_id"], order, ["_state"], bucket), order, bucket, keys=["device_id"])
+    same = F.col("prev_exists") & F.col("_state").eqNullSafe(F.col("prev__state"))
+    starts = dense_index(seen.filter(~same).withColumnRenamed("index", "_from"), order, bucket, out="period", keys=["device_id"])
+    starts = stored(starts.select("device_id", "period", "timestamp", "_from", "_state"))
+    following = starts.select("device_id", (F.col("period") - 1).alias("period"), F.col("timestamp").alias("valid_to"), F.col("_from").alias("_to"))
+    totals = records.groupBy("device_id").agg(F.count(F.lit(1)).alias("_all"))
+    return starts.join(following, ["device_id", "period"], "left").join(totals, "device_id").select(
+        "device_id",
+        (F.col("period") + 1).cast("int").alias("period"),
+        *[F.col("_state")[c].alias(c) for c in STATE_FIELDS],
+        F.col("timestamp").alias("valid_from"),
+        "valid_to",
+        (F.coalesce("_to", "_all") - F.col("_from")).alias("messages"),
+    )
+
+
+def device_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """The full history of every device's record; periods without an end are current."""
+    return state_periods(common.valid_device_messages(spark, root))

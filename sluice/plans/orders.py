@@ -14,6 +14,7 @@ from sluice.functions.jsontext import evaluate_once, is_object, parse_object
 from sluice.functions.orders import ORDER_COLUMNS, accepted_orders, parse_orders
 from sluice.operators.latest import last_by
 from sluice.operators.topk import top_k_per_group
+from sluice.session import stored
 from sluice.sources import tables as T
 from sluice.sources.tables import read_table
 from sluice.sources.topics import start_from
@@ -137,3 +138,34 @@ def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.coalesce("_r", F.lit(0))).cast("long").alias("refunded"),
     )
     return out.withColumn("paid_share", F.col("paid") / F.col("orders"))
+
+
+PAYMENT_LIMIT_S = 15 * 60
+
+
+def order_facts(orders: DataFrame) -> DataFrame:
+    """Per order what its payment alert depends on: its first ``create`` message, its earliest
+    payment and its newest message. Facts of several batches combine by minimum and maximum."""
+    created = F.when(F.col("type") == "create", F.struct("timestamp", "partition", "offset", "productName", "zoneCode"))
+    return orders.groupBy("orderNo").agg(
+        F.min(created).alias("created"),
+        F.min(F.when(F.col("type") == "pay", F.col("timestamp"))).alias("paid_at"),
+        F.max("timestamp").alias("latest"),
+    )
+
+
+def unpaid_orders(facts: DataFrame, clock, limit_s: int = PAYMENT_LIMIT_S) -> DataFrame:
+    """Orders without a payment up to their deadline, where ``clock`` has reached it."""
+    deadline = F.timestamp_micros(F.unix_micros("created.timestamp") + limit_s * 1_000_000)
+    rows = facts.filter(F.col("created").isNotNull()).withColumn("deadline", deadline)
+    late = F.col("paid_at").isNull() | (F.col("paid_at") > F.col("deadline"))
+    return rows.filter(late & (F.col("deadline") <= F.lit(clock))).select(
+        "orderNo", F.col("created.timestamp").alias("created_at"), "deadline", "created.productName", "created.zoneCode"
+    )
+
+
+def order_payment_timeouts(spark: SparkSession, root: str, limit_s: int = PAYMENT_LIMIT_S) -> DataFrame:
+    """Every order that was not paid within ``limit_s`` of its creation, as of the newest
+    message of any order."""
+    facts = stored(order_facts(accepted_orders(order_messages(spark, root))))
+    return unpaid_orders(facts, facts.select(F.max("latest")).scalar(), limit_s)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import floor_to, seconds_to_timestamp
-from sluice.operators.lateness import ON_TIME, TOO_LATE, late_status
+from sluice.operators.lateness import ON_TIME, TOO_LATE, late_status, session_status
 from sluice.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from sluice.operators.sequence import WIDTH, bucket_of, gap_sessions, previous_row, running_max, with_hot_key_widths
 from sluice.operators.windows import gapped_sliding_start, min_and_last, tumbling_window_reduce
@@ -182,6 +182,31 @@ def reading_sliding_window(spark: SparkSession, root: str) -> DataFrame:
 def reading_session_window(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, event-time sessions closed by a gap of more than 5 s."""
     r = common.readings(spark, root).select("seq", "sensor_id", "timestamp_s", "temperature")
+    return _sessions(r)
+
+
+JUMP_DEGREES = 5.0
+
+
+def temperature_jumps(r: DataFrame, degrees: float = JUMP_DEGREES) -> DataFrame:
+    """Readings that differ by more than ``degrees`` from the sensor's reading before, in
+    arrival order. NaN readings are passed over."""
+    r = r.filter(~F.isnan("temperature"))
+    r = with_hot_key_widths(r.select("seq", "sensor_id", "timestamp_s", "temperature"), ["sensor_id"], "seq", 1 << 20)
+    steps = previous_row(r, ["sensor_id"], ["seq"], ["temperature"], bucket_of(F.col("seq"), F.col(WIDTH)))
+    jump = F.abs(F.col("temperature") - F.col("prev_temperature"))
+    # the difference of two equal infinities is NaN, which Spark ranks above every number
+    return steps.filter(F.col("prev_exists") & ~F.isnan(jump) & (jump > degrees)).select(
+        "seq", "sensor_id", "timestamp_s", F.col("prev_temperature").alias("previous_temperature"), "temperature"
+    )
+
+
+def reading_jump_alerts(spark: SparkSession, root: str, degrees: float = JUMP_DEGREES) -> DataFrame:
+    """Every jump of a sensor's temperature over all stored readings."""
+    return temperature_jumps(common.readings(spark, root), degrees)
+
+
+def _sessions(r: DataFrame) -> DataFrame:
     r = with_hot_key_widths(r, ["sensor_id"], "timestamp_s", EVENT_BUCKET_S)
     s = gap_sessions(r, ["sensor_id"], "timestamp_s", SESSION_GAP_S, bucket_of(F.col("timestamp_s"), F.col(WIDTH)), tiebreak=["seq"])
     return s.groupBy("sensor_id", "session_start").agg(
@@ -189,3 +214,10 @@ def reading_session_window(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         *min_and_last(),
     ).select("sensor_id", "session_start", "session_end", "rows", "min_temperature", "last_timestamp")
+
+
+def reading_session_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Final result of the session stream: sessions of the readings that arrived before their
+    own session could have closed for good (gap, delay and allowed lateness)."""
+    r = session_status(common.readings(spark, root), SESSION_GAP_S, DELAY_S, LATENESS_S, arrival_bucket=_arrival_bucket())
+    return _sessions(r.filter(F.col("status") != TOO_LATE).select("seq", "sensor_id", "timestamp_s", "temperature"))

@@ -9,13 +9,18 @@ duplicates lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.app_events import parse_app_events, render_app_event
 from sluice.functions.timefmt import utc_hour_bucket
+from sluice.plans.app_events import of_project
 from sluice.sinks.keyed import write_batch
+from sluice.sinks.topics import publish
+from sluice.sources.topics import subscribe
 from sluice.streaming.common import topic_stream
 
 APP_EVENT_TOPICS = ("app-events", "app-events-eu")
@@ -50,3 +55,34 @@ def start_app_events_to_files(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def live_app_events(spark: SparkSession, servers: str, offsets: str | None = None, start_ms: int | None = None) -> DataFrame:
+    """A live subscription to both topics from per-partition offsets (JSON text of
+    :func:`sluice.sources.topics.offsets_json`), from a time in epoch milliseconds, or from the
+    earliest message. The start counts for a query's first run only; its checkpoint decides
+    afterwards."""
+    if start_ms is None:
+        return subscribe(spark, servers, APP_EVENT_TOPICS, offsets or "earliest")
+    # partitions without a message at or after the time begin with what arrives next
+    return subscribe(spark, servers, APP_EVENT_TOPICS, startingTimestamp=str(start_ms), startingOffsetsByTimestampStrategy="latest")
+
+
+def start_production_relay(
+    spark: SparkSession, source, checkpoint: str, deliver: Callable[[DataFrame], None], max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Relay the production events of ``source`` (a stored log or :func:`live_app_events`);
+    ``deliver`` publishes one micro-batch, as :func:`to_topic` does."""
+    stream = topic_stream(spark, source, max_files_per_trigger).filter(F.col("topic").isin(*APP_EVENT_TOPICS))
+    return (
+        of_project(stream)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, _: deliver(df))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def to_topic(servers: str, topic: str = "kafkasink") -> Callable[[DataFrame], None]:
+    """Publishes rows without a key to a live topic."""
+    return lambda df: publish(df, servers, topic)

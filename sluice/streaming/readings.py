@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.readings import parse_readings
+from sluice.functions.readings import parse_readings, valid_readings
 from sluice.functions.timefmt import seconds_to_timestamp
-from sluice.operators.lateness import TOO_LATE, late_status
+from sluice.operators.lateness import TOO_LATE, late_status, session_status
 from sluice.operators.windows import gapped_sliding_start
+from sluice.operators.latest import last_by
 from sluice.operators.windows import min_and_last
+from sluice.plans.readings import temperature_jumps
 from sluice.sinks.keyed import read_all, read_latest, read_versions, write_batch, write_batch_once
 from sluice.streaming.common import READING_LINE_SCHEMA, landing_stream
 
@@ -43,8 +45,9 @@ def _prior_max(spark: SparkSession, state: str, batch_id: int) -> int | None:
     return None if row is None else row[0]
 
 
-def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[str, str]) -> None:
-    """Quarantine, tag and split one micro-batch of reading lines."""
+def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[str, str], status=late_status) -> None:
+    """Quarantine, tag and split one micro-batch of reading lines. ``status`` decides what is
+    too late: for windows, or :func:`session_status` for sessions."""
     parsed = parse_readings(batch, "line", keep=("seq", "arrived_at", "line")).persist()
     try:
         write_batch(
@@ -54,7 +57,7 @@ def tag_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: dict[st
         )
         valid = parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "line")
         prior = _prior_max(spark, out["state"], batch_id)
-        tagged = late_status(valid, prior_max=prior).persist()
+        tagged = status(valid, prior_max=prior).persist()
         write_batch(
             tagged.filter(F.col("status") == TOO_LATE).select("seq", "sensor_id", "timestamp_s", "temperature"),
             out["too_late"],
@@ -79,12 +82,12 @@ def outputs(base: str) -> dict[str, str]:
     return {n: f"{base.rstrip('/')}/{n}" for n in names}
 
 
-def start_tagging(spark: SparkSession, landing: str, base: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def start_tagging(spark: SparkSession, landing: str, base: str, max_files_per_trigger: int | None = 1, status=late_status) -> StreamingQuery:
     out = outputs(base)
     lines = landing_stream(spark, landing, READING_LINE_SCHEMA, max_files_per_trigger)
     return (
         lines.writeStream.option("checkpointLocation", out["ckpt_tag"])
-        .foreachBatch(lambda df, batch_id: tag_batch(spark, df, batch_id, out))
+        .foreachBatch(lambda df, batch_id: tag_batch(spark, df, batch_id, out, status))
         .trigger(availableNow=True)
         .start()
     )
@@ -176,3 +179,43 @@ def start_append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
         df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start(path)
     )
+
+
+def start_session_tagging(spark: SparkSession, landing: str, base: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Like :func:`start_tagging`, with the lateness rule of sessions."""
+    return start_tagging(spark, landing, base, max_files_per_trigger, session_status)
+
+
+def start_sessions(spark: SparkSession, base: str, gap_s: int = 5) -> StreamingQuery:
+    """Sessions of the readings that :func:`start_session_tagging` accepted, appended to
+    ``<base>/sessions`` once no acceptable reading can join them. An accepted reading can lie
+    delay, gap and lateness behind the newest one, and can extend a session one gap older."""
+    schema = "seq bigint, sensor_id string, timestamp_s bigint, temperature double, status string, event_time timestamp"
+    accepted = spark.readStream.schema(schema).parquet(outputs(base)["accepted"])
+    sessions = session_windows(accepted, gap_s, DELAY_S + LATENESS_S + gap_s)
+    return start_append(sessions, f"{base.rstrip('/')}/sessions", f"{base.rstrip('/')}/ckpt_sessions")
+
+
+def start_jump_alerts(spark: SparkSession, landing: str, base: str, degrees: float = 5.0, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Alerts for temperature jumps, in ``<base>/alerts``. Each micro-batch keeps every
+    sensor's last reading in a table of its own, which is all that the next one reads."""
+    alerts, last = f"{base.rstrip('/')}/alerts", f"{base.rstrip('/')}/last"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        columns = ["seq", "sensor_id", "timestamp_s", "temperature"]
+        rows = valid_readings(batch).filter(~F.isnan("temperature")).select(*columns)
+        if batch_id > 0:
+            rows = rows.unionByName(spark.read.parquet(f"{last}/batch_id={batch_id - 1}").select(*columns))
+        write_batch(temperature_jumps(rows, degrees), alerts, batch_id)
+        write_batch(last_by(rows, ["sensor_id"], F.col("seq"), ["seq", "timestamp_s", "temperature"]), last, batch_id)
+
+    lines = landing_stream(spark, landing, READING_LINE_SCHEMA, max_files_per_trigger)
+    return lines.writeStream.option("checkpointLocation", f"{base.rstrip('/')}/ckpt_alerts").foreachBatch(deliver).trigger(availableNow=True).start()
+
+
+def start_sliding_windows(spark: SparkSession, landing: str, base: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Closed processing-time windows, appended to ``<base>/sliding`` when the arrival
+    clock passes their end. Lines that do not parse are left out here; :func:`start_tagging`
+    over the same landing folder puts them into the quarantine."""
+    lines = landing_stream(spark, landing, READING_LINE_SCHEMA, max_files_per_trigger)
+    return start_append(sliding_processing_windows(valid_readings(lines)), f"{base.rstrip('/')}/sliding", f"{base.rstrip('/')}/ckpt_sliding")
