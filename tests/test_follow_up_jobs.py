@@ -142,3 +142,26 @@ def test_relay_stream(spark, tmp_path):
     for _ in range(2):  # the second run resumes after the first and finds nothing new
         start_production_relay(spark, log, str(tmp_path / "ck"), lambda df: seen.extend(r.value for r in df.collect()), 1).awaitTermination()
     assert sorted(seen) == [bodies[0], bodies[2]]
+
+
+def test_live_relay_options():
+    """No broker here: only the options of the subscription and of the sink are checked."""
+    from unittest.mock import MagicMock
+
+    from sluice.streaming.app_events import live_app_events, to_topic
+
+    def options(start):
+        session = MagicMock()
+        reader = session.readStream.format.return_value
+        reader.option.return_value = reader
+        live_app_events(session, "broker:9092", **start)
+        return {c.args[0]: c.args[1] for c in reader.option.call_args_list}
+
+    assert options({})["startingOffsets"] == "earliest" and options({})["subscribe"] == "app-events,app-events-eu"
+    assert options({"offsets": '{"app-events":{"0":5}}'})["startingOffsets"] == '{"app-events":{"0":5}}'
+    assert options({"start_ms": 7})["startingTimestamp"] == "7"
+    rows = MagicMock()
+    writer = rows.select.return_value.write.format.return_value
+    writer.option.return_value = writer
+    to_topic("broker:9092")(rows)
+    assert ("topic", "kafkasink") in [c.args for c in writer.option.call_args_list] and writer.save.called
