@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import elements, evaluate_once, field, is_array, is_object, parse_fields, parse_marked, plain_text, unquote
+from sluice.functions.jsontext import (
+    elements, evaluate_once, is_array, is_nested, is_object, marked, marked_inner, marked_texts, parse_fields, plain_text, unquote,
+)
 from sluice.functions.timefmt import parse_utc_datetime, utc_text
 
-ACTION_FIELDS = ("userid", "item", "action", "times", "userinfo")
 USERINFO_FIELDS = ("name", "age", "gender")
 
 NOT_JSON = "not_json"
@@ -38,17 +39,19 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
     joined as ``[a,b]``), item_list (the texts of the item or of the array's elements),
     item_is_array, item_is_text (a JSON string), action, ctime (epoch ms) and event_time (timestamp)."""
     body = F.col("value").cast("string")
-    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_fields(body, ACTION_FIELDS).alias("_j"))
+    fields = parse_fields(body, ("userid", "action", "times"), typed=("item",), objects={"userinfo": USERINFO_FIELDS})
     # Each parse is its own column, computed once per row however often later expressions
     # use it.
-    staged = parsed.select("*", parse_marked(field(F.col("_j"), "userinfo"), USERINFO_FIELDS).alias("_info"))
-    texts = staged.select(
-        "*",
-        *[plain_text(field(F.col("_j"), n)).alias(f"_{n}") for n in ("userid", "item", "action", "times")],
-        *[plain_text(field(F.col("_info"), n)).alias(f"_{n}") for n in USERINFO_FIELDS],
-    )
-    age, gender = _int_field(F.col("_age")), _int_field(F.col("_gender"))
-    stamp = parse_utc_datetime(F.trim("_times"))
+    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), fields.alias("_j"))
+    j, info = F.col("_j"), F.col("_info")
+    parsed = parsed.select("*", marked_inner(j, "userinfo", USERINFO_FIELDS).alias("_info"))
+    own = ("userid", "item", "action", "times")
+    texts = [marked(j, n) for n in own] + [marked(info, n) for n in USERINFO_FIELDS]
+    parsed = parsed.select("*", marked_texts(texts, plain_text).alias("_texts"))
+    plain = [j.getField(n) for n in own] + [j.getField("userinfo").getField(n) for n in USERINFO_FIELDS]
+    texts = parsed.select("*", *[F.coalesce(p, F.col("_texts")[i]).alias(f"_{n}") for i, (n, p) in enumerate(zip((*own, *USERINFO_FIELDS), plain, strict=True))])
+    texts = texts.select("*", parse_utc_datetime(F.trim("_times")).alias("_stamp"))
+    age, gender, stamp = _int_field(F.col("_age")), _int_field(F.col("_gender")), F.col("_stamp")
     missing = F.greatest(*[F.col(f"_{n}").isNull() for n in ("userid", "item", "action", "times", *USERINFO_FIELDS)])
     reason = (
         F.when(~is_object(F.col("_body"), F.col("_j")), F.lit(NOT_JSON))
@@ -56,7 +59,8 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
         .when(age.isNull() | gender.isNull(), F.lit(BAD_NUMBER))
         .when(stamp.isNull(), F.lit(BAD_TIME))
     )
-    item = field(F.col("_j"), "item")
+    item, plain_item = marked(F.col("_j"), "item"), F.col("_j").getField("item")
+    array = F.coalesce(is_array(item), plain_item.startswith("["))
     out = texts.select(
         *[F.col(c) for c in keep],
         F.col("value"),
@@ -64,10 +68,10 @@ def parse_actions(messages: DataFrame, keep=("topic", "partition", "offset", "ti
         F.col("_name").alias("name"),
         age.alias("age"),
         gender.alias("gender"),
-        F.when(is_array(item), unquote(F.col("_item"))).otherwise(F.col("_item")).alias("items"),
-        F.when(is_array(item), elements(item)).otherwise(F.array("_item")).alias("item_list"),
-        (is_array(item)).alias("item_is_array"),
-        item.endswith("~").alias("item_is_text"),
+        F.when(array, unquote(F.col("_item"))).otherwise(F.col("_item")).alias("items"),
+        F.when(array, elements(item, plain_item)).otherwise(F.array("_item")).alias("item_list"),
+        array.alias("item_is_array"),
+        F.coalesce(item.endswith("~"), ~is_nested(plain_item)).alias("item_is_text"),
         F.col("_action").alias("action"),
         F.unix_millis(stamp).alias("ctime"),
         stamp.alias("event_time"),

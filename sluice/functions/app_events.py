@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import evaluate_once, field, is_object, json_text, parse_fields, parse_marked, plain_text, unquote
+from sluice.functions.jsontext import (
+    evaluate_once, has_object, is_object, json_text, marked, marked_inner, marked_texts, parse_fields, plain_text, quoted, unquote,
+)
 
-APP_EVENT_FIELDS = ("event", "project", "projects", "distinct_id", "properties", "time")
 VERSION = "$app_version"
 
 NOT_JSON = "not_json"
@@ -30,29 +31,35 @@ def parse_app_events(messages: DataFrame, keep=("topic", "partition", "offset"))
     """Add event, app_version, project, projects (JSON texts), their decoded forms
     (event_str, app_version_str, distinct_id) and ``reject_reason``."""
     body = F.col("value").cast("string")
-    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), parse_fields(body, APP_EVENT_FIELDS).alias("_j"))
-    properties = field(F.col("_j"), "properties")
-    staged = parsed.select("*", field(parse_marked(properties, [VERSION]), VERSION).alias("_version"))
-
-    def value(name: str) -> Column:
-        return field(F.col("_j"), name)
-
+    fields = parse_fields(body, ("distinct_id", "time"), typed=("event", "project", "projects"), objects={"properties": [VERSION]})
+    parsed = messages.select(*[F.col(c) for c in keep], F.col("value"), body.alias("_body"), fields.alias("_j"))
+    j = F.col("_j")
+    parsed = parsed.select("*", marked_inner(j, "properties", [VERSION]).alias("_inner"))
+    typed = [marked(j, n) for n in ("event", "project", "projects")] + [marked(F.col("_inner"), VERSION)]
+    texts = [typed[0], typed[3], marked(j, "distinct_id"), marked(j, "time")]
+    staged = parsed.select("*", marked_texts(typed, json_text).alias("_json"), marked_texts(texts, plain_text).alias("_texts"))
+    version = j.getField("properties").getField(VERSION)
+    event, project, projects, app_version = (
+        F.coalesce(F.col("_json")[i], quoted(p)) for i, p in enumerate([*[j.getField(n) for n in ("event", "project", "projects")], version])
+    )
+    event_str, version_str, device, time = (
+        F.coalesce(F.col("_texts")[i], p) for i, p in enumerate([j.getField("event"), version, j.getField("distinct_id"), j.getField("time")])
+    )
     reason = (
-        F.when(~is_object(F.col("_body"), F.col("_j")), F.lit(NOT_JSON))
-        .when(properties.isNull(), F.lit(MISSING_PROPERTIES))
-        .when(value("project").isNull(), F.lit(MISSING_PROJECT))
+        F.when(~is_object(F.col("_body"), j), F.lit(NOT_JSON))
+        .when(~has_object(j, "properties"), F.lit(MISSING_PROPERTIES))
+        .when(project.isNull(), F.lit(MISSING_PROJECT))
     )
-    time = plain_text(value("time"))
     out = staged.select(
         *[F.col(c) for c in keep],
         F.col("value"),
-        json_text(value("event")).alias("event"),
-        json_text(F.col("_version")).alias("app_version"),
-        unquote(json_text(value("project"))).alias("project"),
-        json_text(value("projects")).alias("projects"),
-        plain_text(value("event")).alias("event_str"),
-        plain_text(F.col("_version")).alias("app_version_str"),
-        plain_text(value("distinct_id")).alias("distinct_id"),
+        event.alias("event"),
+        app_version.alias("app_version"),
+        unquote(project).alias("project"),
+        projects.alias("projects"),
+        event_str.alias("event_str"),
+        version_str.alias("app_version_str"),
+        device.alias("distinct_id"),
         F.when(time.rlike(r"^-?[0-9]+\z"), time.try_cast("long")).alias("event_ms"),
         reason.alias("reject_reason"),
     )

@@ -1,16 +1,22 @@
 """JSON message bodies: object checks, field types and field texts.
 
 Spark's JSON readers rewrite numbers (``1.10`` becomes ``1.1``) and, read as strings, do not
-tell the string ``"[a]"`` from an array. :func:`parse_fields` therefore marks every value
-before the parse: a string gets a tilde at its end (``"a~"``), and a bare number, ``true``,
-``false`` or ``null`` becomes a string with a tilde in front (``"~1.10"``). The other
-functions take such a marked field and answer what it was. A corrupt-record column marks
-bodies that are not one JSON object.
+tell the string ``"[a]"`` from an array. Where that matters, :func:`parse_fields` marks every
+value before the parse: a string gets a tilde at its end (``"a~"``), and a bare number, ``true``,
+``false`` or ``null`` becomes a string with a tilde in front (``"~1.10"``). Few bodies need it;
+the others are parsed as they are. So each value is in one of two fields: :func:`marked` gives the
+marked one, and the field of the key's own name the plain one.
+
+Every body is parsed with one more key, put in front of its last brace: the key is found at
+the top only if that brace closes the whole body.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,38 +38,24 @@ STRICT_JSON = {
 }
 
 
+#: The key that shows where an object ends.
+END = "~end"
+
+
+def _with_end(body: Column) -> Column:
+    return F.regexp_replace(body, r"\}[ \t\r\n]*+\z", f',"{END}":true}}')
+
+
 def parse_object(body: Column, ddl: str) -> Column:
-    """``from_json`` of ``body`` with the ``ddl`` fields plus a corrupt-record marker."""
-    return F.from_json(body, f"{ddl}, {CORRUPT} string", STRICT_JSON)
+    """``from_json`` of ``body`` with the ``ddl`` fields, for :func:`is_object`."""
+    return F.from_json(_with_end(body), f"{ddl}, `{END}` boolean, {CORRUPT} string", STRICT_JSON)
 
 
 def is_object(body: Column, parsed: Column) -> Column:
     """True when ``body`` is one JSON object (``parsed`` is :func:`parse_object` of it)."""
-    # Spark's reader stops after the first complete value, so text after the object is
-    # checked here: with string literals blanked, brackets must balance, and a closing
-    # bracket may only be followed by a comma, a closing bracket or the end. A comma after
-    # a closing brace could still separate two top-level objects; only those bodies are
-    # parsed again inside brackets, which must give exactly one element.
-    # (possessive loops: long strings neither backtrack nor deepen the regex stack)
-    bare = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
-
-    def count(ch: str) -> Column:
-        return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
-
-    balanced = (count("{") == count("}")) & (count("[") == count("]"))
-    clean_tail = ~bare.rlike(r"[}\]][ \t\r\n]*[^,}\] \t\r\n]")
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
-    single = F.when(bare.rlike(r"\}[ \t\r\n]*,"), F.coalesce(F.size(wrapped) == 1, F.lit(False))).otherwise(F.lit(True))
-    return (
-        body.isNotNull()
-        & body.rlike(r"^[ \t\r\n]*\{")
-        & body.rlike(r"\}[ \t\r\n]*\z")
-        & parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-        & balanced
-        & clean_tail
-        & single
-    )
+    whole = parsed.getField(END) & parsed.getField(CORRUPT).isNull() & body.rlike(r"^[ \t\r\n]*+\{")
+    # an empty object has no place for one more key after a comma
+    return F.coalesce(whole, F.lit(False)) | F.coalesce(body.rlike(r"^[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z"), F.lit(False))
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -86,25 +78,82 @@ _VALUES = (
 )
 
 
-def parse_fields(body: Column, names: Sequence[str]) -> Column:
-    """The fields ``names`` of a JSON object, marked, for :func:`field`; also fits
-    :func:`is_object`."""
+def _mark(text: Column) -> Column:
     # a pattern's unused group is empty, so one replacement serves both kinds of value
-    return _parse(F.regexp_replace(body, _VALUES, '"$1~$2"'), names)
+    return F.regexp_replace(text, _VALUES, '"$1~$2"')
+
+
+def _needs_marks(body: Column, typed: Sequence[str], bare: Sequence[str], objects: Sequence[str]) -> Column:
+    """True for a body that a plain parse may not read exactly: one with an escape, a number
+    with a fraction or exponent, a string that begins like an array or object, a text that
+    ends like a marked key, a bare value under a ``typed`` key, a string under a ``bare`` one,
+    or anything but an object under an ``objects`` key."""
+    s = r"[ \t\r\n]*+"
+    tests = [rf':{s}"[\[{{]', r"[:,\[ \t\r\n](?:-0|-?+[0-9]++[.eE])"]
+    for names, other in ((typed, r'[^"\[{]'), (bare, '"'), (objects, r"[^{]")):
+        if names:
+            tests.append(rf'"(?:{"|".join(re.escape(n) for n in names)})"{s}:{s}{other}')
+    # one pattern after the other is faster than one with alternatives
+    return reduce(or_, (body.rlike(t) for t in tests), body.contains("\\") | body.contains('~"'))
+
+
+def parse_fields(
+    body: Column, names: Sequence[str], typed: Sequence[str] = (), bare: Sequence[str] = (), objects: Mapping[str, Sequence[str]] | None = None
+) -> Column:
+    """The fields of a JSON object, plain or marked, for :func:`is_object` and the functions below.
+
+    A bare value is told from a string only under the keys ``typed`` (mostly strings) and
+    ``bare`` (mostly numbers), not under ``names``. ``objects`` gives the keys that hold an
+    object, and the keys wanted from it."""
+    objects = objects or {}
+    parts = [f"`{n}` string, `{n}~` string" for n in (*names, *typed, *bare)]
+    parts += [f"`{n}` struct<{', '.join(f'`{k}`: string' for k in inner)}>, `{n}~` string" for n, inner in objects.items()]
+    typed = [*typed, *[k for inner in objects.values() for k in inner]]
+    return parse_object(F.when(_needs_marks(body, typed, bare, list(objects)), _mark(body)).otherwise(body), ", ".join(parts))
+
+
+def marked(parsed: Column, name: str) -> Column:
+    """A marked field; null when the key is missing or the body was parsed as it is."""
+    return parsed.getField(f"{name}~")
 
 
-def _parse(marked: Column, names: Sequence[str]) -> Column:
-    return parse_object(marked, ", ".join(f"`{n}~` string" for n in names))
+def marked_inner(parsed: Column, name: str, keys: Sequence[str]) -> Column:
+    """The marked fields ``keys`` of the marked object under ``name``, for :func:`marked`."""
+    v = marked(parsed, name)
+    return F.when(v.startswith("{") & ~v.endswith("~"), F.from_json(v, ", ".join(f"`{k}~` string" for k in keys), STRICT_JSON))
 
 
-def parse_marked(marked: Column, names: Sequence[str]) -> Column:
-    """:func:`parse_fields` of a marked field; null when that is no object."""
-    return F.when(marked.rlike(r"^[ \t\r\n]*\{") & ~marked.endswith("~"), _parse(marked, names))
+def marked_texts(fields: Sequence[Column], text: Callable[[Column], Column]) -> Column:
+    """``text`` of each marked field as one array, null for a body that was parsed as it is."""
+    return F.when(F.coalesce(*fields).isNotNull(), F.transform(F.array(*fields), text))
 
 
-def field(parsed: Column, name: str) -> Column:
-    """A marked field; SQL null when the key is missing."""
-    return parsed.getField(f"{name}~")
+def has_object(parsed: Column, name: str) -> Column:
+    """True when the key of an object is there, whatever it holds."""
+    return marked(parsed, name).isNotNull() | parsed.getField(name).isNotNull()
+
+
+def is_nested(plain: Column) -> Column:
+    """True for the text of an array or object in a body that was parsed as it is."""
+    return plain.startswith("[") | plain.startswith("{")
+
+
+def quoted(plain: Column) -> Column:
+    """:func:`json_text` of a ``typed`` field in a body that was parsed as it is. Such bodies
+    hold no escapes, so a string needs none either."""
+    return F.when(is_nested(plain), plain).otherwise(F.concat(F.lit('"'), plain, F.lit('"')))
+
+
+def string_field(parsed: Column, name: str) -> Column:
+    """The text of a ``typed`` field that is a JSON string; null for any other value."""
+    v, plain = marked(parsed, name), parsed.getField(name)
+    return F.coalesce(F.when(v.endswith("~"), F.left(v, F.length(v) - 1)), F.when(~is_nested(plain), plain))
+
+
+def bare_field(parsed: Column, name: str) -> Column:
+    """The text of a ``bare`` field that is no string, array or object; null for these."""
+    v, plain = marked(parsed, name), parsed.getField(name)
+    return F.coalesce(F.when(v.startswith("~") & ~v.endswith("~"), F.substr(v, F.lit(2))), F.when(~is_nested(plain), plain))
 
 
 def is_array(v: Column) -> Column:
@@ -125,9 +174,10 @@ def plain_text(v: Column) -> Column:
     return F.when(v.endswith("~"), F.left(v, F.length(v) - 1)).when(v != "~null", json_text(v))
 
 
-def elements(v: Column) -> Column:
-    """The texts of a marked array's elements."""
-    return F.transform(F.from_json(v, "array<string>"), plain_text)
+def elements(v: Column, plain: Column) -> Column:
+    """The texts of an array's elements, from the marked field or the plain one."""
+    found = F.from_json(F.coalesce(v, plain), "array<string>")
+    return F.transform(found, lambda e: F.when(v.isNotNull(), plain_text(e)).otherwise(e))
 
 
 def unquote(text: Column) -> Column:

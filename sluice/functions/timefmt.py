@@ -60,11 +60,8 @@ def utc_day(epoch_millis: Column) -> Column:
 def parse_utc_datetime(text: Column) -> Column:
     """A strict ``yyyy-MM-dd HH:mm:ss`` in UTC to a timestamp; null when the text has
     another shape or names an impossible date (30 February) or time."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
-
-    ok = text.rlike(pattern) & (part(6) < 60)
-    stamp = F.call_function("try_make_timestamp", part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
-    return F.when(ok, stamp)
+    stamp = F.call_function("try_make_timestamp", part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"), stamp)

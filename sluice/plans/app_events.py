@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.app_events import parse_app_events, render_app_event
-from sluice.functions.jsontext import evaluate_once, field, is_object, parse_fields, parse_object
+from sluice.functions.jsontext import bare_field, evaluate_once, is_object, parse_fields, parse_object, string_field
 from sluice.functions.timefmt import parse_utc_datetime
 from sluice.functions.timefmt import utc_day
 from sluice.session import stored
@@ -107,21 +107,15 @@ def app_event_daily_devices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _json_string(name: str) -> Column:
-    """The text of a parsed field that is a JSON string; null for any other value."""
-    v = field(F.col("_j"), name)
-    return F.when(v.endswith("~"), F.left(v, F.length(v) - 1))
-
-
 def timed_events(messages: DataFrame) -> DataFrame:
     """(project, distinct_id, event, time) of every message that holds the first three as JSON
     strings and the time as a bare 64-bit integer."""
     body = text_value()
-    parsed = messages.select(body.alias("_body"), parse_fields(body, ("event", "project", "distinct_id", "time")).alias("_j"))
-    time = field(F.col("_j"), "time")
+    parsed = messages.select(body.alias("_body"), parse_fields(body, (), ("event", "project", "distinct_id"), ["time"]).alias("_j"))
+    time = bare_field(F.col("_j"), "time")
     rows = parsed.select(
-        *[_json_string(n).alias(n) for n in ("project", "distinct_id", "event")],
-        F.when(time.rlike(r"^~-?[0-9]+\z"), F.substr(time, F.lit(2)).try_cast("long")).alias("time"),
+        *[string_field(F.col("_j"), n).alias(n) for n in ("project", "distinct_id", "event")],
+        F.when(time.rlike(r"^-?[0-9]+\z"), time.try_cast("long")).alias("time"),
         is_object(F.col("_body"), F.col("_j")).alias("_object"),
     )
     return evaluate_once(rows).filter("_object").drop("_object").dropna()
@@ -148,8 +142,8 @@ def app_event_funnel(spark: SparkSession, root: str, events: Sequence[str] = FUN
 
 def of_project(messages: DataFrame, project: str = RELAYED_PROJECT) -> DataFrame:
     """Position and unchanged body of every message whose ``project`` is exactly this string."""
-    m = messages.withColumn("_text", text_value()).withColumn("_j", parse_fields(F.col("_text"), ("project",)))
-    wanted = F.coalesce(is_object(F.col("_text"), F.col("_j")) & (_json_string("project") == project), F.lit(False))
+    m = messages.withColumn("_text", text_value()).withColumn("_j", parse_fields(F.col("_text"), (), typed=("project",)))
+    wanted = F.coalesce(is_object(F.col("_text"), F.col("_j")) & (string_field(F.col("_j"), "project") == project), F.lit(False))
     return evaluate_once(m.select(*POSITION, F.col("_text").alias("value"), wanted.alias("_wanted"))).filter("_wanted").drop("_wanted")
 
 
