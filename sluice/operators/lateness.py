@@ -77,8 +77,11 @@ def _largest_before(readings: DataFrame, arrival_bucket: Column | None, bucket_s
 
 
 def _status(watermark: Column, end: Column, lateness_s: int) -> Column:
+    # a sum past the largest or smallest long is null: such an end lies after every watermark,
+    # and such a watermark before every end
+    closes = F.try_add(end, F.lit(lateness_s).cast("long"))
     return (
-        F.when(watermark.isNull() | (watermark < end), F.lit(ON_TIME))
-        .when(watermark < F.try_add(end, F.lit(lateness_s).cast("long")), F.lit(LATE))
+        F.when(watermark.isNull() | end.isNull() | (watermark < end), F.lit(ON_TIME))
+        .when(closes.isNull() | (watermark < closes), F.lit(LATE))
         .otherwise(F.lit(TOO_LATE))
     )

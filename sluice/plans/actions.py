@@ -32,6 +32,8 @@ ARRIVAL_BUCKET_S = 60
 EVENT_BUCKET_S = 60
 
 STORE_COLUMNS = ("userid", "name", "age", "gender", "items", "action", "ctime", "utime")
+#: Types of the text columns while a batch waits to be copied into the table.
+STORE_TYPES = "userid VARCHAR(4000), name VARCHAR(4000), items VARCHAR(4000), action VARCHAR(4000), utime VARCHAR(40)"
 
 
 def _clock(clock_epoch_s: int | None):
@@ -131,10 +133,10 @@ def user_sessions(spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S) ->
 
 
 def _buys_with_previous(spark: SparkSession, root: str) -> DataFrame:
-    """Every accepted buy of a single item, with the item the same user bought right before."""
+    """Every accepted buy of a single item (a JSON string), with the item the same user bought right before."""
     buys = (
         common.distinct_actions(spark, root)
-        .filter((F.col("action") == "buy") & ~F.col("item_is_array"))
+        .filter((F.col("action") == "buy") & F.col("item_is_text"))
         .select("userid", "ctime", F.col("items").alias("item"))
     )
     buys = with_hot_key_widths(buys, ["userid"], "ctime", EVENT_BUCKET_S * 1000)

@@ -6,13 +6,19 @@ runs one set-based statement in the database: standard ``MERGE`` or MySQL's
 ``INSERT ... ON DUPLICATE KEY UPDATE``. The target keeps each row's place in the arrival
 order in a text column of its own, and only a later row replaces it: neither a repeated
 batch nor an old message in a new batch can bring an older value back.
+
+A stream appends each micro-batch exactly once: the executors write its rows to a staging
+table, and one transaction both copies them and notes the batch in a ledger. A batch that
+comes again finds itself in the ledger; one whose transaction failed left nothing behind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,22 +49,36 @@ def merge_statement(table: str, staging: str, key: str, values: Sequence[str], v
     )
 
 
-def execute(df: DataFrame, url: str, statement: str, properties: Mapping[str, str] | None = None) -> None:
-    """Run one SQL statement against the database through the JVM's JDBC driver. Only the
-    statement text travels; the rows stay in the database."""
-    jvm = df.sparkSession.sparkContext._jvm
+@contextmanager
+def _connected(spark: SparkSession, url: str, properties: Mapping[str, str] | None):
+    jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in (properties or {}).items():
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        stmt = conn.createStatement()
-        stmt.executeUpdate(statement)
-        stmt.close()
+        yield conn
     finally:
         conn.close()
 
 
+def _run(conn, statement: str, *values) -> int:
+    prepared = conn.prepareStatement(statement)
+    try:
+        for i, v in enumerate(values, 1):
+            prepared.setObject(i, v)
+        return prepared.executeUpdate()
+    finally:
+        prepared.close()
+
+
+def execute(df: DataFrame, url: str, statement: str, properties: Mapping[str, str] | None = None) -> None:
+    """Run one SQL statement against the database through the JVM's JDBC driver. Only the
+    statement text travels; the rows stay in the database."""
+    with _connected(df.sparkSession, url, properties) as conn:
+        _run(conn, statement)
+
+
 def upsert(
     df: DataFrame,
     url: str,
@@ -96,3 +116,59 @@ def append(df: DataFrame, url: str, table: str, columns: Sequence[str], properti
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+#: Table with the last batch that each job delivered.
+LEDGER = "delivered_batches"
+
+
+def _last_delivered(conn, ledger: str, job: str) -> int:
+    """The job's last batch, -1 before the first. Makes the ledger and the job's row if missing."""
+    try:
+        _run(conn, f"UPDATE {ledger} SET batch_id = batch_id WHERE 1 = 0")
+    except Py4JJavaError:
+        _run(conn, f"CREATE TABLE {ledger} (job VARCHAR(255) NOT NULL PRIMARY KEY, batch_id BIGINT NOT NULL)")
+    query = conn.prepareStatement(f"SELECT batch_id FROM {ledger} WHERE job = ?")
+    try:
+        query.setString(1, job)
+        found = query.executeQuery()
+        if found.next():
+            return found.getLong(1)
+    finally:
+        query.close()
+    _run(conn, f"INSERT INTO {ledger} (job, batch_id) VALUES (?, -1)", job)
+    return -1
+
+
+def append_once(
+    df: DataFrame, url: str, table: str, columns: Sequence[str], job: str, batch_id: int, properties: Mapping[str, str] | None = None,
+    column_types: str | None = None, dialect: str = "standard", ledger: str = LEDGER,
+) -> bool:
+    """Append the rows of micro-batch ``batch_id`` of ``job``, in the table's column order; False
+    when the table holds them already. Batches of one job must come in the order of their IDs,
+    as a streaming query delivers them. A job that starts over with a new checkpoint needs a new
+    name. ``<table>_staging`` is overwritten."""
+    spark = df.sparkSession
+    with _connected(spark, url, properties) as conn:
+        if _last_delivered(conn, ledger, job) >= batch_id:
+            return False
+    staging = f"{table}_staging"
+    writer = df.select(*columns).write.format("jdbc").option("url", url).option("dbtable", staging).mode("overwrite")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+    quote = "`" if dialect == "mysql" else '"'
+    staged = ", ".join(f"{quote}{c}{quote}" for c in columns)
+    with _connected(spark, url, properties) as conn:
+        conn.setAutoCommit(False)
+        try:
+            new = _run(conn, f"UPDATE {ledger} SET batch_id = ? WHERE job = ? AND batch_id < ?", batch_id, job, batch_id) == 1
+            if new:
+                _run(conn, f"INSERT INTO {table} ({', '.join(columns)}) SELECT {staged} FROM {staging}")
+            conn.commit()
+            return new
+        except Py4JJavaError:
+            conn.rollback()
+            raise

@@ -159,13 +159,16 @@ def start_actions_to_store(
     clock_epoch_s: int | None = None,
     properties: dict | None = None,
     max_files_per_trigger: int | None = None,
+    job: str = "user_actions",
+    dialect: str = "standard",
 ) -> StreamingQuery:
     """Flatten user actions from the topic and append them to the SQL table in its column
-    order, quarantining rejected messages. Event time is ctime with a 3 s watermark; with
+    order, each exactly once, quarantining rejected messages. ``job`` names the stream in the
+    table's ledger of delivered batches; a new checkpoint needs a new name. Event time is ctime with a 3 s watermark; with
     several partitions the watermark follows the most advanced one, so an idle partition
     never holds it back."""
     from sluice.functions.actions import parse_actions, utime_text
-    from sluice.plans.actions import STORE_COLUMNS
+    from sluice.plans.actions import STORE_COLUMNS, STORE_TYPES
     from sluice.sinks import jdbc
 
     clock = F.unix_seconds(F.current_timestamp()) if clock_epoch_s is None else F.lit(clock_epoch_s).cast("long")
@@ -181,7 +184,8 @@ def start_actions_to_store(
                 rejects,
                 batch_id,
             )
-            jdbc.append(batch.filter(F.col("reject_reason").isNull()), url, table, list(STORE_COLUMNS), properties)
+            rows = batch.filter(F.col("reject_reason").isNull())
+            jdbc.append_once(rows, url, table, list(STORE_COLUMNS), job, batch_id, properties, STORE_TYPES, dialect)
         finally:
             batch.unpersist()
 

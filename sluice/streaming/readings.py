@@ -24,12 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.readings import parse_readings, valid_readings
 from sluice.functions.timefmt import seconds_to_timestamp
+from sluice.operators.intervals import merged_start
 from sluice.operators.lateness import TOO_LATE, late_status, session_status
 from sluice.operators.windows import gapped_sliding_start
 from sluice.operators.latest import last_by
 from sluice.operators.windows import min_and_last
+from sluice.operators.sequence import bucket_of
 from sluice.plans.readings import temperature_jumps
 from sluice.sinks.keyed import read_all, read_latest, read_versions, write_batch, write_batch_once
+from sluice.streaming.closing import CLOSED, finish, start_closing
 from sluice.streaming.common import READING_LINE_SCHEMA, landing_stream
 
 WINDOW = "3 seconds"
@@ -186,14 +189,49 @@ def start_session_tagging(spark: SparkSession, landing: str, base: str, max_file
     return start_tagging(spark, landing, base, max_files_per_trigger, session_status)
 
 
-def start_sessions(spark: SparkSession, base: str, gap_s: int = 5) -> StreamingQuery:
-    """Sessions of the readings that :func:`start_session_tagging` accepted, appended to
-    ``<base>/sessions`` once no acceptable reading can join them. An accepted reading can lie
-    delay, gap and lateness behind the newest one, and can extend a session one gap older."""
+def start_sessions(spark: SparkSession, base: str, gap_s: int = 5, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Sessions of the readings that :func:`start_session_tagging` accepted, each written to
+    ``<base>/sessions`` once no acceptable reading can join it. An accepted reading can lie
+    delay, gap and lateness behind the newest one. :func:`finish_sessions` closes the last ones."""
     schema = "seq bigint, sensor_id string, timestamp_s bigint, temperature double, status string, event_time timestamp"
-    accepted = spark.readStream.schema(schema).parquet(outputs(base)["accepted"])
-    sessions = session_windows(accepted, gap_s, DELAY_S + LATENESS_S + gap_s)
-    return start_append(sessions, f"{base.rstrip('/')}/sessions", f"{base.rstrip('/')}/ckpt_sessions")
+    accepted = landing_stream(spark, outputs(base)["accepted"], schema, max_files_per_trigger)
+    columns = ["sensor_id", "session_start", "session_end", "rows", "min_temperature", "last_timestamp", "last_seq", "newest"]
+
+    def merge(batch: DataFrame, carried: DataFrame | None, batch_id: int) -> DataFrame:
+        t = F.col("timestamp_s")
+        rows = batch.select(
+            "sensor_id", t.alias("session_start"), F.coalesce(F.try_add(t, F.lit(gap_s)), t).alias("session_end"), F.lit(1).cast("long").alias("rows"),
+            F.col("temperature").alias("min_temperature"), t.alias("last_timestamp"), F.col("seq").alias("last_seq"), t.alias("newest"),
+        )
+        if carried is not None:
+            rows = rows.unionByName(carried.select(*columns))
+        newest = rows.agg(F.max("newest")).first()[0]
+        # ends already hold the gap, so a session joins the next one if they touch
+        placed = merged_start(rows, ["sensor_id"], "session_start", "session_end", 0, bucket_of(F.col("session_start"), 60), "start")
+        latest = F.max(F.struct("last_seq", "last_timestamp"))
+        merged = placed.groupBy("sensor_id", F.col("start").alias("session_start")).agg(
+            F.max("session_end").alias("session_end"), F.sum("rows").alias("rows"), F.min("min_temperature").alias("min_temperature"), latest.alias("_last")
+        )
+        return merged.select(
+            *columns[:5], "_last.last_timestamp", "_last.last_seq", F.lit(newest).cast("long").alias("newest"),
+            (F.col("session_end") <= F.lit(newest).cast("long") - (DELAY_S + gap_s + LATENESS_S)).alias(CLOSED),
+        )
+
+    return start_closing(accepted, _sessions_table(base), f"{base.rstrip('/')}/ckpt_sessions", merge)
+
+
+def _sessions_table(base: str) -> str:
+    return f"{base.rstrip('/')}/sessions"
+
+
+def finish_sessions(spark: SparkSession, base: str) -> None:
+    """Write the sessions still open when the input ends. A stream that goes on merges them."""
+    finish(spark, _sessions_table(base))
+
+
+def emitted_sessions(spark: SparkSession, base: str) -> DataFrame | None:
+    sessions = read_all(spark, _sessions_table(base))
+    return None if sessions is None else sessions.drop("last_seq", "newest")
 
 
 def start_jump_alerts(spark: SparkSession, landing: str, base: str, degrees: float = 5.0, max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -213,9 +251,55 @@ def start_jump_alerts(spark: SparkSession, landing: str, base: str, degrees: flo
     return lines.writeStream.option("checkpointLocation", f"{base.rstrip('/')}/ckpt_alerts").foreachBatch(deliver).trigger(availableNow=True).start()
 
 
-def start_sliding_windows(spark: SparkSession, landing: str, base: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Closed processing-time windows, appended to ``<base>/sliding`` when the arrival
-    clock passes their end. Lines that do not parse are left out here; :func:`start_tagging`
-    over the same landing folder puts them into the quarantine."""
+def start_sliding_windows(
+    spark: SparkSession, landing: str, base: str, max_files_per_trigger: int | None = None, size_ms: int = 3000, slide_ms: int = 5000
+) -> StreamingQuery:
+    """Processing-time windows of the arrival clock, written to ``<base>/sliding`` when the clock
+    passes their end. No row is late: where the clock runs backwards into a closed window, the
+    corrected row replaces the earlier one. :func:`finish_sliding_windows` closes the last ones.
+    Lines that do not parse go to ``<base>/sliding_rejects``."""
+    table, keys = _sliding_table(base), ["sensor_id", "window_start"]
+    columns = [*keys, "min_temperature", "last_timestamp", "last_seq", "clock_ms"]
+
+    def merge(batch: DataFrame, carried: DataFrame | None, batch_id: int) -> DataFrame:
+        parsed = parse_readings(batch, "line", keep=("seq", "arrived_at", "line"))
+        rejects = parsed.filter(F.col("reject_reason").isNotNull())
+        write_batch(rejects.select("seq", "line", F.col("reject_reason").alias("reason")), f"{table}_rejects", batch_id)
+        clock = F.unix_millis("arrived_at")
+        new = parsed.filter(F.col("reject_reason").isNull()).select(
+            "sensor_id", gapped_sliding_start(clock, size_ms, slide_ms).alias("window_start"), F.col("temperature").alias("min_temperature"),
+            F.col("timestamp_s").alias("last_timestamp"), F.col("seq").alias("last_seq"), clock.alias("clock_ms"),
+        )
+        times = new if carried is None else new.unionByName(carried.select(*columns))
+        now = times.agg(F.max("clock_ms")).first()[0]
+        rows = times.filter(F.col("window_start").isNotNull())
+        written = read_versions(spark, table)
+        if written is not None:
+            before = written.filter(F.col("batch_id") < batch_id)
+            rows = rows.unionByName(before.join(new.select(*keys).distinct(), keys, "left_semi").select(*columns))
+        merged = rows.groupBy(*keys).agg(F.min("min_temperature").alias("min_temperature"), F.max(F.struct("last_seq", "last_timestamp")).alias("_last"))
+        return merged.select(
+            *keys, "min_temperature", "_last.last_timestamp", "_last.last_seq", F.lit(now).cast("long").alias("clock_ms"),
+            (F.col("window_start") + size_ms <= F.lit(now).cast("long")).alias(CLOSED),
+        )
+
     lines = landing_stream(spark, landing, READING_LINE_SCHEMA, max_files_per_trigger)
-    return start_append(sliding_processing_windows(valid_readings(lines)), f"{base.rstrip('/')}/sliding", f"{base.rstrip('/')}/ckpt_sliding")
+    return start_closing(lines, table, f"{base.rstrip('/')}/ckpt_sliding", merge)
+
+
+def _sliding_table(base: str) -> str:
+    return f"{base.rstrip('/')}/sliding"
+
+
+def finish_sliding_windows(spark: SparkSession, base: str) -> None:
+    """Write the windows still open when the input ends. A stream that goes on corrects them."""
+    finish(spark, _sliding_table(base))
+
+
+def emitted_sliding_windows(spark: SparkSession, base: str, size_ms: int = 3000) -> DataFrame | None:
+    """The newest row of every closed window."""
+    rows = read_latest(spark, _sliding_table(base), ["sensor_id", "window_start"])
+    start = F.col("window_start")
+    return rows if rows is None else rows.select(
+        "sensor_id", F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + size_ms).alias("window_end"), "min_temperature", "last_timestamp"
+    )

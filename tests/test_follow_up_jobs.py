@@ -127,10 +127,12 @@ def test_jump_and_session_streams_match_the_reports(spark, tmp_path, root):
     assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, readings.reading_jump_alerts(spark, root).collect()))
     stream.start_session_tagging(spark, land, base, 1).awaitTermination()
     stream.start_sessions(spark, base).awaitTermination()
-    got = set(map(tuple, spark.read.parquet(f"{base}/sessions").collect()))
+    got = set(map(tuple, stream.emitted_sessions(spark, base).collect()))
     expected = set(map(tuple, readings.reading_session_window_stream(spark, root).collect()))
-    # sessions that can still grow wait in the state
+    # sessions that can still grow wait in the state until the input ends
     assert got == {s for s in expected if s[2] <= t0 + 401 - 68} and len(got) > 2
+    stream.finish_sessions(spark, base)
+    assert sorted(map(tuple, stream.emitted_sessions(spark, base).collect())) == sorted(expected)
 
 
 def test_relay_stream(spark, tmp_path):
