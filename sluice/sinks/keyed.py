@@ -30,6 +30,14 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The newest version written at ``path``, also one without rows; None when there is none."""
+    jvm = spark.sparkContext._jvm
+    versions = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}=*")
+    found = versions.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(versions)
+    return max((int(f.getPath().getName().split("=")[1]) for f in found or []), default=None)
+
+
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Write version ``batch_id`` unless an earlier delivery of the batch committed it.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.sinks.keyed import read_versions, write_batch
+from sluice.sinks.keyed import last_batch, write_batch
 
 CLOSED = "_closed"
 
@@ -40,8 +40,6 @@ def start_closing(
 
 def finish(spark: SparkSession, results: str) -> None:
     """Emit the results that are still open, as the last batch."""
-    versions = read_versions(spark, f"{results}_open")
-    if versions is not None:
-        last = versions.agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            write_batch(spark.read.parquet(f"{results}_open/batch_id={last}"), results, last + 1)
+    last = last_batch(spark, f"{results}_open")
+    if last is not None:
+        write_batch(spark.read.parquet(f"{results}_open/batch_id={last}"), results, last + 1)
