@@ -131,6 +131,19 @@ def running_max(
     return joined.withColumn(out, F.greatest(F.col("_local_max"), F.col("_prior_max"))).drop(*drop)
 
 
+def running_sum(df: DataFrame, value: str, order: Sequence[str], bucket: Column, keys: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` up to and including
+    this one. ``order`` must be unique within a key, and ``bucket`` must not decrease with it."""
+    staged, sk = _surrogates(df.withColumn(BUCKET, bucket), keys)
+    parts = [*sk, BUCKET]
+    so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumn("_local_sum", F.sum(value).over(so_far))
+    earlier = Window.partitionBy(*sk).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    sums = local.groupBy(*parts).agg(F.sum(value).alias("_sum")).select(*parts, F.sum("_sum").over(earlier).alias("_prior_sum"))
+    total = F.col("_local_sum") + F.coalesce("_prior_sum", F.lit(0))
+    return local.join(sums, parts, "left").withColumn(out, total).drop("_local_sum", "_prior_sum", BUCKET, *sk)
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.app_events import parse_app_events, render_app_event
@@ -121,6 +121,32 @@ def timed_events(messages: DataFrame) -> DataFrame:
     return evaluate_once(rows).filter("_object").drop("_object").dropna()
 
 
+#: The first second of 2100, where device clocks are taken to be wrong.
+LAST_TIME_S = 4_102_444_800
+
+
+def app_device_retention(spark: SparkSession, root: str, period_s: int = 3600) -> DataFrame:
+    """Per project and period of first use, how many of its devices have an event in each later
+    period. Only distinct (device, period) rows are shuffled, so copies change nothing."""
+    body = text_value()
+    parsed = app_event_messages(spark, root).select(body.alias("_body"), parse_fields(body, (), ("project", "distinct_id"), ["time"]).alias("_j"))
+    j, time = F.col("_j"), bare_field(F.col("_j"), "time")
+    rows = evaluate_once(
+        parsed.select(
+            string_field(j, "project").alias("project"), string_field(j, "distinct_id").alias("distinct_id"),
+            F.when(is_object(F.col("_body"), j) & time.rlike(r"^-?[0-9]+\z"), time.try_cast("long")).alias("time"),
+        )
+    )
+    used = rows.filter(F.col("time").between(0, LAST_TIME_S * 1000 - 1)).dropna()
+    seen = stored(used.select("project", "distinct_id", F.floor(F.col("time") / (period_s * 1000)).alias("period")).distinct())
+    first = seen.groupBy("project", "distinct_id").agg(F.min("period").alias("cohort"))
+    back = seen.join(first, ["project", "distinct_id"]).groupBy("project", "cohort", (F.col("period") - F.col("cohort")).cast("int").alias("periods_later"))
+    size = F.first("devices").over(Window.partitionBy("project", "cohort").orderBy("periods_later"))
+    return back.agg(F.count(F.lit(1)).alias("devices")).select(
+        "project", F.timestamp_seconds(F.col("cohort") * period_s).alias("cohort_start"), "periods_later", "devices", (F.col("devices") / size).alias("share")
+    )
+
+
 def app_event_funnel(spark: SparkSession, root: str, events: Sequence[str] = FUNNEL) -> DataFrame:
     """Per project and step, the devices that went through the first ``events`` in order, each
     strictly later than the one before, and their share of the devices at step 1.

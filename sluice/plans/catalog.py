@@ -59,6 +59,7 @@ REPORTS: dict[str, Report] = {
     "reading_session_window": readings.reading_session_window,
     "reading_session_window_stream": readings.reading_session_window_stream,
     "reading_jump_alerts": readings.reading_jump_alerts,
+    "reading_regular_series": readings.reading_regular_series,
     # user actions
     "user_action_flatten": actions.user_action_flatten,
     "user_action_rejects": actions.user_action_rejects,
@@ -83,6 +84,7 @@ REPORTS: dict[str, Report] = {
     # app events
     "app_event_fields": app_events.app_event_fields,
     "app_event_funnel": app_events.app_event_funnel,
+    "app_device_retention": app_events.app_device_retention,
     "production_event_relay": app_events.production_event_relay,
     "app_event_rejects": app_events.app_event_rejects,
     "app_events_to_files": app_events.app_events_to_files,
@@ -95,6 +97,8 @@ REPORTS: dict[str, Report] = {
     "order_money_by_zone": orders.order_money_by_zone,
     "order_latest_state": orders.order_latest_state,
     "order_payment_timeouts": orders.order_payment_timeouts,
+    "order_search_documents": orders.order_search_documents,
+    "order_payment_journal": orders.order_payment_journal,
     "order_status_funnel": orders.order_status_funnel,
     "product_revenue_rank": orders.product_revenue_rank,
     "order_table_typed": orders.order_table_typed,

@@ -7,12 +7,13 @@ earliest arrival of each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import evaluate_once, is_object, parse_object
+from sluice.functions.jsontext import evaluate_once, is_object, marked, parse_fields, parse_object, plain_text, string_field
 from sluice.functions.orders import ORDER_COLUMNS, accepted_orders, parse_orders
 from sluice.operators.latest import last_by
+from sluice.operators.sequence import WIDTH, bucket_of, dense_index, running_sum, with_hot_key_widths
 from sluice.operators.topk import top_k_per_group
 from sluice.session import stored
 from sluice.sources import tables as T
@@ -169,3 +170,83 @@ def order_payment_timeouts(spark: SparkSession, root: str, limit_s: int = PAYMEN
     message of any order."""
     facts = stored(order_facts(accepted_orders(order_messages(spark, root))))
     return unpaid_orders(facts, facts.select(F.max("latest")).scalar(), limit_s)
+
+
+DOCUMENT_TEXTS = ("productName", "name", "zoneName")
+DOCUMENT_TIMES = {"created_at": "create", "paid_at": "pay", "refunded_at": "refund"}
+
+
+def _order_strings(messages: DataFrame, names: tuple[str, ...], *more: Column) -> DataFrame:
+    """The ``names`` that are JSON strings, of all messages with a string orderNo."""
+    body = text_value()
+    parsed = messages.select("value", "timestamp", "partition", "offset", body.alias("_body"), parse_fields(body, ("money",), typed=("orderNo", *names)).alias("_j"))
+    j = F.col("_j")
+    rows = parsed.select(
+        "value", "timestamp", "partition", "offset", is_object(F.col("_body"), j).alias("_object"),
+        *[string_field(j, n).alias(n) for n in ("orderNo", *names)], *more,
+    )
+    return evaluate_once(rows).filter("_object and orderNo is not null").drop("_object")
+
+
+def document_parts(messages: DataFrame) -> DataFrame:
+    """Per order, what these messages know of its document: each text with its place in the
+    arrival order, and the earliest time of each kind of message. The larger text and the
+    smaller time of two parts are those of both together."""
+    rows = _order_strings(messages, ("type", *DOCUMENT_TEXTS))
+    place = [F.unix_micros("timestamp").alias("us"), "partition", "offset"]
+    return rows.groupBy("orderNo").agg(
+        *[F.max(F.when(F.col(n).isNotNull(), F.struct(*place, F.col(n).alias("text")))).alias(n) for n in DOCUMENT_TEXTS],
+        *[F.min(F.when(F.col("type") == kind, F.col("timestamp"))).alias(n) for n, kind in DOCUMENT_TIMES.items()],
+    )
+
+
+def joined_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("orderNo").agg(*[F.max(n).alias(n) for n in DOCUMENT_TEXTS], *[F.min(n).alias(n) for n in DOCUMENT_TIMES])
+
+
+def documents(parts: DataFrame) -> DataFrame:
+    return parts.select("orderNo", *[F.col(n)["text"].alias(n) for n in DOCUMENT_TEXTS], *DOCUMENT_TIMES)
+
+
+def order_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One search document per order, merged from all its messages."""
+    return documents(document_parts(order_messages(spark, root)))
+
+
+#: A JSON number, and the size below which an amount is booked.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+LARGEST_AMOUNT = 10**15
+JOURNAL_BUCKET_S = 3600
+
+
+def payments(messages: DataFrame) -> DataFrame:
+    """Each distinct payment and refund at its first arrival, with its signed ``amount``; null
+    where the message has no usable money."""
+    place = arrival_order()
+    first = messages.filter(F.col("value").isNotNull()).groupBy("value").agg(F.min(place).alias("_a")).select("value", "_a.*")
+    j = F.col("_j")
+    money = F.coalesce(plain_text(marked(j, "money")), j.getField("money")).alias("money")
+    rows = _order_strings(first, ("type", "zoneCode"), money).filter(F.col("type").isin("pay", "refund"))
+    small = F.abs(F.col("money").try_cast("decimal(38,18)")) < LARGEST_AMOUNT
+    amount = F.when(F.col("money").rlike(JSON_NUMBER) & small, F.col("money").try_cast("decimal(18,2)"))
+    return rows.withColumn("amount", F.when(F.col("type") == "pay", amount).otherwise(-amount).cast("decimal(18,2)"))
+
+
+def order_payment_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment and refund with an amount, numbered per zone in arrival order, and the
+    zone's balance after it."""
+    rows = payments(order_messages(spark, root)).filter(F.col("amount").isNotNull())
+    rows = stored(rows.select("zoneCode", "orderNo", "type", "timestamp", "partition", "offset", "amount"))
+    rows = with_hot_key_widths(rows.withColumn("_us", F.unix_micros("timestamp")), ["zoneCode"], "_us", JOURNAL_BUCKET_S * 1_000_000)
+    order, bucket = ["_us", "partition", "offset"], bucket_of(F.col("_us"), F.col(WIDTH))
+    placed = running_sum(dense_index(rows, order, bucket, "posting", ["zoneCode"]), "amount", order, bucket, ["zoneCode"], "balance")
+    return placed.select(
+        "zoneCode", (F.col("posting") + 1).alias("posting"), "orderNo", "type", F.col("timestamp").alias("posted_at"), "amount",
+        F.col("balance").cast("decimal(38,2)").alias("balance"),
+    )
+
+
+def payment_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of the journal: payments and refunds without a usable amount."""
+    rows = payments(order_messages(spark, root)).filter(F.col("amount").isNull())
+    return rows.select("timestamp", "partition", "offset", text_value().alias("value"))

@@ -221,3 +221,18 @@ def reading_session_window_stream(spark: SparkSession, root: str) -> DataFrame:
     own session could have closed for good (gap, delay and allowed lateness)."""
     r = session_status(common.readings(spark, root), SESSION_GAP_S, DELAY_S, LATENESS_S, arrival_bucket=_arrival_bucket())
     return _sessions(r.filter(F.col("status") != TOO_LATE).select("seq", "sensor_id", "timestamp_s", "temperature"))
+
+
+def reading_regular_series(spark: SparkSession, root: str, step_s: int = 10, hold_s: int = 60) -> DataFrame:
+    """All sensors on one grid of times: at each multiple of ``step_s``, a sensor's latest
+    reading at or before it, if that is less than ``hold_s`` old.
+
+    Of the readings between two grid times only the latest can ever show, so each sensor is
+    thinned out to one per step before these are spread over the times they hold for."""
+    t, wait = F.col("timestamp_s"), F.pmod(step_s - F.pmod(F.col("timestamp_s"), F.lit(step_s)), F.lit(step_s))
+    rows = common.readings(spark, root).filter(~F.isnan("temperature")).select("sensor_id", F.try_add(t, wait).alias("grid_s"), F.struct(t, "seq", "temperature").alias("r"))
+    thinned = rows.filter("grid_s is not null").groupBy("sensor_id", "grid_s").agg(F.max("r").alias("r"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(hold_s), F.lit(step_s)))
+    held = thinned.select("sensor_id", "r", "grid_s", later.alias("_later")).select("sensor_id", "r", F.try_add("grid_s", F.col("_later").cast("long")).alias("grid_s"))
+    held = held.filter(F.col("grid_s") - F.col("r.timestamp_s") < hold_s)
+    return held.groupBy("sensor_id", "grid_s").agg(F.max("r").alias("r")).select("sensor_id", "grid_s", "r.timestamp_s", "r.temperature")

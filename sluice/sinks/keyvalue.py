@@ -9,9 +9,12 @@ replace it; index documents append unless an ID column is given.
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,36 +63,52 @@ def write_hash(
     latest.select(field, "_v.value", "_v._order").foreachPartition(send)
 
 
+class RefusedDocuments(Exception):
+    """The index keeps refusing documents, and there is no quarantine for them."""
+
+
 def index_documents(
-    df: DataFrame,
-    index: str,
-    fields: Sequence[str],
-    client_factory: Callable[[], object],
-    doc_type: str | None = None,
-    id_col: str | None = None,
-    batch: int = 500,
+    df: DataFrame, index: str, fields: Sequence[str], client_factory: Callable[[], object], doc_type: str | None = None, id_col: str | None = None,
+    batch: int = 500, attempts: int = 5, pause_s: float = 1.0, quarantine: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Bulk-index one all-string document per row. Without ``id_col`` documents append."""
+    """Bulk-index one all-string document per row. Without ``id_col`` documents append.
+
+    The client's ``bulk(operations=...)`` answers for each document. Refused ones are sent again,
+    with a pause that doubles each time. What is still refused after ``attempts`` goes to
+    ``quarantine`` as (document, reason) rows, which it must write once; without a quarantine the
+    job fails, so that no document is lost unseen."""
     cols = [F.col(c).cast("string").alias(c) for c in fields]
     if id_col:
         cols.append(F.col(id_col).cast("string").alias("_id"))
-    docs = df.select(*cols)
 
-    def send(rows: Iterable) -> None:
+    def operations(row: dict) -> list[dict]:
+        target = {"_index": index} | ({"_type": doc_type} if doc_type else {}) | ({"_id": row["_id"]} if id_col else {})
+        return [{"index": target}, {k: row[k] for k in fields}]
+
+    def refused(client, rows: list[dict]) -> list[tuple[dict, str]]:
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(pause_s * 2 ** (attempt - 1))
+            items = client.bulk(operations=[o for r in rows for o in operations(r)])["items"]
+            answers = [next(iter(item.values())) for item in items]
+            left = [(r, json.dumps(a["error"])) for r, a in zip(rows, answers, strict=True) if a.get("error")]
+            if not left:
+                return []
+            rows = [r for r, _ in left]
+        return left
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         client = client_factory()
-        actions = []
-        for r in rows:
-            d = r.asDict()
-            action = {"_index": index, "_source": {k: d[k] for k in fields}}
-            if doc_type:
-                action["_type"] = doc_type
-            if "_id" in d:
-                action["_id"] = d["_id"]
-            actions.append(action)
-            if len(actions) >= batch:
-                client.bulk(actions)
-                actions = []
-        if actions:
-            client.bulk(actions)
-
-    docs.foreachPartition(send)
+        for b in batches:
+            for part in batched(b.to_pylist(), batch):
+                left = refused(client, list(part))
+                if left and quarantine is None:
+                    raise RefusedDocuments(f"{len(left)} documents, the first: {left[0][1]}")
+                texts = [json.dumps(r, ensure_ascii=False) for r, _ in left], [reason for _, reason in left]
+                yield pa.RecordBatch.from_arrays([pa.array(t, pa.string()) for t in texts], ["document", "reason"])
+
+    answers = df.select(*cols).mapInArrow(send, "document string, reason string")
+    if quarantine is None:
+        answers.foreach(lambda row: None)
+    else:
+        quarantine(answers)

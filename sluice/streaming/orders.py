@@ -7,7 +7,7 @@ the alert; a payment that is dated in time but arrives later withdraws it. State
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.orders import accepted_orders
-from sluice.plans.orders import PAYMENT_LIMIT_S
+from sluice.plans.orders import PAYMENT_LIMIT_S, document_parts, documents, joined_parts
+from sluice.sinks.keyed import read_versions, write_batch
+from sluice.sinks.keyvalue import index_documents
 from sluice.streaming.common import topic_stream
 
 ALERT = "orderNo string, created_us bigint, deadline_us bigint, productName string, zoneCode string, withdrawn boolean"
@@ -65,3 +67,31 @@ def start_payment_alerts(spark: SparkSession, log: str, path: str, checkpoint: s
         payment_alerts(orders).writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path)
     )
+
+
+def start_search_documents(
+    spark: SparkSession, log: str, base: str, client_factory: Callable[[], object], index: str = "orders", max_files_per_trigger: int | None = None,
+    **settings,
+) -> StreamingQuery:
+    """Keep one document per order in a search index, under its order number. A micro-batch sends
+    the documents of its own orders, merged with what earlier batches knew of them, so late and
+    repeated messages leave the same documents. Documents that the index keeps refusing go to
+    ``<base>/refused``. ``settings`` are those of :func:`sluice.sinks.keyvalue.index_documents`."""
+    known = f"{base.rstrip('/')}/parts"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        parts = document_parts(batch)
+        earlier = read_versions(spark, known)
+        if earlier is not None:
+            before = earlier.filter(F.col("batch_id") < batch_id).drop("batch_id")
+            parts = joined_parts(parts.unionByName(before.join(parts.select("orderNo"), "orderNo", "left_semi")))
+        write_batch(parts, known, batch_id)
+        rows = documents(spark.read.schema(parts.schema).parquet(f"{known}/batch_id={batch_id}"))
+        fields = [c for c in rows.columns if c != "orderNo"]
+        index_documents(
+            rows, index, ["orderNo", *fields], client_factory, id_col="orderNo",
+            quarantine=lambda refused: write_batch(refused, f"{base.rstrip('/')}/refused", batch_id), **settings,
+        )
+
+    stream = topic_stream(spark, log, max_files_per_trigger)
+    return stream.writeStream.option("checkpointLocation", f"{base.rstrip('/')}/checkpoint").foreachBatch(deliver).trigger(availableNow=True).start()

@@ -49,10 +49,12 @@ class FileClient:
     def execute(self):
         pass
 
-    def bulk(self, actions):
+    def bulk(self, operations):
+        pairs = list(zip(operations[::2], operations[1::2], strict=True))
         with open(self.path, "a") as f:
-            for a in actions:
-                f.write(json.dumps(["doc", a]) + "\n")
+            for action, source in pairs:
+                f.write(json.dumps(["doc", action["index"] | {"_source": source}]) + "\n")
+        return {"errors": False, "items": [{"index": {"status": 201}} for _ in pairs]}
 
 
 def _calls(folder):
