@@ -38,7 +38,9 @@ def _windows(docs: DataFrame, lines: int) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, lines: int = LINES) -> DataFrame:
     """``docs`` with ``text`` rewritten, and ``n_lines`` and ``n_removed`` added.
 
-    A line is cut when any window of ``lines`` lines around it stood earlier in the corpus.
+    A line is cut when any window of ``lines`` lines around it stood in an earlier document, or
+    earlier in its own; in the latter case the lines of the first place stay, also where a
+    passage overlaps its own repetition.
     Windows of blank lines only do not count, and documents of fewer lines stay as they are.
     Null texts stay null, with no lines. Rows that repeat both ID and text are one document:
     all copies get the same text.
@@ -50,12 +52,19 @@ def drop_repeated_lines(docs: DataFrame, lines: int = LINES) -> DataFrame:
         windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(F.col("first") != F.col("last")).drop("last")
     )
     side = F.broadcast(repeated) if repeated.count() <= REPEATED_BROADCAST else repeated
-    later = windows.join(side, ["h1", "h2"]).filter(~place.eqNullSafe(F.col("first")))
-    cuts = later.groupBy("doc_id", "_key").agg(F.collect_set("line").alias("_cuts"))
-    cuts = cuts.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_k"), "_cuts")
+    found = windows.join(side, ["h1", "h2"])
+    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_key") == F.col("first._key"))
+    first = own & (F.col("line") == F.col("first.line"))
+    kinds = {"_cuts": ~own, "_again": own & ~first, "_first": first}
+    cuts = found.groupBy("doc_id", "_key").agg(*[F.collect_set(F.when(c, F.col("line"))).alias(n) for n, c in kinds.items()])
+    cuts = cuts.filter(F.size("_cuts") + F.size("_again") > 0).select(F.col("doc_id").alias("_id"), F.col("_key").alias("_k"), *kinds)
     joined = keyed.join(cuts, keyed["doc_id"].eqNullSafe(cuts["_id"]) & (keyed["_key"] == cuts["_k"]), "left")
     text = _lines(F.col("text"))
-    covered = F.flatten(F.transform("_cuts", lambda i: F.sequence(i, i + lines - 1)))
+
+    def around(starts: str) -> Column:
+        return F.flatten(F.transform(starts, lambda i: F.sequence(i, i + lines - 1)))
+
+    covered = F.concat(around("_cuts"), F.array_except(around("_again"), around("_first")))
     # a set difference, so that long documents with many cuts stay linear
     kept = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), covered)
     joined = joined.withColumn("_kept", F.when(F.col("_cuts").isNotNull(), kept))

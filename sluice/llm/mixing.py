@@ -23,7 +23,8 @@ from sluice.session import stored
 WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET = 1.5
 MAX_EPOCHS = 2.0
-BUCKETS = 4096
+#: Buckets for each factor of e in the sampling keys.
+BUCKETS = 1024
 SOURCES_BROADCAST = 100_000
 SEED = 17
 
@@ -80,10 +81,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = B
     source is a source of its own. Repeated rows draw the same key and are taken alike. The
     result depends on the rows alone, not on their order or partitions.
     """
-    # uniform in (0, 1) when all qualities are 1, so equal steps of it are equal buckets
+    # buckets are steps of the key's logarithm: a quality only shifts it, so whatever the
+    # qualities are, no bucket holds more than 0.04% of a source's documents on average
     key = -F.log(draw()) / quality(F.col("text"))
     sized = docs.withColumn("size", count_words(F.col("text"))).withColumn("_key", key)
-    rows = stored(sized.select("source", "size", "_key", F.floor((1 - F.exp(-F.col("_key"))) * BUCKETS).cast("int").alias("bucket")))
+    rows = stored(sized.select("source", "size", "_key", F.floor(F.log("_key") * BUCKETS).cast("int").alias("bucket")))
 
     buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")))
     targets = stored(
@@ -117,7 +119,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = B
         last.join(reached, same(last, reached), "left").select(
             last["source"],
             # nothing taken inside the bucket: everything below the bucket's lower end is
-            F.coalesce(F.col("cut"), -F.log(1 - F.col("bucket") / BUCKETS)).alias("cut"),
+            F.coalesce(F.col("cut"), F.exp(F.col("bucket") / BUCKETS)).alias("cut"),
             F.col("cut").isNull().alias("open_cut"),
             (F.col("rest") - F.coalesce("upto", "below")).alias("gap"),
         )

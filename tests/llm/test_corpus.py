@@ -192,6 +192,19 @@ def test_repeated_lines_go_from_later_places(spark, clashing):
     assert lines.drop_repeated_lines(clashing).count() == clashing.count()
 
 
+def test_a_passage_that_overlaps_itself_keeps_its_first_place(spark):
+    texts = ["a\n" * 4 + "a", "x\ny\nx\ny\nx\ny", "b\na\na\na"]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: "a\na\na", 1: "x\ny\nx\ny", 2: "b"}
+
+
+def test_sources_without_letters_meet_their_targets(spark):
+    rng = random.Random(12)
+    many = [(i, " ".join(str(rng.randrange(9999)) for _ in range(rng.randrange(5, 60))), f"s{i % 12:02}") for i in range(1800)]
+    per = mixing.mix(spark.createDataFrame(many, SCHEMA)).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 0.01 * r.target for r in per.collect())
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(8)
     speech = {"aa": ["mora", "tilu", "senka", "pado"], "bb": ["grutz", "schwif", "krent", "blorg"]}  # two made-up languages
