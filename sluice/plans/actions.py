@@ -8,7 +8,7 @@ Jobs that follow the stream (lateness, the per-minute stream, the flatten) keep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.actions import ACTIONS, utime_text
@@ -192,13 +192,24 @@ def approx_distinct_users_per_item(spark: SparkSession, root: str, log_size: int
     return e.groupBy("item", "action").agg(F.hll_sketch_estimate(sketch).alias("users_approx"))
 
 
-def item_buys_sliding_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Buys and buyers per item in 1 h windows sliding every 10 min."""
+def item_buys_sliding_hour(spark: SparkSession, root: str, pane_s: int = 600, panes: int = 6) -> DataFrame:
+    """Buys and buyers per item in windows of ``panes`` times ``pane_s`` seconds that start every
+    ``pane_s`` seconds: one hour every 10 minutes.
+
+    Buys are counted once per pane, and only these counts are copied into windows. A buyer counts
+    in a window with the first of its panes in it, so a pane adds the buyer to the windows
+    that begin after the buyer's pane before it."""
     buys = _exploded_items(common.distinct_actions(spark, root).filter(F.col("action") == "buy"))
-    w = F.window("event_time", "1 hour", "10 minutes")
-    return buys.groupBy(w.alias("w"), "item").agg(
-        F.count(F.lit(1)).alias("buys"), F.countDistinct("userid").alias("buyers")
-    ).select(F.col("w.start").alias("window_start"), "item", "buys", "buyers")
+    pane = F.floor(F.col("ctime") / (pane_s * 1000))
+    per_buyer = buys.groupBy("item", "userid", pane.alias("pane")).agg(F.count(F.lit(1)).alias("buys"))
+    earlier = F.lag("pane").over(Window.partitionBy("item", "userid").orderBy("pane"))
+    new_in = F.least(F.col("pane") - F.coalesce(earlier, F.col("pane") - panes), F.lit(panes))
+    per_pane = per_buyer.withColumn("new_in", new_in).groupBy("item", "pane", "new_in").agg(F.sum("buys").alias("buys"), F.count(F.lit(1)).alias("buyers"))
+    copies = per_pane.select("*", F.explode(F.sequence(F.lit(0), F.lit(panes - 1))).alias("back"))
+    windows = copies.groupBy((F.col("pane") - F.col("back")).alias("window"), "item").agg(
+        F.sum("buys").alias("buys"), F.sum(F.when(F.col("back") < F.col("new_in"), F.col("buyers")).otherwise(0)).alias("buyers")
+    )
+    return windows.select(F.timestamp_seconds(F.col("window") * pane_s).alias("window_start"), "item", "buys", "buyers")
 
 
 def latest_user_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -309,3 +320,36 @@ def next_item_recommendations(spark: SparkSession, root: str, k: int = 5) -> Dat
     return last.join(best, last["last_item"] == best["from_item"]).select(
         "userid", "rank", "last_item", F.col("to_item").alias("item"), "transitions"
     )
+
+
+def _text_items(a: DataFrame) -> DataFrame:
+    """(userid, item) of string items and of each string in an item array."""
+    array = F.from_json(F.col("value").cast("string"), "item array<variant>")["item"]
+    texts = F.transform(F.filter(array, lambda v: F.schema_of_variant(v) == "STRING"), lambda v: v.cast("string"))
+    return a.select("userid", F.explode(F.when(F.col("item_is_array"), texts).when(F.col("item_is_text"), F.col("item_list"))).alias("item"))
+
+
+def similar_items(spark: SparkSession, root: str, k: int = 10, least_common: int = 2) -> DataFrame:
+    """Per item, the ``k`` items whose buyers overlap most with its own: those who bought both
+    over those who bought either, where at least ``least_common`` users bought both.
+
+    Copies of a message change nothing, so bodies are not compared. Items with fewer buyers than
+    that cannot have a similar item and are left out before items are paired."""
+    pairs = stored(_text_items(common.actions(spark, root).filter(F.col("action") == "buy")).distinct())
+    buyers = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("buyers")).filter(F.col("buyers") >= least_common)
+    bought = stored(pairs.join(buyers, "item"))
+    other = bought.select("userid", F.col("item").alias("other"), F.col("buyers").alias("other_buyers"))
+    both = bought.join(other, "userid").filter(F.col("item") < F.col("other")).groupBy("item", "buyers", "other", "other_buyers").agg(
+        F.count(F.lit(1)).alias("common_buyers")
+    ).filter(F.col("common_buyers") >= least_common)
+    similarity = F.col("common_buyers") / (F.col("buyers") + F.col("other_buyers") - F.col("common_buyers"))
+    ways = F.array(*[F.struct(F.col(a).alias("item"), F.col(b).alias("similar_item")) for a, b in (("item", "other"), ("other", "item"))])
+    rows = both.select("common_buyers", similarity.alias("similarity"), F.inline(ways))
+    ranked = top_k_per_group(rows, ["item"], k, [F.desc("similarity"), F.col("similar_item")])
+    return ranked.select("item", "rank", "similar_item", "common_buyers", "similarity")
+
+
+def write_lookup(rows: DataFrame, key: str, path: str) -> None:
+    """Write ``rows`` as a new table in which a reader finds one key in one file: files hold ranges of
+    the key, in order, so the others are skipped by their statistics."""
+    rows.repartitionByRange(key).sortWithinPartitions(key, "rank").write.parquet(path)

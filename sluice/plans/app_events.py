@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.app_events import parse_app_events, render_app_event
+from sluice.functions.jsonfields import count_fields
 from sluice.functions.jsontext import bare_field, evaluate_once, is_object, parse_fields, parse_object, string_field
 from sluice.functions.timefmt import parse_utc_datetime
 from sluice.functions.timefmt import utc_day
 from sluice.session import stored
 from sluice.sources import tables as T
+from sluice.sources.tables import read_table
 from sluice.sources.topics import offsets_at_time, read_topics, start_from, text_value
 
 APP_EVENT_TOPICS = ("app-events", "app-events-eu")
@@ -125,11 +127,11 @@ def timed_events(messages: DataFrame) -> DataFrame:
 LAST_TIME_S = 4_102_444_800
 
 
-def app_device_retention(spark: SparkSession, root: str, period_s: int = 3600) -> DataFrame:
-    """Per project and period of first use, how many of its devices have an event in each later
-    period. Only distinct (device, period) rows are shuffled, so copies change nothing."""
+def device_times(messages: DataFrame) -> DataFrame:
+    """(project, distinct_id, time) of every message that holds the first two as JSON strings and
+    the time as a bare integer, epoch milliseconds before 2100."""
     body = text_value()
-    parsed = app_event_messages(spark, root).select(body.alias("_body"), parse_fields(body, (), ("project", "distinct_id"), ["time"]).alias("_j"))
+    parsed = messages.select(body.alias("_body"), parse_fields(body, (), ("project", "distinct_id"), ["time"]).alias("_j"))
     j, time = F.col("_j"), bare_field(F.col("_j"), "time")
     rows = evaluate_once(
         parsed.select(
@@ -137,7 +139,13 @@ def app_device_retention(spark: SparkSession, root: str, period_s: int = 3600) -
             F.when(is_object(F.col("_body"), j) & time.rlike(r"^-?[0-9]+\z"), time.try_cast("long")).alias("time"),
         )
     )
-    used = rows.filter(F.col("time").between(0, LAST_TIME_S * 1000 - 1)).dropna()
+    return rows.filter(F.col("time").between(0, LAST_TIME_S * 1000 - 1)).dropna()
+
+
+def app_device_retention(spark: SparkSession, root: str, period_s: int = 3600) -> DataFrame:
+    """Per project and period of first use, how many of its devices have an event in each later
+    period. Only distinct (device, period) rows are shuffled, so copies change nothing."""
+    used = device_times(app_event_messages(spark, root))
     seen = stored(used.select("project", "distinct_id", F.floor(F.col("time") / (period_s * 1000)).alias("period")).distinct())
     first = seen.groupBy("project", "distinct_id").agg(F.min("period").alias("cohort"))
     back = seen.join(first, ["project", "distinct_id"]).groupBy("project", "cohort", (F.col("period") - F.col("cohort")).cast("int").alias("periods_later"))
@@ -147,6 +155,55 @@ def app_device_retention(spark: SparkSession, root: str, period_s: int = 3600) -
     )
 
 
+HOUR_MS = 3_600_000
+
+
+def app_online_peak(spark: SparkSession, root: str, online_ms: int = 300_000) -> DataFrame:
+    """Per project and UTC hour, the most devices online at one moment, and the first such moment.
+    A device is online for ``online_ms`` after each of its messages.
+
+    Messages of one device in one slice of that length always overlap, so a task sends on only
+    the first and last of them, however many a device has."""
+    device = ["project", "distinct_id"]
+    slices = device_times(app_event_messages(spark, root)).groupBy(*device, F.floor(F.col("time") / online_ms).alias("slice")).agg(
+        F.min("time").alias("first"), (F.max("time") + online_ms).alias("end")
+    )
+    by_slice = Window.partitionBy(*device).orderBy("slice")
+    spans = slices.select("project", "first", "end", F.lag("end").over(by_slice).alias("before"), F.lead("first").over(by_slice).alias("after"))
+    comes = F.when(F.coalesce(F.col("first") > F.col("before"), F.lit(True)), F.struct(F.col("first").alias("at"), F.lit(1).alias("change")))
+    goes = F.when(F.coalesce(F.col("after") > F.col("end"), F.lit(True)), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    changes = spans.select("project", F.inline(F.array_compact(F.array(comes, goes)))).groupBy("project", "at").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("hour", F.floor(F.col("at") / HOUR_MS))
+
+    by_hour = Window.partitionBy("project").orderBy("hour")
+    hours = changes.groupBy("project", "hour").agg(F.sum("change").alias("change")).select(
+        "project", F.col("hour").alias("_hour"), "change", F.sum("change").over(by_hour).alias("left"), F.lead("hour").over(by_hour).alias("next")
+    )
+    # an hour begins with the devices that the one before left online, also where none comes or goes
+    until = F.when(F.col("left") > 0, F.col("next") - 1).otherwise(F.col("_hour"))
+    opening = hours.select("*", F.explode(F.sequence("_hour", until)).alias("hour")).select(
+        "project", (F.col("hour") * HOUR_MS).alias("at"),
+        F.when(F.col("hour") == F.col("_hour"), F.col("left") - F.col("change")).otherwise(F.col("left")).alias("change"), "hour",
+    )
+    # changes of the same moment count together: the window's frame takes in equal times
+    online = F.sum("change").over(Window.partitionBy("project", "hour").orderBy("at"))
+    peaks = opening.unionByName(changes).select("project", "hour", F.struct(online.alias("devices"), (-F.col("at")).alias("at")).alias("moment"))
+    return peaks.groupBy("project", "hour").agg(F.max("moment").alias("peak")).filter("peak.devices > 0").select(
+        "project", F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
+        F.col("peak.devices").alias("peak_devices"), F.timestamp_millis(-F.col("peak.at")).alias("peak_at"),
+    )
+
+
+def app_event_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the app events of a topic carry, by path and JSON type: how many messages
+    hold it, their share of the topic's JSON objects, and when it was first and last seen."""
+    fields = stored(count_fields(read_table(spark, root, T.APP_EVENT_MESSAGES)))
+    objects = fields.filter(F.col("path") == "").select("topic", F.col("messages").alias("_objects"))
+    return fields.filter(F.col("path") != "").join(objects, "topic").select(
+        "topic", "path", "type", "messages", (F.col("messages") / F.col("_objects")).alias("share"), "first_seen", "last_seen"
+    )
+
+
 def app_event_funnel(spark: SparkSession, root: str, events: Sequence[str] = FUNNEL) -> DataFrame:
     """Per project and step, the devices that went through the first ``events`` in order, each
     strictly later than the one before, and their share of the devices at step 1.

@@ -71,6 +71,7 @@ REPORTS: dict[str, Report] = {
     "action_message_dedup": actions.action_message_dedup,
     "item_funnel": actions.item_funnel,
     "next_item_recommendations": actions.next_item_recommendations,
+    "similar_items": actions.similar_items,
     "top_items_by_buyers": actions.top_items_by_buyers,
     "user_daily_activity": actions.user_daily_activity,
     "user_sessions": actions.user_sessions,
@@ -85,6 +86,8 @@ REPORTS: dict[str, Report] = {
     "app_event_fields": app_events.app_event_fields,
     "app_event_funnel": app_events.app_event_funnel,
     "app_device_retention": app_events.app_device_retention,
+    "app_online_peak": app_events.app_online_peak,
+    "app_event_field_profile": app_events.app_event_field_profile,
     "production_event_relay": app_events.production_event_relay,
     "app_event_rejects": app_events.app_event_rejects,
     "app_events_to_files": app_events.app_events_to_files,
