@@ -4,11 +4,15 @@ Each batch writes its changed rows into its own folder named by the batch ID, re
 that folder if the batch is delivered again, so replays are idempotent. The current table
 is the newest version of each key. A table format with ``MERGE`` (where available) does
 the same in place.
+
+:func:`compact` merges the versions so far into one beside the table. From then on readers take
+that one and the batches after it, so the cost of a read follows the number of keys, not of
+batches. A merge counts only once it is complete, so no reader sees half of one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +34,14 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def last_batch(spark: SparkSession, path: str) -> int | None:
-    """The newest version written at ``path``, also one without rows; None when there is none."""
+def last_batch(spark: SparkSession, path: str, complete: bool = False) -> int | None:
+    """The newest version written at ``path``, also one without rows; None when there is none.
+    With ``complete``, one that is still being written does not count."""
     jvm = spark.sparkContext._jvm
-    versions = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}=*")
+    versions = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}=*{'/_SUCCESS' if complete else ''}")
     found = versions.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(versions)
-    return max((int(f.getPath().getName().split("=")[1]) for f in found or []), default=None)
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in found or []]
+    return max((int(p.getName().split("=")[1]) for p in folders), default=None)
 
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
@@ -49,11 +55,30 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
+def _merged(path: str) -> str:
+    return f"{path.rstrip('/')}_merged"
+
+
 def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows with their batch ID: those of the newest merge, if any, and of the batches after it."""
     try:
-        return spark.read.parquet(path)
+        versions = spark.read.parquet(path)
     except AnalysisException:
         return None
+    last = last_batch(spark, _merged(path), complete=True)
+    if last is None:
+        return versions
+    merged = spark.read.schema(versions.drop(BATCH).schema).parquet(f"{_merged(path)}/{BATCH}={last}").withColumn(BATCH, F.lit(last))
+    return merged.unionByName(versions.filter(F.col(BATCH) > last))
+
+
+def compact(spark: SparkSession, path: str, current: Callable[[], DataFrame | None]) -> None:
+    """Merge the versions at ``path`` up to the newest. ``current`` reads the current table in the
+    columns of its batches. Run it between batches; the batches merged are left in place, and one
+    of them that is delivered again changes nothing."""
+    last = last_batch(spark, path, complete=True)
+    if last is not None and last != last_batch(spark, _merged(path), complete=True):
+        write_batch_once(current(), _merged(path), last)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:

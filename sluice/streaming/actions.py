@@ -5,7 +5,8 @@ The per-minute count runs as two queries. The first tags each accepted action ag
 watermark on its arrival (the largest earlier event time minus 3 s, carried from batch to
 batch) and drops the ones whose window has already closed, so the result does not depend
 on how messages fall into micro-batches. The second counts the kept actions per window
-with the same watermark in append mode, emitting each window once it closes.
+with the same watermark in append mode, emitting each window once it closes. When the input
+ends, :func:`finish_per_minute_counts` adds the windows still open.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.actions import accepted_actions
 from sluice.operators.sequence import bucket_of, running_max
-from sluice.sinks.keyed import read_versions, write_batch, write_batch_once
+from sluice.sinks.keyed import last_batch, read_versions, write_batch, write_batch_once
 from sluice.streaming.common import topic_stream
 
 DEDUP_OUTPUT = "topic string, partition int, offset bigint, value string"
@@ -94,6 +95,35 @@ def start_per_minute_counts(spark: SparkSession, log: str, base: str, max_files_
     return [tag, counts]
 
 
+def finish_per_minute_counts(spark: SparkSession, base: str) -> None:
+    """Count the windows still open when the input ends, from the actions kept for them. A stream
+    that goes on emits them again, complete, and those counts win."""
+    out = per_minute_outputs(base)
+    newest = _prior_max(spark, out["state"], 2**31 - 1)
+    if newest is None:
+        return
+    # every window that ended before the last watermark is out already
+    first_open = (newest - 3000) // 60000 * 60000
+    minute = F.timestamp_millis(F.floor(F.col("ctime") / 60000) * 60000)
+    rows = read_versions(spark, out["kept"]).filter(F.col("ctime") >= first_open)
+    counts = rows.groupBy(minute.alias("window_start"), "action").agg(F.count(F.lit(1)).alias("actions"))
+    write_batch(counts, _open_counts(base), last_batch(spark, out["kept"]))
+
+
+def _open_counts(base: str) -> str:
+    return f"{base.rstrip('/')}/counts_open"
+
+
+def emitted_per_minute_counts(spark: SparkSession, base: str) -> DataFrame:
+    """All counts so far: of closed windows and, after :func:`finish_per_minute_counts`, of the last ones."""
+    closed = spark.read.schema("window_start timestamp, action string, actions bigint").parquet(per_minute_outputs(base)["counts"])
+    last = last_batch(spark, _open_counts(base), complete=True)
+    if last is None:
+        return closed
+    still_open = spark.read.schema(closed.schema).parquet(f"{_open_counts(base)}/batch_id={last}")
+    return closed.unionByName(still_open.join(closed, ["window_start", "action"], "left_anti"))
+
+
 def _dedup_group(horizon_ms: int, keep_ms: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.latest import last_by
-from sluice.sinks.keyed import read_versions, write_batch
+from sluice.sinks.keyed import compact, read_versions, write_batch
 
 
 def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], count_col: str | None = None) -> DataFrame:
@@ -53,3 +53,8 @@ def read_last_wins(spark: SparkSession, table: str, keys: Sequence[str], order:
     values = [c for c in versions.columns if c not in keys and c != count_col]
     extra = [F.sum(count_col).alias(count_col)] if count_col else []
     return last_by(versions, keys, F.struct(*[F.col(c) for c in order]), values, extra=extra)
+
+
+def compact_last_wins(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str], count_col: str | None = None) -> None:
+    """Merge all batches so far into one row per key, between two runs of the stream."""
+    compact(spark, table, lambda: read_last_wins(spark, table, keys, order, count_col))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.text import explode_words
-from sluice.sinks.keyed import read_latest, write_batch
+from sluice.sinks.keyed import compact, read_latest, write_batch
 from sluice.sources.landing import stream_lines
 from sluice.streaming.common import LANDING_LINE_SCHEMA, landing_stream
 
@@ -49,3 +49,8 @@ def start_running_word_count(
 
 def current_counts(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, ["word"])
+
+
+def compact_counts(spark: SparkSession, table: str) -> None:
+    """Merge the counts of all batches so far into one row per word, between two runs of the stream."""
+    compact(spark, table, lambda: current_counts(spark, table))

@@ -67,6 +67,20 @@ def test_per_minute_counts_drop_rows_behind_watermark(spark, tmp_path):
     # the window of 03:10 is still open when the input ends, so append mode holds it back
     assert got == [(0.0, "buy", 1), (0.0, "view", 1), (60.0, "view", 1), (120.0, "view", 1)]
 
+    def emitted():
+        rows = stream_actions.emitted_per_minute_counts(spark, base).collect()
+        return sorted((r.window_start.timestamp(), r.action, r.actions) for r in rows)
+
+    assert emitted() == got
+    stream_actions.finish_per_minute_counts(spark, base)
+    assert emitted() == [*got, (180.0, "view", 1)]
+    # the stream goes on: the window that was open takes one more action, then closes
+    landing.write_chunks(log, [[landing.message(body(t, "view"), 9 + i, 9 + i)] for i, t in enumerate(["03:50", "04:30"])], landing.MESSAGE_ARROW, start=20)
+    stream_actions.start_per_minute_counts(spark, log, base)
+    assert emitted() == [*got, (180.0, "view", 2)]
+    stream_actions.finish_per_minute_counts(spark, base)
+    assert emitted() == [*got, (180.0, "view", 2), (240.0, "view", 1)]
+
 
 def test_stream_dedup_matches_batch(spark, tmp_path):
     log, table, ckpt = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")
