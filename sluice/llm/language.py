@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.text import documents, fold, keeps_columns, slices
@@ -21,6 +21,7 @@ from sluice.llm.text import documents, fold, keeps_columns, slices
 UNKNOWN = "und"
 TRAINING_DOCUMENTS = 20_000
 MODEL_WORDS = 100_000
+LEAST_WORDS = 1_000
 GRAMS = 5
 CACHED_WORDS = 300_000
 FOLDS = 5
@@ -80,14 +81,21 @@ class Scorer(dict):
 
 def train(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, max_words: int = MODEL_WORDS) -> Model:
     """A model of the languages in ``labelled`` (doc_id, text, lang), from about ``sample`` of
-    its documents, chosen by a hash of their IDs. The ``max_words`` most frequent (language,
-    word) pairs are kept. Rows without text or language are left out."""
+    its documents, chosen by a hash of their IDs. Each language has an equal part of the sample
+    and of the ``max_words`` words, at least ``LEAST_WORDS``, so that rare languages are learned
+    as well: all their documents count if they are fewer. The model holds a number per word and
+    language, so languages must be few. Rows without text or language are left out."""
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    n = rows.count()
-    if n > sample:
-        rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * sample / n))
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    part = max(sample // max(len(sizes), 1), 1)
+    large = [x for lang, n in sizes.items() if n > part for x in (F.lit(lang), F.lit(int(1_000_000 * part / n)))]
+    if large:
+        limit = F.coalesce(F.try_element_at(F.create_map(*large), F.col("lang")), F.lit(1_000_000))
+        rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
     words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("gram"))
-    counts = words.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(max_words).toPandas()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    kept = words.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")).withColumn("place", place)
+    counts = kept.filter(F.col("place") <= max(max_words // max(len(sizes), 1), LEAST_WORDS)).drop("place").toPandas()
     languages = sorted(counts["lang"].unique())
     tables = [{} for _ in range(GRAMS + 1)]
     code = {lang: i for i, lang in enumerate(languages)}

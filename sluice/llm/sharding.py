@@ -114,19 +114,19 @@ def shard(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANCE, piece_
     cuts, rows = find_splitters(keys, total, goals, slack)
     cuts = np.maximum.accumulate(cuts)
     rows = np.maximum.accumulate(rows)
-    shared = spark.sparkContext.broadcast(cuts)
     first = np.concatenate(([0], rows))
-    offset = first - first[np.arange(shards * per) // per * per]
+    shared = spark.sparkContext.broadcast((cuts, first - first[np.arange(shards * per) // per * per]))
 
-    @F.pandas_udf("int")
-    def piece_of(key: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(shared.value, key.to_numpy(), "right").astype(np.int32))
+    @F.pandas_udf("piece int, start long")
+    def place_of(key: pd.Series) -> pd.DataFrame:
+        ends, starts = shared.value
+        piece = np.searchsorted(ends, key.to_numpy(), "right")
+        return pd.DataFrame({"piece": piece.astype(np.int32), "start": starts[piece]})
 
-    starts = F.array(*[F.lit(int(o)) for o in offset]).cast("array<long>")
-    placed = keyed.withColumn("_piece", piece_of(F.col("_key")))
-    number = F.row_number().over(Window.partitionBy("_piece").orderBy("_key")) - 1
+    placed = keyed.withColumn("_place", place_of(F.col("_key"))).withColumn("_piece", F.col("_place.piece"))
+    number = F.row_number().over(Window.partitionBy("_piece").orderBy("_key", "doc_id")) - 1
     return placed.withColumn("_row", number).select(
-        *docs.columns, "size", F.floor(F.col("_piece") / per).cast("int").alias("shard"), (F.get(starts, F.col("_piece")) + F.col("_row")).alias("slot")
+        *docs.columns, "size", F.floor(F.col("_piece") / per).cast("int").alias("shard"), (F.col("_place.start") + F.col("_row")).alias("slot")
     )
 
 

@@ -3,8 +3,8 @@
 Vectors are rotated by the singular vectors of the whole table, so that the first few
 coordinates hold most of their length. Candidates are cut into slabs by descending length.
 The longest slab is searched first and gives every query a threshold: its k-th best score so
-far. For the other slabs, the Cauchy-Schwarz bound ``|q| |c|`` drops whole queries, and the
-partial inner product over the leading coordinates plus ``|q_rest| |c_rest|`` drops single
+far. The Cauchy-Schwarz bound ``|q| |c|`` says how many further slabs a query can need, and only
+these meet it. There, the partial inner product over the leading coordinates plus ``|q_rest| |c_rest|`` drops single
 candidates. Scores of what is left are exact integers, so nothing is lost.
 
 Queries and slabs are packed into blocks of bounded size, and each query block meets each
@@ -14,6 +14,7 @@ slab by an equality join on the slab's number.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from sluice.sources.tables import read_table
 SCALE = 64
 SLAB = 16384
 QUERY_BLOCK = 4096
+#: A query block's number holds, above these bits, the end of the slabs that it is compared with.
+BLOCK_BITS = 24
 EVERY = 20
 K = 20
 
@@ -138,6 +141,42 @@ def _search_pairs(pairs: DataFrame, axes: np.ndarray, k: int) -> DataFrame:
     return pairs.select("q_ids", "q_floor", "q_q", "ids", "q").mapInArrow(run, "query_id long, vec_id long, score long")
 
 
+def level_udf(cuts: np.ndarray):
+    """Level of a norm between the sorted ``cuts``, 0 for the largest."""
+
+    @F.pandas_udf("long")
+    def level(norm: pd.Series) -> pd.Series:
+        return pd.Series(len(cuts) - np.searchsorted(cuts, norm.to_numpy(), "left"))
+
+    return level
+
+
+def deal_udf(upto: np.ndarray, first: np.ndarray, width: np.ndarray):
+    """Deals rows with a value up to ``upto[i]``, and above the one before, by their hash to the
+    ``width[i]`` numbers from ``first[i]``."""
+
+    @F.pandas_udf("long")
+    def number(value: pd.Series, hashed: pd.Series) -> pd.Series:
+        i = np.searchsorted(upto, value.to_numpy(), "left")
+        return pd.Series(first[i] + hashed.to_numpy() % width[i])
+
+    return number
+
+
+def reach_udf(tops: np.ndarray, ends: np.ndarray):
+    """How many slabs, longest vectors first, can hold a score of at least ``floor`` for a query
+    of that squared ``norm``, by the Cauchy-Schwarz bound with each level's longest vector."""
+
+    @F.pandas_udf("long")
+    def reach(norm: pd.Series, floor: pd.Series) -> pd.Series:
+        length = np.sqrt(norm.to_numpy())
+        least = np.where(length > 0, (floor.to_numpy() - 1e-6) / np.maximum(length, 1e-300) * (1 - 1e-9), -np.inf)
+        levels = np.searchsorted(-tops, np.where(least > 0, -least, np.inf), "right")
+        return pd.Series(np.concatenate(([0], ends))[levels])
+
+    return reach
+
+
 def top_k(vectors: DataFrame, every: int = EVERY, k: int = K, scale: int = SCALE, slab: int = SLAB, query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): for every vector whose ID is divisible by ``every``,
     the ``k`` others with the highest inner product, ties to the smaller ID.
@@ -150,40 +189,42 @@ def top_k(vectors: DataFrame, every: int = EVERY, k: int = K, scale: int = SCALE
     if not n or not dim:
         return v.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score")).limit(0)
     axes = rotation(v, dim)
-    # slabs by descending length: equal parts of the range of ranks, found from quantiles of the norm
+    # levels by descending length, from quantiles of the norm; a level too full for one slab has several
     n_slabs = -(-n // slab)
-    cuts = sorted(set(v.approxQuantile("norm", [i / n_slabs for i in range(1, n_slabs)], 0.1 / n_slabs))) if n_slabs > 1 else []
-    shorter = F.lit(len(cuts)).cast("long")
-    for c in cuts:
-        shorter = shorter - (F.col("norm") > c).cast("long")
+    cuts = np.array(sorted(set(v.approxQuantile("norm", [i / n_slabs for i in range(1, n_slabs)], 0.1 / n_slabs))) if n_slabs > 1 else [])
+    level = level_udf(cuts)
+    held = v.groupBy(level("norm").alias("level")).agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("top")).orderBy("level").toPandas()
+    widths = -(-held["n"].to_numpy() // slab)
+    ends = np.cumsum(widths)
     lowest = F.lit(np.iinfo(np.int64).min)
-    ranked = v.withColumn("level", shorter)
-    held = {r["level"]: r["count"] for r in ranked.groupBy("level").count().collect()}
-    first, numbers = {}, 0
-    for level in sorted(held):
-        first[level] = (numbers, -(-held[level] // slab))
-        numbers += first[level][1]
-    number = F.lit(0).cast("long")
-    for level, (at, width) in first.items():
-        number = F.when(F.col("level") == level, at + F.pmod(F.xxhash64("vec_id", "q"), F.lit(width))).otherwise(number)
-    slabs = stored(packed(ranked.withColumn("slab", number).withColumn("floor", lowest), "slab", dim))
+    hashed = F.xxhash64("vec_id", "q")
+    slabs = stored(packed(v.withColumn("slab", deal_udf(held["level"].to_numpy(), ends - widths, widths)(level("norm"), hashed)).withColumn("floor", lowest), "slab", dim))
     queries = v.filter(F.col("vec_id") % every == 0)
-    n_blocks = -(-queries.count() // query_block) or 1
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
 
-    def against(q: DataFrame, wanted: range) -> DataFrame:
+    def against(q: DataFrame, start: int) -> DataFrame:
+        """Each block of queries against the slabs from ``start`` to the end in its number."""
         q = packed(q, "block", dim).select(
-            F.explode(F.sequence(F.lit(wanted.start).cast("long"), F.lit(wanted.stop - 1).cast("long"))).alias("slab"),
+            F.explode(F.sequence(F.lit(start).cast("long"), F.shiftright("block", BLOCK_BITS) - 1)).alias("slab"),
             F.col("ids").alias("q_ids"), F.col("floor").alias("q_floor"), F.col("q").alias("q_q"),
         )
         return _search_pairs(q.join(slabs, "slab"), axes, k)
 
-    found = stored(against(queries.withColumn("floor", lowest), range(1)))
-    if numbers > 1:
+    n_blocks = -(-queries.count() // query_block) or 1
+    first = queries.withColumn("floor", lowest).withColumn("block", (1 << BLOCK_BITS) + F.pmod(hashed, F.lit(n_blocks)))
+    found = stored(against(first, 0))
+    if ends[-1] > 1:
         kth = found.groupBy("query_id").agg(F.min("score").alias("s"), F.count(F.lit(1)).alias("c"))
         floor = F.when(F.col("c") >= k, F.col("s")).otherwise(lowest)
         queries = queries.join(kth, queries["vec_id"] == kth["query_id"], "left").withColumn("floor", F.coalesce(floor, lowest))
-        found = found.unionByName(against(queries, range(1, numbers)))
+        queries = stored(queries.select("vec_id", "q", "floor", reach_udf(np.sqrt(held["top"].to_numpy()), ends)("norm", "floor").alias("reach")))
+        # blocks of queries that reach about equally far, each dealt with up to the farthest reach in it
+        reached = queries.filter(F.col("reach") > 1).groupBy("reach").count().orderBy("reach").toPandas()
+        if len(reached):
+            group = np.cumsum(reached["count"].to_numpy()) // query_block
+            last = reached.groupby(group).agg(reach=("reach", "max"), n=("count", "sum"))
+            blocks = deal_udf(last["reach"].to_numpy(), last["reach"].to_numpy() << BLOCK_BITS, -(-last["n"].to_numpy() // query_block))
+            far = queries.filter(F.col("reach") > 1).withColumn("block", blocks("reach", hashed))
+            found = found.unionByName(against(far, 1))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranks = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranks.select("query_id", "rank", "vec_id", "score")

@@ -19,6 +19,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +39,16 @@ LOOKALIKE_COST = -1.0
 DROPPED_SEPARATOR_COST = -1.0
 DROPPED_DIGIT_COST = -8.0
 DROPPED_REPEAT_COST = -1.5
-LONGEST_DISGUISE = 64
+#: How many readings of a token's beginning are followed at once. Tokens of up to about 60
+#: characters never have so many; the work for longer ones grows with their length only.
+BEAM = 64
 
 #: Three or more single characters with single spaces between them.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
-EDGES = re.compile(r"^[^\w@$!|+(€£]+|[\W_]+$")
+FRONT = re.compile(r"^[^\w@$!|+(€£]+")
 LETTER_RUN = re.compile(r"([^\W\d_])\1\1")
 
 TRAINING_LABELS = 20_000
-CUES = 5_000
 SHORTEST_CUE, LONGEST_CUE = 3, 9
 CACHED_TOKENS = 300_000
 FOLDS = 3
@@ -82,11 +84,16 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 def restore(token: str, model: np.ndarray) -> str:
     """The likeliest plain reading of one lower-case token."""
-    token = EDGES.sub("", token)
-    if not (LETTER_RUN.search(token) or not token.isalpha()) or not any(c.isalpha() for c in token) or len(token) > LONGEST_DISGUISE:
+    token = FRONT.sub("", token)
+    end = len(token)
+    while end and not token[end - 1].isalnum():
+        end -= 1
+    token = token[:end]
+    if not (LETTER_RUN.search(token) or not token.isalpha()) or not any(c.isalpha() for c in token):
         return token
-    # state: last two character classes and the last letter; value: (log probability, letters)
-    states = {(0, 0, ""): (0.0, "")}
+    # state: last two character classes and the last letter; value: log probability, and the
+    # letters as a chain of (letters before, letter)
+    states = {(0, 0, ""): (0.0, None)}
     for c in token:
         after: dict[tuple, tuple] = {}
 
@@ -103,18 +110,24 @@ def restore(token: str, model: np.ndarray) -> str:
                 readings, cost = LOOKALIKES.get(c, ""), LOOKALIKE_COST
                 offer((a, b, last), (p + (DROPPED_DIGIT_COST if c.isdigit() else DROPPED_SEPARATOR_COST), out))
                 if b:
-                    offer((b, 0, ""), (p + model[a, b, 0], out + " "))
+                    offer((b, 0, ""), (p + model[a, b, 0], (out, " ")))
             for x in readings:
                 k = letter_class(x)
-                offer((b, k, x), (p + cost + model[a, b, k], out + x))
-        states = after
-    return max((p + model[a, b, 0], out) for (a, b, _), (p, out) in states.items())[1].strip()
+                offer((b, k, x), (p + cost + model[a, b, k], (out, x)))
+        states = after if len(after) <= BEAM else dict(nlargest(BEAM, after.items(), key=lambda s: s[1][0]))
+    _, chain = max(((p + model[a, b, 0], out) for (a, b, _), (p, out) in states.items()), key=lambda s: s[0])
+    letters = []
+    while chain:
+        chain, letter = chain
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
 
 
 def tokens_of(text: str) -> list[str]:
-    """Lower-case tokens between white space, with spaced-out words joined."""
+    """Lower-case tokens between white space, and each run of spaced-out letters as one more
+    token, in which dots stand for the spaces: some may be the ends of words."""
     text = text.lower()
-    return (text + " " + " ".join(m.replace(" ", "") for m in SPACED.findall(text))).split()
+    return (text + " " + " ".join(m.replace(" ", ".") for m in SPACED.findall(text))).split()
 
 
 class Readings(dict):
@@ -209,7 +222,7 @@ def fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 80) -> tuple[float, ..
 def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_LABELS) -> Model:
     """A model from ``labels`` (doc_id, toxic 0/1). The character model counts all ``docs``;
     the classifier is fitted on about ``sample`` labelled documents, chosen by a hash of their
-    IDs. Null labels are left out; a document labelled twice counts as toxic if any label is.
+    IDs, and all words that tell its classes apart count. Null labels are left out; a document labelled twice counts as toxic if any label is.
     """
     model = Model(character_model(docs))
     marks = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -223,7 +236,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_LABELS) ->
         return model
     least = max(3, n_toxic // 400)
     share = math.log(n_toxic / (n_toxic + n_clean))
-    often = _count_cues(toxic, model.characters, None).filter(F.col("n") >= least).orderBy(F.desc("n"), "cue").limit(20 * CUES)
+    often = _count_cues(toxic, model.characters, None).filter(F.col("n") >= least)
     in_toxic = {r["cue"]: r["n"] for r in often.collect()}
     in_clean = {r["cue"]: r["n"] for r in _count_cues(clean, model.characters, set(in_toxic)).collect()}
     weights = {
@@ -237,7 +250,6 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_LABELS) ->
 
     # ten times as frequent in toxic documents, and not expected by chance among so many cues
     strong = [c for c, w in weights.items() if w > math.log(10) and by_chance(c) < -math.log(len(weights)) - 1]
-    strong = sorted(strong, key=lambda c: (-in_toxic[c], c))[:CUES]
     model.cues = {c: weights[c] for c in strong}
     judged = _apply(rows.select("toxic", "text"), model, "evidence").select("toxic", "evidence").toPandas()
     model.curve = fit_curve(np.stack(judged["evidence"]), judged["toxic"].to_numpy(float))
