@@ -81,10 +81,10 @@ class Scorer(dict):
 
 def train(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, max_words: int = MODEL_WORDS) -> Model:
     """A model of the languages in ``labelled`` (doc_id, text, lang), from about ``sample`` of
-    its documents, chosen by a hash of their IDs. Each language has an equal part of the sample
-    and of the ``max_words`` words, at least ``LEAST_WORDS``, so that rare languages are learned
-    as well: all their documents count if they are fewer. The model holds a number per word and
-    language, so languages must be few. Rows without text or language are left out."""
+    its documents, chosen by a hash of their IDs. Each language has an equal part of the sample,
+    or all its documents if they are fewer. The ``max_words`` most frequent (language, word) pairs
+    are kept, and each language's ``LEAST_WORDS`` first ones in any case, so that rare languages
+    are learned as well. The model holds a number per word and language, so languages must be few. Rows without text or language are left out."""
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     part = max(sample // max(len(sizes), 1), 1)
@@ -94,8 +94,9 @@ def train(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, max_words: int
         rows = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
     words = rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("gram"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    kept = words.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")).withColumn("place", place)
-    counts = kept.filter(F.col("place") <= max(max_words // max(len(sizes), 1), LEAST_WORDS)).drop("place").toPandas()
+    ranked = words.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")).withColumn("place", place)
+    order = [F.col("place") > LEAST_WORDS, F.desc("n"), "lang", "gram"]
+    counts = ranked.orderBy(*order).limit(max(max_words, LEAST_WORDS * len(sizes))).drop("place").toPandas()
     languages = sorted(counts["lang"].unique())
     tables = [{} for _ in range(GRAMS + 1)]
     code = {lang: i for i, lang in enumerate(languages)}
