@@ -322,11 +322,11 @@ def next_item_recommendations(spark: SparkSession, root: str, k: int = 5) -> Dat
     )
 
 
-def _text_items(a: DataFrame) -> DataFrame:
-    """(userid, item) of string items and of each string in an item array."""
+def text_items(a: DataFrame, *keep: str) -> DataFrame:
+    """(userid, item) of string items and of each string in an item array, with the columns ``keep``."""
     array = F.from_json(F.col("value").cast("string"), "item array<variant>")["item"]
     texts = F.transform(F.filter(array, lambda v: F.schema_of_variant(v) == "STRING"), lambda v: v.cast("string"))
-    return a.select("userid", F.explode(F.when(F.col("item_is_array"), texts).when(F.col("item_is_text"), F.col("item_list"))).alias("item"))
+    return a.select("userid", *keep, F.explode(F.when(F.col("item_is_array"), texts).when(F.col("item_is_text"), F.col("item_list"))).alias("item"))
 
 
 def similar_items(spark: SparkSession, root: str, k: int = 10, least_common: int = 2) -> DataFrame:
@@ -335,7 +335,7 @@ def similar_items(spark: SparkSession, root: str, k: int = 10, least_common: int
 
     Copies of a message change nothing, so bodies are not compared. Items with fewer buyers than
     that cannot have a similar item and are left out before items are paired."""
-    pairs = stored(_text_items(common.actions(spark, root).filter(F.col("action") == "buy")).distinct())
+    pairs = stored(text_items(common.actions(spark, root).filter(F.col("action") == "buy")).distinct())
     buyers = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("buyers")).filter(F.col("buyers") >= least_common)
     bought = stored(pairs.join(buyers, "item"))
     other = bought.select("userid", F.col("item").alias("other"), F.col("buyers").alias("other_buyers"))

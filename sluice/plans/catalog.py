@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import actions, app_events, devices, orders, readings, topics, words
+from sluice.plans import actions, app_events, devices, orders, readings, recommendations, topics, words
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -71,6 +71,7 @@ REPORTS: dict[str, Report] = {
     "action_message_dedup": actions.action_message_dedup,
     "item_funnel": actions.item_funnel,
     "next_item_recommendations": actions.next_item_recommendations,
+    "personal_recommendations": recommendations.personal_recommendations,
     "similar_items": actions.similar_items,
     "top_items_by_buyers": actions.top_items_by_buyers,
     "user_daily_activity": actions.user_daily_activity,
