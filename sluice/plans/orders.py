@@ -232,18 +232,20 @@ def payments(messages: DataFrame) -> DataFrame:
     return rows.withColumn("amount", F.when(F.col("type") == "pay", amount).otherwise(-amount).cast("decimal(18,2)"))
 
 
+def numbered_postings(rows: DataFrame) -> DataFrame:
+    """Payments numbered per zone from 1 in arrival order, with the sum of the zone's amounts so far."""
+    rows = with_hot_key_widths(rows.withColumn("_us", F.unix_micros("timestamp")), ["zoneCode"], "_us", JOURNAL_BUCKET_S * 1_000_000)
+    order, bucket = ["_us", "partition", "offset"], bucket_of(F.col("_us"), F.col(WIDTH))
+    placed = running_sum(dense_index(rows, order, bucket, "posting", ["zoneCode"]), "amount", order, bucket, ["zoneCode"], "balance")
+    return placed.withColumns({"posting": F.col("posting") + 1, "posted_at": F.col("timestamp"), "balance": F.col("balance").cast("decimal(38,2)")})
+
+
 def order_payment_journal(spark: SparkSession, root: str) -> DataFrame:
     """Every payment and refund with an amount, numbered per zone in arrival order, and the
     zone's balance after it."""
     rows = payments(order_messages(spark, root)).filter(F.col("amount").isNotNull())
     rows = stored(rows.select("zoneCode", "orderNo", "type", "timestamp", "partition", "offset", "amount"))
-    rows = with_hot_key_widths(rows.withColumn("_us", F.unix_micros("timestamp")), ["zoneCode"], "_us", JOURNAL_BUCKET_S * 1_000_000)
-    order, bucket = ["_us", "partition", "offset"], bucket_of(F.col("_us"), F.col(WIDTH))
-    placed = running_sum(dense_index(rows, order, bucket, "posting", ["zoneCode"]), "amount", order, bucket, ["zoneCode"], "balance")
-    return placed.select(
-        "zoneCode", (F.col("posting") + 1).alias("posting"), "orderNo", "type", F.col("timestamp").alias("posted_at"), "amount",
-        F.col("balance").cast("decimal(38,2)").alias("balance"),
-    )
+    return numbered_postings(rows).select("zoneCode", "posting", "orderNo", "type", "posted_at", "amount", "balance")
 
 
 def payment_rejects(spark: SparkSession, root: str) -> DataFrame:

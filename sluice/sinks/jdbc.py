@@ -79,6 +79,17 @@ def execute(df: DataFrame, url: str, statement: str, properties: Mapping[str, st
         _run(conn, statement)
 
 
+def stage(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None, column_types: str | None = None, truncate: bool = False) -> None:
+    """Write ``df`` from the executors as the whole content of ``table``, which only one job uses."""
+    writer = df.write.format("jdbc").options(url=url, dbtable=table, truncate=truncate, **(properties or {})).mode("overwrite")
+    (writer.option("createTableColumnTypes", column_types) if column_types else writer).save()
+
+
+def query(spark: SparkSession, url: str, statement: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows of a SQL query that the database runs, read by one task."""
+    return spark.read.format("jdbc").options(url=url, dbtable=f"({statement}) q", **(properties or {})).load()
+
+
 def upsert(
     df: DataFrame,
     url: str,
@@ -97,12 +108,7 @@ def upsert(
     a text column ``version`` that holds it."""
     staging = staging or f"{table}_staging"
     latest = latest_per_key(df.withColumn(version, order), key, [*values, version], F.col(version))
-    writer = latest.write.format("jdbc").option("url", url).option("dbtable", staging).option("truncate", "true").mode("overwrite")
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
+    stage(latest, url, staging, properties, column_types, truncate=True)
     execute(df, url, merge_statement(table, staging, key, values, version, dialect), properties)
 
 
@@ -142,23 +148,19 @@ def _last_delivered(conn, ledger: str, job: str) -> int:
 
 def append_once(
     df: DataFrame, url: str, table: str, columns: Sequence[str], job: str, batch_id: int, properties: Mapping[str, str] | None = None,
-    column_types: str | None = None, dialect: str = "standard", ledger: str = LEDGER,
+    column_types: str | None = None, dialect: str = "standard", ledger: str = LEDGER, then: Sequence[str] = (),
 ) -> bool:
     """Append the rows of micro-batch ``batch_id`` of ``job``, in the table's column order; False
     when the table holds them already. Batches of one job must come in the order of their IDs,
     as a streaming query delivers them. A job that starts over with a new checkpoint needs a new
-    name. ``<table>_staging`` is overwritten."""
+    name. ``<table>_staging`` is overwritten. The statements ``then`` run in the same transaction,
+    after the rows are in."""
     spark = df.sparkSession
     with _connected(spark, url, properties) as conn:
         if _last_delivered(conn, ledger, job) >= batch_id:
             return False
     staging = f"{table}_staging"
-    writer = df.select(*columns).write.format("jdbc").option("url", url).option("dbtable", staging).mode("overwrite")
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
+    stage(df.select(*columns), url, staging, properties, column_types)
     quote = "`" if dialect == "mysql" else '"'
     staged = ", ".join(f"{quote}{c}{quote}" for c in columns)
     with _connected(spark, url, properties) as conn:
@@ -167,6 +169,8 @@ def append_once(
             new = _run(conn, f"UPDATE {ledger} SET batch_id = ? WHERE job = ? AND batch_id < ?", batch_id, job, batch_id) == 1
             if new:
                 _run(conn, f"INSERT INTO {table} ({', '.join(columns)}) SELECT {staged} FROM {staging}")
+                for statement in then:
+                    _run(conn, statement)
             conn.commit()
             return new
         except Py4JJavaError:

@@ -10,9 +10,8 @@ run without loss, and a replayed commit writes the same positions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluice.sinks.keyed import read_latest, read_versions, write_batch
+from sluice.sinks.keyed import last_batch, read_latest, write_batch
 from sluice.sources.topics import POSITION_SCHEMA, next_positions, start_from
 
 
@@ -30,9 +29,8 @@ def read_from_committed(spark: SparkSession, messages: DataFrame, path: str) ->
 
 def commit(spark: SparkSession, delivered: DataFrame, path: str) -> None:
     """Store, per partition of ``delivered``, one past its largest delivered offset."""
-    versions = read_versions(spark, path)
-    run = 0 if versions is None else (versions.agg(F.max("batch_id")).first()[0] + 1)
     positions = next_positions(delivered)
     if positions.isEmpty():
         return
-    write_batch(positions, path, run)
+    last = last_batch(spark, path)
+    write_batch(positions, path, 0 if last is None else last + 1)
