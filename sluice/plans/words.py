@@ -59,12 +59,17 @@ def approx_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 HISTORY_BUCKET_LINES = 1 << 16
 
 
-def word_count_history(spark: SparkSession, root: str) -> DataFrame:
-    """What the running count emits, one row per non-empty token occurrence in line
-    order: the word and its count so far. A word's occurrences are numbered per bucket of
-    lines with a per-bucket count table carrying the earlier buckets, so the most frequent
-    words are split over many tasks."""
-    t = explode_tokens(common.text_lines(spark, root), keep=("line_id",), with_pos=True).filter(F.col("token") != "")
+def numbered_words(lines: DataFrame) -> DataFrame:
+    """Every non-empty token with its place and the count of its word so far, in line order. A
+    word's occurrences are numbered per bucket of lines with a per-bucket count table carrying
+    the earlier buckets, so the most frequent words are split over many tasks."""
+    t = explode_tokens(lines, keep=("line_id",), with_pos=True).filter(F.col("token") != "")
     t = t.select("line_id", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"))
     numbered = dense_index(t, ["line_id", "pos"], bucket_of(F.col("line_id"), HISTORY_BUCKET_LINES), out="_i", keys=["word"])
     return numbered.select("line_id", "pos", "word", (F.col("_i") + 1).alias("count"))
+
+
+def word_count_history(spark: SparkSession, root: str) -> DataFrame:
+    """What the running count emits, one row per non-empty token occurrence in line order: the
+    word and its count so far."""
+    return numbered_words(common.text_lines(spark, root))
