@@ -207,7 +207,8 @@ def top_k(vectors: DataFrame, every: int = EVERY, k: int = K, scale: int = SCALE
             F.explode(F.sequence(F.lit(start).cast("long"), F.shiftright("block", BLOCK_BITS) - 1)).alias("slab"),
             F.col("ids").alias("q_ids"), F.col("floor").alias("q_floor"), F.col("q").alias("q_q"),
         )
-        return _search_pairs(q.join(slabs, "slab"), axes, k)
+        # every slab gets its own copy of a query block: far more data than the stored blocks, so never a broadcast
+        return _search_pairs(q.join(slabs.hint("merge"), "slab"), axes, k)
 
     n_blocks = -(-queries.count() // query_block) or 1
     first = queries.withColumn("floor", lowest).withColumn("block", (1 << BLOCK_BITS) + F.pmod(hashed, F.lit(n_blocks)))

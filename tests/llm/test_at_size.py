@@ -21,6 +21,14 @@ def test_top_k_over_a_thousand_slabs(spark):
         assert list(got[got.query_id == i].sort_values("rank").vec_id) == best
 
 
+def test_top_k_sends_no_query_block_to_every_task(spark):
+    # each block of queries is copied for every slab, so a broadcast would hold all copies in the driver
+    m = np.random.default_rng(8).normal(size=(400, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    plan = topk.top_k(table, every=10, k=5, slab=20, query_block=8)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_shards_of_many_pieces(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, "x" * rng.randrange(200)) for i in range(20_000)], "doc_id long, text string")
