@@ -30,6 +30,8 @@ DEDUP_HORIZON_S = 10 * 60
 ARRIVAL_BUCKET_S = 60
 #: Bucket width (seconds) of event time for per-user ordered work.
 EVENT_BUCKET_S = 60
+#: Item pairs that one task lists and counts, about.
+PAIRS_PER_TASK = 1 << 20
 
 STORE_COLUMNS = ("userid", "name", "age", "gender", "items", "action", "ctime", "utime")
 #: Types of the text columns while a batch waits to be copied into the table.
@@ -329,20 +331,50 @@ def text_items(a: DataFrame, *keep: str) -> DataFrame:
     return a.select("userid", *keep, F.explode(F.when(F.col("item_is_array"), texts).when(F.col("item_is_text"), F.col("item_list"))).alias("item"))
 
 
+def pairs_bought_together(bought: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """(item, other, common_buyers, all_buyers) of item pairs, ``item`` before ``other``, from rows of
+    (userid, item, buyers, heaviest). ``all_buyers`` adds up both items' ``buyers``.
+
+    A user's pairs of items that both name this user as ``heaviest`` are not listed but counted
+    from the items alone; a pair with no other buyer is therefore missing. What is listed is dealt
+    to tasks of about ``pairs_per_task`` pairs: a user with many items is cut into a grid of cells,
+    each a block of items against another."""
+    spark = bought.sparkSession
+    listed = ~F.col("userid").eqNullSafe(F.col("heaviest"))
+    n_pairs = F.col("n") * F.col("n_listed")
+    users = stored(bought.groupBy("userid").agg(F.count(F.lit(1)).alias("n"), F.count_if(listed).alias("n_listed")).filter("n_listed > 0").select(
+        "userid", n_pairs.alias("n_pairs"), F.ceil(F.sqrt(n_pairs * 4 / pairs_per_task)).alias("blocks")
+    ))
+    tasks = max((users.agg(F.sum("n_pairs")).first()[0] or 0) // pairs_per_task + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = bought.join(users, "userid").select("*", listed.alias("listed"), F.pmod(F.xxhash64("item"), "blocks").alias("own"))
+    rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    left = rows.withColumn("cell", F.col("own") * F.col("blocks") + F.col("met")).select("userid", "cell", "item", "buyers", "heaviest", "listed")
+    right = rows.filter("listed").select(
+        "userid", (F.col("met") * F.col("blocks") + F.col("own")).alias("cell"),
+        F.col("item").alias("other"), F.col("buyers").alias("other_buyers"), F.col("heaviest").alias("other_heaviest"),
+    )
+    met = left.repartition(tasks, "userid", "cell").join(right.repartition(tasks, "userid", "cell").hint("merge"), ["userid", "cell"])
+    pairs = met.filter(~F.col("listed") | (F.col("item") < F.col("other"))).select(
+        F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"), (F.col("buyers") + F.col("other_buyers")).alias("all_buyers"),
+        F.coalesce(F.col("heaviest") == F.col("other_heaviest"), F.lit(False)).cast("int").alias("unlisted"),
+    )
+    counts = pairs.repartition(tasks, "item", "other").groupBy("item", "other", "all_buyers", "unlisted").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("item", "other", (F.col("n") + F.col("unlisted")).alias("common_buyers"), "all_buyers")
+
+
 def similar_items(spark: SparkSession, root: str, k: int = 10, least_common: int = 2) -> DataFrame:
     """Per item, the ``k`` items whose buyers overlap most with its own: those who bought both
     over those who bought either, where at least ``least_common`` users bought both.
 
     Copies of a message change nothing, so bodies are not compared. Items with fewer buyers than
-    that cannot have a similar item and are left out before items are paired."""
+    that cannot have a similar item and are left out before items are paired. Nor can a pair with
+    one buyer count, so the buyer with the most items need not list the pairs of its own."""
     pairs = stored(text_items(common.actions(spark, root).filter(F.col("action") == "buy")).distinct())
-    buyers = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("buyers")).filter(F.col("buyers") >= least_common)
-    bought = stored(pairs.join(buyers, "item"))
-    other = bought.select("userid", F.col("item").alias("other"), F.col("buyers").alias("other_buyers"))
-    both = bought.join(other, "userid").filter(F.col("item") < F.col("other")).groupBy("item", "buyers", "other", "other_buyers").agg(
-        F.count(F.lit(1)).alias("common_buyers")
-    ).filter(F.col("common_buyers") >= least_common)
-    similarity = F.col("common_buyers") / (F.col("buyers") + F.col("other_buyers") - F.col("common_buyers"))
+    sizes = pairs.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
+    heaviest = F.max(F.struct("n", "userid"))["userid"] if least_common > 1 else F.lit(None).cast("string")
+    buyers = pairs.join(sizes, "userid").groupBy("item").agg(F.count(F.lit(1)).alias("buyers"), heaviest.alias("heaviest")).filter(F.col("buyers") >= least_common)
+    both = pairs_bought_together(stored(pairs.join(buyers, "item"))).filter(F.col("common_buyers") >= least_common)
+    similarity = F.col("common_buyers") / (F.col("all_buyers") - F.col("common_buyers"))
     ways = F.array(*[F.struct(F.col(a).alias("item"), F.col(b).alias("similar_item")) for a, b in (("item", "other"), ("other", "item"))])
     rows = both.select("common_buyers", similarity.alias("similarity"), F.inline(ways))
     ranked = top_k_per_group(rows, ["item"], k, [F.desc("similarity"), F.col("similar_item")])

@@ -78,6 +78,20 @@ def test_similar_items(spark, root):
     assert spark.read.parquet(f"{root}/lookup").filter("item = 'x'").count() == sum(w[0] == "x" for w in want)
 
 
+def test_pairs_of_heavy_buyers(spark):
+    # one user bought everything, another most of it: few pairs are listed, none is lost
+    rng = random.Random(10)
+    bought = {("all", f"i{i}") for i in range(60)} | {("most", f"i{i}") for i in range(45)} | {(f"u{rng.randrange(9)}", f"i{rng.randrange(60)}") for _ in range(90)}
+    buyers = defaultdict(set)
+    for u, i in bought:
+        buyers[i].add(u)
+    rows = spark.createDataFrame([(u, i, len(buyers[i]), "all") for u, i in bought], "userid string, item string, buyers long, heaviest string")
+    got = actions.pairs_bought_together(rows, pairs_per_task=50)
+    want = {(a, b, len(buyers[a] & buyers[b]), len(buyers[a]) + len(buyers[b])) for a in buyers for b in buyers if a < b and len(buyers[a] & buyers[b]) > 1}
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    assert got.rdd.getNumPartitions() > 8
+
+
 def test_trending_windows(spark, root):
     rng = random.Random(9)
     buys = list({(f"u{rng.randrange(4)}", f"i{rng.randrange(3)}", rng.randrange(600)) for _ in range(150)})
